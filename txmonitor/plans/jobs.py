@@ -9,8 +9,10 @@ table, audits, scored table, star schema) write them to the table store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txmonitor.operators import cleaning, monitoring
+from txmonitor.functions.columns import count_where
+from txmonitor.operators import cleaning, evaluation, marts, monitoring, scoring, tuning
 from txmonitor.plans.workspace import Workspace
 
 
@@ -106,3 +108,236 @@ missed_fraud = _over_tx(monitoring.missed_fraud)
 top_fraud_accounts = _over_tx(monitoring.top_fraud_accounts)
 top_destinations = _over_tx(monitoring.top_destinations)
 suspicious_sender_summary = _over_tx(monitoring.suspicious_sender_summary)
+
+
+# Current scores and the scored table -------------------------------------------
+
+
+def merge_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-score table merged from the score log (written to the store)."""
+    return _ws(spark, data_dir).cur()
+
+
+def blend_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored table ``sc`` (written to the store)."""
+    return _ws(spark, data_dir).sc()
+
+
+def anomaly_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ws(spark, data_dir).anomaly_flags().select("txn_id", "anomaly_score", "anomaly_flag")
+
+
+def _over_sc(op):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return op(_ws(spark, data_dir).sc())
+
+    job.__name__ = op.__name__
+    job.__doc__ = op.__doc__
+    return job
+
+
+binary_metrics = _over_sc(evaluation.binary_metrics)
+classification_report = _over_sc(evaluation.classification_report)
+roc_curve = _over_sc(evaluation.roc_curve)
+roc_auc = _over_sc(evaluation.roc_auc)
+approx_roc_auc = _over_sc(evaluation.approx_roc_auc)
+precision_recall_curve = _over_sc(evaluation.precision_recall_curve)
+average_precision = _over_sc(evaluation.average_precision)
+top_risk = _over_sc(scoring.top_risk)
+type_risk_summary = _over_sc(scoring.type_risk_summary)
+risk_level_distribution = _over_sc(scoring.risk_level_distribution)
+dim_transaction_type = _over_sc(marts.dim_transaction_type)
+dim_date = _over_sc(marts.dim_date)
+type_fraud_report = _over_sc(marts.type_fraud_report)
+dashboard_measures = _over_sc(marts.dashboard_measures)
+alert_queue = _over_sc(marts.alert_queue)
+qa_sample = _over_sc(marts.qa_sample)
+dim_customer_origin = _over_sc(marts.dim_customer_origin)
+dim_customer_destination = _over_sc(marts.dim_customer_destination)
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 99-threshold sweep (written to the store)."""
+    return _ws(spark, data_dir).sweep()
+
+
+def tune_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the cost-optimal threshold, publish the alert rules and the star schema."""
+    ws = _ws(spark, data_dir)
+    row = ws.tuned()
+    ws.store.record("alert_rules", lambda: tuning.alert_rules_record(row))
+    publish_star_schema(spark, data_dir)
+    return spark.createDataFrame([tuple(row[c] for c in TUNED_COLUMNS)], TUNED_SCHEMA)
+
+
+TUNED_COLUMNS = (
+    "cost_fn",
+    "cost_fp",
+    "recommended_threshold",
+    "recall",
+    "precision",
+    "f1",
+    "alerts",
+    "expected_cost",
+    "frauds_caught",
+    "frauds_missed",
+    "false_alarms",
+    "max_f1_threshold",
+    "baseline_review_all",
+    "baseline_ignore_all",
+    "cost_saving_pct",
+)
+TUNED_SCHEMA = (
+    "cost_fn double, cost_fp double, recommended_threshold double, recall double, precision double, f1 double, "
+    "alerts bigint, expected_cost double, frauds_caught bigint, frauds_missed bigint, false_alarms bigint, "
+    "max_f1_threshold double, baseline_review_all double, baseline_ignore_all double, cost_saving_pct double"
+)
+
+
+# Headline figures -----------------------------------------------------------------
+
+
+def _scalar(df: DataFrame, column: str):
+    row = df.first()
+    return None if row is None else row[column]
+
+
+def _r4(x):
+    return None if x is None else round(float(x), 4)
+
+
+def run_metrics(spark: SparkSession, data_dir: str) -> dict:
+    """The run's headline figures, computed once and recorded in the store."""
+    ws = _ws(spark, data_dir)
+
+    def build() -> dict:
+        sc = ws.sc()
+        profile = ws.load_profile().first().asDict()
+        bm = evaluation.binary_metrics(sc).first()
+        flags = ws.anomaly_flags().filter(F.col("isFraud").isNotNull())
+        iso = evaluation.binary_metrics(flags, pred="anomaly_flag").first()
+        alerts = scoring.alert_counts(sc).first()
+        return {
+            **{k: profile[k] for k in ("raw_rows", "clean_rows", "dup_removed", "fraud_count", "fraud_rate")},
+            "rf_auc": _r4(_scalar(evaluation.roc_auc(sc), "roc_auc")),
+            "rf_ap": _r4(_scalar(evaluation.average_precision(sc), "average_precision")),
+            "rf_precision": bm["precision"],
+            "rf_recall": bm["recall"],
+            "rf_f1": bm["f1"],
+            "iso_auc": _r4(_scalar(evaluation.roc_auc(sc, score="anomaly_score_norm"), "roc_auc")),
+            "iso_recall": iso["recall"],
+            "high_risk_flagged": alerts["high_risk_flagged"],
+            "critical_flagged": alerts["critical_flagged"],
+        }
+
+    return ws.store.record("run_metrics", build)
+
+
+KPI_SUMMARY_ORDER = (
+    "raw_rows",
+    "clean_rows",
+    "dup_removed",
+    "fraud_count",
+    "fraud_rate",
+    "rf_auc",
+    "rf_ap",
+    "rf_precision",
+    "rf_recall",
+    "rf_f1",
+    "iso_auc",
+    "iso_recall",
+    "high_risk_flagged",
+    "critical_flagged",
+)
+
+
+def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen headline figures as (metric, value) rows; also written as JSON."""
+    metrics = run_metrics(spark, data_dir)
+    return marts.kpi_rows(spark, [(k, metrics[k]) for k in KPI_SUMMARY_ORDER])
+
+
+def kpi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten dashboard-card measures as (metric, value) rows."""
+    ws = _ws(spark, data_dir)
+    sc = ws.sc()
+    metrics = run_metrics(spark, data_dir)
+    tuned = ws.tuned()
+    totals = sc.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.round(F.sum("amount").cast("double"), 2).alias("volume"),
+        F.sum("isFraud").alias("frauds"),
+        count_where(F.col("risk_level").isin("High", "Critical")).alias("high"),
+    ).first()
+    return marts.kpi_rows(
+        spark,
+        [
+            ("Total Transactions", totals["rows"]),
+            ("Total Volume USD", totals["volume"]),
+            ("Fraud Detected", totals["frauds"]),
+            ("Fraud Rate %", metrics["fraud_rate"]),
+            ("High+Critical Flagged", totals["high"]),
+            ("Model Recall", metrics["rf_recall"]),
+            ("Model Precision", metrics["rf_precision"]),
+            ("Model ROC AUC", metrics["rf_auc"]),
+            ("Recommended Threshold", tuned["recommended_threshold"]),
+            ("Expected Cost USD", tuned["expected_cost"]),
+        ],
+    )
+
+
+# Star schema ----------------------------------------------------------------------
+
+
+def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return ws.store.table("fact_transactions", lambda: marts.fact_transactions(ws.sc()))
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fact, the three dimensions and the KPI measures; return the fact."""
+    ws = _ws(spark, data_dir)
+    fact = fact_table(spark, data_dir)
+    ws.store.table("dim_transaction_type", lambda: marts.dim_transaction_type(ws.sc()))
+    ws.store.table("dim_risk_level", lambda: scoring.dim_risk_level(spark))
+    ws.store.table("dim_date", lambda: marts.dim_date(ws.sc()))
+    ws.store.table("kpi_measures", lambda: kpi_measures(spark, data_dir))
+    return fact
+
+
+def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    sc = ws.sc()
+    return marts.star_view(
+        fact_table(spark, data_dir), marts.dim_transaction_type(sc), scoring.dim_risk_level(spark), marts.dim_date(sc)
+    )
+
+
+def fact_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return marts.fact_measures(fact_table(spark, data_dir), ws.tuned()["recommended_threshold"])
+
+
+def dimension_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    sc = _ws(spark, data_dir).sc()
+    return marts.dimension_labels(marts.dim_transaction_type(sc), marts.dim_date(sc))
+
+
+def fact_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC, precision, recall and F1 of each model at its operating threshold."""
+    ws = _ws(spark, data_dir)
+    sc = ws.sc()
+    threshold = ws.tuned()["recommended_threshold"]
+    rf_pred = sc.withColumn("_pred", (F.col("fraud_probability") >= threshold).cast("int"))
+    rf = evaluation.binary_metrics(rf_pred, pred="_pred").first()
+    rf_auc = _scalar(evaluation.roc_auc(sc), "roc_auc")
+    flags = ws.anomaly_flags().filter(F.col("isFraud").isNotNull() & F.col("anomaly_score").isNotNull())
+    iso = evaluation.binary_metrics(flags, pred="anomaly_flag").first()
+    iso_auc = _scalar(evaluation.roc_auc(flags, score="anomaly_score"), "roc_auc")
+    rows = [
+        ("random_forest", _r4(rf_auc), rf["precision"], rf["recall"], rf["f1"], float(threshold)),
+        ("isolation_forest", _r4(iso_auc), iso["precision"], iso["recall"], iso["f1"], ws.anomaly_cutoff()),
+    ]
+    return spark.createDataFrame(
+        rows, "model string, roc_auc double, precision double, recall double, f1 double, threshold double"
+    )

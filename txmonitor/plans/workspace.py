@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txmonitor.operators import cleaning
+from txmonitor.operators import cleaning, scoring, tuning
 from txmonitor.plans.store import TableStore, input_fingerprint
 from txmonitor.sources import tables
 
@@ -56,3 +56,36 @@ class Workspace:
 
     def load_profile(self) -> DataFrame:
         return self.store.table("load_profile", lambda: cleaning.load_profile(self.payments()))
+
+    # Scores ------------------------------------------------------------------
+    def cur(self) -> DataFrame:
+        """Current score per loaded payment, merged from the score log."""
+        return self.store.table(
+            "current_scores", lambda: scoring.merge_latest_scores(self.model_scores(), self.payments())
+        )
+
+    def sc(self) -> DataFrame:
+        """Scored payments: deduplicated payments joined to current scores."""
+        return self.store.table("scored", lambda: scoring.blend_risk_scores(self.px(), self.cur()))
+
+    def anomaly_cutoff(self) -> float | None:
+        record = self.store.record(
+            "anomaly_cutoff", lambda: {"cutoff": scoring.anomaly_flag(self.px(), self.cur())[1]}
+        )
+        return record["cutoff"]
+
+    def anomaly_flags(self) -> DataFrame:
+        """Payments with their anomaly score and contamination-based flag."""
+        flagged, _ = scoring.anomaly_flag(self.px(), self.cur(), cutoff=self.anomaly_cutoff())
+        return flagged
+
+    def sweep(self) -> DataFrame:
+        return self.store.table("threshold_sweep", lambda: tuning.threshold_sweep(self.sc()))
+
+    def tuned(self) -> dict:
+        """The alert-rules row: recommended threshold, its metrics and baselines."""
+        def build():
+            row = tuning.tune_alert_threshold(self.sc(), self.sweep()).first()
+            return row.asDict()
+
+        return self.store.record("tuned_threshold", build)
