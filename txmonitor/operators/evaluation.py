@@ -126,18 +126,22 @@ def roc_auc(df: DataFrame, score: str = "fraud_probability", label: str = LABEL)
     tie with the negatives at s. NULL when either class is absent.
     """
     cum, _ = _with_rates(df, score, label)
-    neg_below = F.col("neg_cum") - F.col("neg")
-    wins = F.col("pos").cast("decimal(38,0)") * (F.lit(2) * neg_below + F.col("neg")).cast("decimal(38,0)")
+    # Running sums go from the highest score down, so neg_cum - neg counts the
+    # negatives scored strictly above s: each such pair is lost, a tie is half lost.
+    neg_above = F.col("neg_cum") - F.col("neg")
+    losses = F.col("pos").cast("decimal(38,0)") * (F.lit(2) * neg_above + F.col("neg")).cast("decimal(38,0)")
     agg = cum.agg(
         F.sum("pos").cast("bigint").alias("positives"),
         F.sum("neg").cast("bigint").alias("negatives"),
-        F.sum(wins).alias("_w"),
+        F.sum(losses).alias("_l"),
     )
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double") * F.lit(2.0)
     return agg.select(
         F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"),
-        F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_w").cast("double") / pairs).alias("roc_auc"),
+        F.when(
+            (F.col("positives") > 0) & (F.col("negatives") > 0), F.lit(1.0) - F.col("_l").cast("double") / pairs
+        ).alias("roc_auc"),
     )
 
 
@@ -207,7 +211,7 @@ ROC_AUC_SQL = (
     + _RATES
     + """SELECT CAST(P AS BIGINT) AS positives, CAST(N AS BIGINT) AS negatives,
        CASE WHEN P > 0 AND N > 0 THEN
-           CAST((SELECT sum(pos * (2 * (neg_cum - neg) + neg)) FROM c) AS DOUBLE) / (CAST(P AS DOUBLE) * CAST(N AS DOUBLE) * 2.0)
+           CAST((SELECT sum(pos * (2 * (N - neg_cum) + neg)) FROM c, tot) AS DOUBLE) / (CAST(P AS DOUBLE) * CAST(N AS DOUBLE) * 2.0)
        END AS roc_auc
 FROM tot"""
 )

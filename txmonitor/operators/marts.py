@@ -270,3 +270,29 @@ SELECT 'hour', CAST(h AS VARCHAR),
        CASE WHEN h <= 5 THEN 'Night' WHEN h <= 11 THEN 'Morning' WHEN h <= 17 THEN 'Afternoon' ELSE 'Evening' END
 FROM (SELECT DISTINCT step % 24 AS h FROM sc WHERE step IS NOT NULL)"""
 )
+
+FACT_TRANSACTIONS_SQL = (
+    SC_CTE
+    + """SELECT row_number() OVER (ORDER BY txn_id) AS transaction_id, txn_id, step,
+       CAST(step // 24 AS INTEGER) AS day, CAST(step % 24 AS INTEGER) AS hour, type AS type_key, amount,
+       fraud_probability, anomaly_score_norm, risk_score, risk_level AS risk_level_key, predicted_fraud,
+       isFraud AS is_fraud_actual, nameOrig, nameDest
+FROM sc"""
+)
+STAR_VIEW_SQL = (
+    SC_CTE
+    + """, fact AS (
+    SELECT row_number() OVER (ORDER BY txn_id) AS transaction_id, txn_id, step, type AS type_key, amount, risk_score,
+           risk_level AS risk_level_key, isFraud AS is_fraud_actual FROM sc),
+dt AS (
+    SELECT type AS type_key,
+           round(CASE WHEN count(amount) = 0 THEN NULL ELSE CAST(sum(isFraud) AS DOUBLE) * 100.0 / count(amount) END, 4) AS rate
+    FROM sc WHERE type IS NOT NULL GROUP BY type),
+dr AS (SELECT * FROM (VALUES ('Low', 1, 'Auto-approve (sample 1%)', NULL), ('Medium', 2, 'Daily batch review', 24),
+                             ('High', 3, 'Priority queue (SLA 1h)', 1), ('Critical', 4, 'Immediate escalation / page on-call', 0))
+       t(risk_level_key, risk_order, action, sla_hours))
+SELECT f.txn_id, f.transaction_id, f.type_key, f.risk_level_key, f.step, f.amount, f.risk_score, f.is_fraud_actual,
+       dt.rate AS type_fraud_rate_pct, CAST(dr.risk_order AS INTEGER) AS risk_order, dr.action,
+       CAST(dr.sla_hours AS INTEGER) AS sla_hours, CAST(f.step // 24 // 7 + 1 AS INTEGER) AS week
+FROM fact f LEFT JOIN dt USING (type_key) LEFT JOIN dr USING (risk_level_key)"""
+)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmonitor.functions.columns import count_where
-from txmonitor.operators import cleaning, evaluation, marts, monitoring, scoring, tuning
+from txmonitor.functions.stats import exact_quantile
+from txmonitor.operators import cleaning, evaluation, features, marts, modeling, monitoring, profiling, scoring, tuning
 from txmonitor.plans.workspace import Workspace
 
 
@@ -341,3 +342,142 @@ def fact_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "model string, roc_auc double, precision double, recall double, f1 double, threshold double"
     )
+
+
+# Profiles of px ----------------------------------------------------------------------
+
+
+def _over_px(op):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return op(_ws(spark, data_dir).px())
+
+    job.__name__ = op.__name__
+    job.__doc__ = op.__doc__
+    return job
+
+
+class_distribution = _over_px(profiling.class_distribution)
+type_distribution = _over_px(profiling.type_distribution)
+ranked_fraud_rate = _over_px(profiling.ranked_fraud_rate)
+amount_histogram = _over_px(profiling.amount_histogram)
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return profiling.correlation_matrix(ws.px(), ws.amount_cutoff())
+
+
+# Features and models ------------------------------------------------------------------
+
+
+def high_amount_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact 99th-percentile amount cut-off and the count of payments above it."""
+    ws = _ws(spark, data_dir)
+    return features._cutoff_row(ws.px(), ws.amount_cutoff())
+
+
+def approx_high_amount_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based 99th-percentile cut-off for inputs too large for the exact one."""
+    return features.approx_high_amount_quantile(_ws(spark, data_dir).px())[1]
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ws(spark, data_dir).features()
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ws(spark, data_dir).split()
+
+
+def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ws(spark, data_dir).weights()
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ws(spark, data_dir).scaled_split().select("txn_id", "split", "scaled")
+
+
+def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly score of every labelled, standardised payment (fitted trees are saved)."""
+    ws = _ws(spark, data_dir)
+    return ws.isolation_scores().join(ws.split().select("txn_id"), "txn_id").select("txn_id", "anomaly_score")
+
+
+def model_quality(spark: SparkSession, data_dir: str) -> dict:
+    """Held-out quality of both models, computed once and recorded with the models."""
+    ws = _ws(spark, data_dir)
+
+    def build() -> dict:
+        split = ws.split()
+        test = split.filter(F.col("split") == "test").select("txn_id", "isFraud")
+        train = split.filter(F.col("split") == "train").select("txn_id", "isFraud")
+        rf = test.join(ws.forest_probabilities(), "txn_id").withColumn(
+            "_pred", (F.col("fraud_probability") >= 0.5).cast("int")
+        )
+        counts = test.agg(F.count(F.lit(1)).alias("rows"), count_where(F.col("isFraud") == 1).alias("frauds")).first()
+        rf_metrics = evaluation.binary_metrics(rf, pred="_pred").first()
+        iso_test = test.join(ws.isolation_scores(), "txn_id")
+        share = split.agg(F.avg((F.col("isFraud") == 1).cast("double"))).first()[0] or 0.0
+        cutoff = exact_quantile(train.join(ws.isolation_scores(), "txn_id"), "anomaly_score", 1.0 - share)
+        iso_flag = iso_test.withColumn("_flag", (F.col("anomaly_score") > F.lit(cutoff)).cast("int"))
+        iso_metrics = evaluation.binary_metrics(iso_flag, pred="_flag").first()
+        return {
+            "random_forest": {
+                "test_rows": counts["rows"],
+                "test_frauds": counts["frauds"],
+                "roc_auc": _scalar(evaluation.roc_auc(rf), "roc_auc"),
+                "average_precision": _r4(_scalar(evaluation.average_precision(rf), "average_precision")),
+                "precision": rf_metrics["precision"],
+                "recall": rf_metrics["recall"],
+                "f1": rf_metrics["f1"],
+            },
+            "isolation_forest": {
+                "test_rows": counts["rows"],
+                "test_frauds": counts["frauds"],
+                "roc_auc": _scalar(evaluation.roc_auc(iso_test, score="anomaly_score"), "roc_auc"),
+                "average_precision": None,
+                "precision": None,
+                "recall": iso_metrics["recall"],
+                "f1": None,
+                "anomaly_cutoff": cutoff,
+            },
+        }
+
+    return ws.store.record("model_quality", build)
+
+
+def train_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train both fraud models and report their held-out quality, one row per model.
+
+    Saves the random forest, the isolation-forest node table, the scaler
+    statistics with the feature order, the quality record and the feature
+    importances.
+    """
+    ws = _ws(spark, data_dir)
+    ws.random_forest()
+    ws.isolation_nodes()
+    ws.scaler()
+    ws.store.table("feature_importance", lambda: feature_importance(spark, data_dir))
+    quality = model_quality(spark, data_dir)
+    cols = ("test_rows", "test_frauds", "roc_auc", "average_precision", "precision", "recall", "f1")
+    rows = [(name, *[quality[name][c] for c in cols]) for name in ("random_forest", "isolation_forest")]
+    return spark.createDataFrame(
+        rows,
+        "model string, test_rows bigint, test_frauds bigint, roc_auc double, average_precision double, "
+        "precision double, recall double, f1 double",
+    )
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importance of every feature of the trained random forest."""
+    ws = _ws(spark, data_dir)
+    return modeling.feature_importance(ws.random_forest(), ws.feature_names(), spark)
+
+
+def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every px payment with the trained models; write the scored table and top risks."""
+    ws = _ws(spark, data_dir)
+    scored = ws.model_scored()
+    ws.store.table("model_top_risk", lambda: scoring.top_risk(scored))
+    ws.store.record("model_alert_counts", lambda: scoring.alert_counts(scored).first().asDict())
+    return scored

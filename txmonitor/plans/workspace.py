@@ -9,10 +9,13 @@ jobs, so the cleaning and scoring shuffles run once per input version.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txmonitor.operators import cleaning, scoring, tuning
-from txmonitor.plans.store import TableStore, input_fingerprint
+from txmonitor import schema
+from txmonitor.operators import cleaning, features, isolation, modeling, scoring, tuning
+from txmonitor.plans.store import TableStore, input_fingerprint, path_exists
 from txmonitor.sources import tables
 
 INPUT_TABLES = ("payments", "model_scores", "payment_csv_lines")
@@ -89,3 +92,99 @@ class Workspace:
             return row.asDict()
 
         return self.store.record("tuned_threshold", build)
+
+    # Features and models ---------------------------------------------------------
+    def amount_cutoff(self) -> float | None:
+        """Exact 99th-percentile amount over px, the ``highAmount`` feature's cut-off."""
+        return self.store.record(
+            "amount_cutoff", lambda: {"cutoff": features.high_amount_quantile(self.px())[0]}
+        )["cutoff"]
+
+    def vocabulary(self) -> list[str]:
+        """Raw type values with an indicator feature, in code-point order (the feature order)."""
+        return self.store.record("type_vocabulary", lambda: {"types": features.type_vocabulary(self.px())})["types"]
+
+    def feature_names(self) -> list[str]:
+        return features.feature_names(self.vocabulary())
+
+    def features(self) -> DataFrame:
+        return self.store.table(
+            "features", lambda: features.feature_matrix(self.px(), self.amount_cutoff(), self.vocabulary())
+        )
+
+    def split(self) -> DataFrame:
+        return self.store.table("split", lambda: modeling.stratified_split(self.px()))
+
+    def scaler(self) -> tuple[list[float], list[float]]:
+        def build():
+            means, sds = modeling.scaler_statistics(self.features(), self.split())
+            return {"means": means, "sds": sds, "features": self.feature_names()}
+
+        record = self.store.record("scaler", build)
+        return record["means"], record["sds"]
+
+    def scaled_all(self) -> DataFrame:
+        """Every px row's standardised feature vector (labelled or not)."""
+        means, sds = self.scaler()
+        return self.store.table("scaled_features", lambda: modeling.standardize(self.features(), means, sds))
+
+    def scaled_split(self) -> DataFrame:
+        """Standardised vectors of labelled rows with their train/test role."""
+        return self.scaled_all().join(self.split().select("txn_id", "split"), "txn_id")
+
+    def weights(self) -> DataFrame:
+        return self.store.table("class_weights", lambda: modeling.balanced_weights(self.split()))
+
+    def random_forest(self):
+        """The fitted class-weighted random forest, saved in the store."""
+
+        def fit():
+            train = self.scaled_split().filter(F.col("split") == "train")
+            return modeling.fit_random_forest(train, self.weights(), len(self.feature_names()))
+
+        if not self.store.durable:
+            return self.store.remember("random_forest", fit)
+
+        def load_or_fit():
+            path = self.store.path("random_forest")
+            if path_exists(self.spark, f"{path}/metadata/_SUCCESS"):
+                return RandomForestClassificationModel.load(path)
+            model = fit()
+            model.write().overwrite().save(path)
+            return model
+
+        return self.store.remember("random_forest", load_or_fit)
+
+    def isolation_nodes(self) -> DataFrame:
+        """Node table of the isolation forest fitted on scaled training rows."""
+        return self.store.table(
+            "isolation_forest",
+            lambda: isolation.fit_isolation_forest(self.scaled_split().filter(F.col("split") == "train")),
+        )
+
+    def isolation_scores(self) -> DataFrame:
+        """Raw isolation-forest anomaly score of every px row."""
+        return self.store.table(
+            "isolation_scores", lambda: isolation.score_isolation_forest(self.isolation_nodes(), self.scaled_all())
+        )
+
+    def forest_probabilities(self) -> DataFrame:
+        """Random-forest class-1 probability and argmax label of every px row."""
+        return self.store.table(
+            "forest_probabilities", lambda: modeling.fraud_probability(self.random_forest(), self.scaled_all())
+        )
+
+    def model_scored(self) -> DataFrame:
+        """px scored by the trained models, with composite risk tiers."""
+
+        def build():
+            joined = (
+                self.px()
+                .join(self.forest_probabilities().select("txn_id", "fraud_probability"), "txn_id")
+                .join(self.isolation_scores(), "txn_id")
+            )
+            lo, hi = scoring.anomaly_bounds(joined)
+            normed = joined.withColumn("anomaly_score_norm", scoring.normalized_anomaly(lo, hi))
+            return scoring.with_risk(normed).select(*schema.SCORED_COLUMNS)
+
+        return self.store.table("model_scored", build)
