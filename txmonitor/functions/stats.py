@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COLLECT_LIMIT = 50_000
+SKETCH_ACCURACY = 10_000
 
 
 def _kth_smallest(values: DataFrame, k: int, lo: float, hi: float, below: int, bins: int) -> float:
@@ -63,12 +64,35 @@ def exact_quantile(df: DataFrame, column: str, q: float, bins: int = 4096) -> fl
     Returns None when there are no values.
     """
     values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    # One pass: count, range and a sketch window that brackets the target rank.
+    slack = 4.0 / SKETCH_ACCURACY
+    stats = values.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("v").alias("lo"),
+        F.max("v").alias("hi"),
+        F.percentile_approx("v", [max(0.0, q - slack), min(1.0, q + slack)], SKETCH_ACCURACY).alias("w"),
+    ).first()
     n = stats["n"]
     if not n:
         return None
     h = q * (n - 1)
     k0 = int(math.floor(h))
+    if n <= COLLECT_LIMIT:
+        ordered = sorted(r["v"] for r in values.collect())
+        v0, v1 = ordered[k0], ordered[min(k0 + 1, n - 1)]
+        return float(v0 + (h - k0) * (v1 - v0))
+    lo, hi = stats["w"]
+    window = values.agg(
+        F.count(F.when(F.col("v") < lo, 1)).alias("below"),
+        F.count(F.when((F.col("v") >= lo) & (F.col("v") <= hi), 1)).alias("inside"),
+    ).first()
+    below, inside = window["below"], window["inside"]
+    if below <= k0 and k0 + 1 < below + inside and inside <= COLLECT_LIMIT:
+        ordered = sorted(
+            r["v"] for r in values.filter((F.col("v") >= lo) & (F.col("v") <= hi)).collect()
+        )
+        v0, v1 = ordered[k0 - below], ordered[k0 + 1 - below]
+        return float(v0 + (h - k0) * (v1 - v0))
     v0 = _kth_smallest(values, k0, stats["lo"], stats["hi"], 0, bins)
     if k0 + 1 >= n or h == k0:
         return float(v0)

@@ -111,27 +111,24 @@ def dedup_exact(raw: DataFrame) -> DataFrame:
     """The modelling table ``px``: exact re-deliveries collapse to the lowest ``txn_id``.
 
     All eleven payload columns are compared exactly, NULL matching NULL; types
-    stay raw and non-positive amounts stay.
+    stay raw and non-positive amounts stay. Every kept column is part of the
+    key, so this is a hash aggregation with map-side combining, not a sort.
     """
-    return dedup_by_key(raw.select(*schema.ROW_COLUMNS), keys=config.PAYLOAD_COLUMNS)
+    return raw.groupBy(*config.PAYLOAD_COLUMNS).agg(F.min("txn_id").alias("txn_id")).select(*schema.ROW_COLUMNS)
 
 
 def load_profile(raw: DataFrame) -> DataFrame:
     """Row accounting of the load: raw rows, exact duplicates removed, fraud share.
 
-    One pass: every raw row is marked as the keeper of its exact-duplicate group
-    or not, and a single aggregate counts both populations.
+    Exact-duplicate groups are counted with one hash aggregation; the label is
+    part of the group key, so each group contributes its label once.
     """
-    w = Window.partitionBy(*config.PAYLOAD_COLUMNS).orderBy("txn_id")
-    marked = raw.select(
-        "isFraud", (F.row_number().over(w) == 1).alias("_keep")
-    )
-    kept_label = F.when(F.col("_keep"), F.col("isFraud"))
-    return marked.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        count_where(F.col("_keep")).alias("clean_rows"),
-        F.sum(kept_label).cast("bigint").alias("fraud_count"),
-        F.round(F.avg(kept_label) * 100.0, 4).alias("fraud_rate"),
+    groups = raw.groupBy(*config.PAYLOAD_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return groups.agg(
+        F.sum("_copies").cast("bigint").alias("raw_rows"),
+        F.count(F.lit(1)).alias("clean_rows"),
+        F.sum("isFraud").cast("bigint").alias("fraud_count"),
+        F.round(F.avg("isFraud") * 100.0, 4).alias("fraud_rate"),
     ).select(
         "raw_rows",
         "clean_rows",

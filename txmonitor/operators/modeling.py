@@ -139,7 +139,9 @@ def fit_random_forest(
         featureSubsetStrategy=str(subset),
         impurity="gini",
         maxBins=32,
-        maxMemoryInMB=512,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
+        checkpointInterval=10,
         subsamplingRate=1.0,
         bootstrap=True,
     )

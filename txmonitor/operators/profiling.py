@@ -7,8 +7,9 @@ histogram gets its per-class range from a two-row aggregate.
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,29 +97,59 @@ def correlation_matrix(px: DataFrame, cutoff: float | None) -> DataFrame:
     Pairwise-complete: each pair uses the rows where both are non-NULL. NULL when
     fewer than two such rows or either side is constant over them. ``cutoff`` is
     the high-amount cut-off behind the ``highAmount`` flag.
+
+    Rows are grouped by their NULL pattern (which of the 14 values are
+    missing). One aggregation computes, per pattern, the row count and the
+    first and second moments of the values centred on their overall means, with
+    NULLs as 0. A pair's pairwise-complete moments are the sums over the
+    patterns where both values are present, so a single pass over the data
+    serves all 196 pairs, and only the small per-pattern table (at most 2^14
+    rows, in practice a handful) reaches the driver.
     """
     names = list(config.NUMERIC_FEATURES) + ["isFraud"]
+    k = len(names)
     cols = numeric_feature_columns(cutoff)
     base = px.select(*[cols[n].cast("double").alias(n) for n in config.NUMERIC_FEATURES], F.col("isFraud").cast("double"))
-    aggs = []
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    for i, j in pairs:
-        a, b = names[i], names[j]
-        aggs += [
-            F.expr(f"regr_count(`{a}`, `{b}`)").alias(f"n_{i}_{j}"),
-            F.expr(f"regr_sxx(`{a}`, `{b}`)").alias(f"xx_{i}_{j}"),
-            F.expr(f"regr_syy(`{a}`, `{b}`)").alias(f"yy_{i}_{j}"),
-            F.expr(f"regr_sxy(`{a}`, `{b}`)").alias(f"xy_{i}_{j}"),
-        ]
-    stats = base.agg(*aggs)
+    base = base.select(*[F.when(~F.isnan(n), F.col(n)).alias(n) for n in names])
+    means = base.agg(*[F.avg(n).alias(n) for n in names]).first()
+    centred = [F.coalesce(F.col(n) - F.lit(means[n] or 0.0), F.lit(0.0)) for n in names]
+    pattern = sum((F.col(n).isNull().cast("int") * (1 << i) for i, n in enumerate(names)), F.lit(0))
+    sums = [F.count(F.lit(1)).alias("n")]
+    sums += [F.sum(centred[i]).alias(f"s{i}") for i in range(k)]
+    sums += [F.sum(centred[i] * centred[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
+    patterns = base.groupBy(pattern.alias("pattern")).agg(*sums).collect()
+
+    n = np.zeros((k, k))
+    s_a = np.zeros((k, k))
+    ss = np.zeros((k, k))
+    pp = np.zeros((k, k))
+    for row in patterns:
+        present = np.array([not (row["pattern"] >> i) & 1 for i in range(k)])
+        both = np.outer(present, present)
+        s = np.array([row[f"s{i}"] for i in range(k)])
+        p = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                p[i, j] = p[j, i] = row[f"p{i}_{j}"]
+        sq = np.diag(p)
+        n += both * row["n"]
+        s_a += both * s[:, None]
+        ss += both * sq[:, None]
+        pp += both * p
     rows = []
     for i, a in enumerate(names):
         for j, b in enumerate(names):
-            lo, hi = min(i, j), max(i, j)
-            n, xx, yy, xy = (F.col(f"{p}_{lo}_{hi}") for p in ("n", "xx", "yy", "xy"))
-            corr = F.when((n >= 2) & (xx > 0) & (yy > 0), xy / F.sqrt(xx * yy))
-            rows.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), corr.cast("double").alias("correlation")))
-    return stats.select(F.inline(F.array(*rows)))
+            m = n[i, j]
+            corr = None
+            if m >= 2:
+                sxx = ss[i, j] - s_a[i, j] ** 2 / m
+                syy = ss[j, i] - s_a[j, i] ** 2 / m
+                sxy = pp[i, j] - s_a[i, j] * s_a[j, i] / m
+                if sxx > 1e-12 * max(ss[i, j], 1e-300) and syy > 1e-12 * max(ss[j, i], 1e-300):
+                    corr = float(sxy / math.sqrt(sxx * syy))
+                    corr = max(-1.0, min(1.0, corr))
+            rows.append((a, b, corr))
+    return px.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, correlation double")
 
 
 # Reference SQL (DuckDB dialect) over the raw ``payments`` view.

@@ -108,9 +108,8 @@ class Workspace:
         return features.feature_names(self.vocabulary())
 
     def features(self) -> DataFrame:
-        return self.store.table(
-            "features", lambda: features.feature_matrix(self.px(), self.amount_cutoff(), self.vocabulary())
-        )
+        """Feature vectors of px; cheap to derive, so computed on read rather than stored."""
+        return features.feature_matrix(self.px(), self.amount_cutoff(), self.vocabulary())
 
     def split(self) -> DataFrame:
         return self.store.table("split", lambda: modeling.stratified_split(self.px()))
@@ -133,7 +132,7 @@ class Workspace:
         return self.scaled_all().join(self.split().select("txn_id", "split"), "txn_id")
 
     def weights(self) -> DataFrame:
-        return self.store.table("class_weights", lambda: modeling.balanced_weights(self.split()))
+        return modeling.balanced_weights(self.split())
 
     def random_forest(self):
         """The fitted class-weighted random forest, saved in the store."""
