@@ -139,7 +139,7 @@ def fit_random_forest(
         featureSubsetStrategy=str(subset),
         impurity="gini",
         maxBins=32,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=2048,
         cacheNodeIds=True,
         checkpointInterval=10,
         subsamplingRate=1.0,
