@@ -77,3 +77,11 @@ def test_sweep_laws(spark):
     assert totals == {300}
     alerts = [r["alerts"] for r in sweep]
     assert all(a >= b for a, b in zip(alerts, alerts[1:]))
+
+
+def test_ranking_metrics_agree_with_single_metrics(spark):
+    rows = [((i % 6 == 0) * 1, (i * 31 % 89) / 89.0, 0) for i in range(500)]
+    df = frame(spark, rows)
+    both = evaluation.ranking_metrics(df).first()
+    assert both["roc_auc"] == pytest.approx(evaluation.roc_auc(df).first()["roc_auc"])
+    assert both["average_precision"] == pytest.approx(evaluation.average_precision(df).first()["average_precision"])

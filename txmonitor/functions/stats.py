@@ -139,7 +139,15 @@ def running_totals(
 
     ``order_col`` must be unique and non-NULL (group first if it is not).
     """
-    tagged, _ = _range_buckets(df, order_col, rows_per_bucket)
+    tagged, buckets = _range_buckets(df, order_col, rows_per_bucket)
+    order = F.desc(order_col) if descending else F.asc(order_col)
+    if buckets == 1:
+        # At most rows_per_bucket rows: one ordered window needs no offsets.
+        w = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = tagged
+        for c in value_cols:
+            out = out.withColumn(f"{c}_cum", F.sum(c).over(w))
+        return out.drop("_bucket")
     totals = tagged.groupBy("_bucket").agg(*[F.sum(c).alias(c) for c in value_cols]).collect()
     totals = sorted(totals, key=lambda r: r["_bucket"], reverse=descending)
     offsets, running = [], {c: 0 for c in value_cols}
@@ -151,7 +159,6 @@ def running_totals(
     offset_df = spark.createDataFrame(
         offsets, ["_bucket"] + [f"_off_{c}" for c in value_cols]
     ) if offsets else spark.createDataFrame([], "_bucket double, " + ", ".join(f"_off_{c} bigint" for c in value_cols))
-    order = F.desc(order_col) if descending else F.asc(order_col)
     w = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = tagged.join(F.broadcast(offset_df), "_bucket")
     for c in value_cols:

@@ -145,6 +145,28 @@ def roc_auc(df: DataFrame, score: str = "fraud_probability", label: str = LABEL)
     )
 
 
+def ranking_metrics(df: DataFrame, score: str = "fraud_probability", label: str = LABEL) -> DataFrame:
+    """positives, negatives, roc_auc and average_precision from one pass over the score table."""
+    cum, _ = _with_rates(df, score, label)
+    neg_above = F.col("neg_cum") - F.col("neg")
+    losses = F.col("pos").cast("decimal(38,0)") * (F.lit(2) * neg_above + F.col("neg")).cast("decimal(38,0)")
+    precision = F.col("pos_cum") / (F.col("pos_cum") + F.col("neg_cum"))
+    agg = cum.agg(
+        F.sum("pos").cast("bigint").alias("positives"),
+        F.sum("neg").cast("bigint").alias("negatives"),
+        F.sum(losses).alias("_l"),
+        F.sum(F.col("pos") * precision).alias("_ap"),
+    )
+    pairs = F.col("positives").cast("double") * F.col("negatives").cast("double") * F.lit(2.0)
+    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    return agg.select(
+        F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
+        F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"),
+        F.when(both, F.lit(1.0) - F.col("_l").cast("double") / pairs).alias("roc_auc"),
+        F.when(F.col("positives") > 0, F.col("_ap") / F.col("positives")).cast("double").alias("average_precision"),
+    )
+
+
 def approx_roc_auc(df: DataFrame, score: str = "fraud_probability", label: str = LABEL, bins: int = 10_000) -> DataFrame:
     """ROC AUC from scores grouped into ``bins`` equal-width ordered bins.
 

@@ -215,13 +215,14 @@ def run_metrics(spark: SparkSession, data_dir: str) -> dict:
         sc = ws.sc()
         profile = ws.load_profile().first().asDict()
         bm = evaluation.binary_metrics(sc).first()
+        rank = evaluation.ranking_metrics(sc).first()
         flags = ws.anomaly_flags().filter(F.col("isFraud").isNotNull())
         iso = evaluation.binary_metrics(flags, pred="anomaly_flag").first()
         alerts = scoring.alert_counts(sc).first()
         return {
             **{k: profile[k] for k in ("raw_rows", "clean_rows", "dup_removed", "fraud_count", "fraud_rate")},
-            "rf_auc": _r4(_scalar(evaluation.roc_auc(sc), "roc_auc")),
-            "rf_ap": _r4(_scalar(evaluation.average_precision(sc), "average_precision")),
+            "rf_auc": _r4(rank["roc_auc"]),
+            "rf_ap": _r4(rank["average_precision"]),
             "rf_precision": bm["precision"],
             "rf_recall": bm["recall"],
             "rf_f1": bm["f1"],
@@ -411,22 +412,28 @@ def model_quality(spark: SparkSession, data_dir: str) -> dict:
         split = ws.split()
         test = split.filter(F.col("split") == "test").select("txn_id", "isFraud")
         train = split.filter(F.col("split") == "train").select("txn_id", "isFraud")
-        rf = test.join(ws.forest_probabilities(), "txn_id").withColumn(
-            "_pred", (F.col("fraud_probability") >= 0.5).cast("int")
+        rf = (
+            test.join(ws.forest_probabilities(), "txn_id")
+            .withColumn("_pred", (F.col("fraud_probability") >= 0.5).cast("int"))
+            .persist()
         )
         counts = test.agg(F.count(F.lit(1)).alias("rows"), count_where(F.col("isFraud") == 1).alias("frauds")).first()
         rf_metrics = evaluation.binary_metrics(rf, pred="_pred").first()
-        iso_test = test.join(ws.isolation_scores(), "txn_id")
+        rf_rank = evaluation.ranking_metrics(rf).first()
+        iso_test = test.join(ws.isolation_scores(), "txn_id").persist()
         share = split.agg(F.avg((F.col("isFraud") == 1).cast("double"))).first()[0] or 0.0
         cutoff = exact_quantile(train.join(ws.isolation_scores(), "txn_id"), "anomaly_score", 1.0 - share)
         iso_flag = iso_test.withColumn("_flag", (F.col("anomaly_score") > F.lit(cutoff)).cast("int"))
         iso_metrics = evaluation.binary_metrics(iso_flag, pred="_flag").first()
+        iso_auc = _scalar(evaluation.roc_auc(iso_test, score="anomaly_score"), "roc_auc")
+        rf.unpersist()
+        iso_test.unpersist()
         return {
             "random_forest": {
                 "test_rows": counts["rows"],
                 "test_frauds": counts["frauds"],
-                "roc_auc": _scalar(evaluation.roc_auc(rf), "roc_auc"),
-                "average_precision": _r4(_scalar(evaluation.average_precision(rf), "average_precision")),
+                "roc_auc": rf_rank["roc_auc"],
+                "average_precision": _r4(rf_rank["average_precision"]),
                 "precision": rf_metrics["precision"],
                 "recall": rf_metrics["recall"],
                 "f1": rf_metrics["f1"],
@@ -434,7 +441,7 @@ def model_quality(spark: SparkSession, data_dir: str) -> dict:
             "isolation_forest": {
                 "test_rows": counts["rows"],
                 "test_frauds": counts["frauds"],
-                "roc_auc": _scalar(evaluation.roc_auc(iso_test, score="anomaly_score"), "roc_auc"),
+                "roc_auc": iso_auc,
                 "average_precision": None,
                 "precision": None,
                 "recall": iso_metrics["recall"],
