@@ -96,6 +96,18 @@ def duplicate_counts(enriched: DataFrame, keys=config.DUPLICATE_KEY) -> DataFram
     return enriched.withColumn("dup_count", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
 
 
+def ranked_duplicates(enriched: DataFrame, keys=config.DUPLICATE_KEY) -> DataFrame:
+    """Every row with ``dup_count`` and ``key_rank`` (1 for the lowest ``txn_id`` of its key).
+
+    Both come from one window specification, so Spark sorts the rows once.
+    """
+    w = Window.partitionBy(*keys).orderBy("txn_id")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return enriched.withColumns(
+        {"dup_count": F.count(F.lit(1)).over(whole), "key_rank": F.row_number().over(w)}
+    )
+
+
 def dedup_by_key(df: DataFrame, keys=config.DUPLICATE_KEY, order_by: tuple[str, ...] = ("txn_id",)) -> DataFrame:
     """Keep the first row per key, by ``order_by``; NULL key values match each other."""
     w = Window.partitionBy(*keys).orderBy(*order_by)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txmonitor import schema
 from txmonitor.functions.columns import count_where
 from txmonitor.functions.stats import exact_quantile
 from txmonitor.operators import cleaning, evaluation, features, marts, modeling, monitoring, profiling, scoring, tuning
@@ -37,8 +38,10 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     store.table("audit_nulls", lambda: cleaning.null_audit(prepared))
     store.table("audit_sender_balance", lambda: cleaning.sender_balance_audit(prepared))
     store.table("audit_receiver_balance", lambda: cleaning.receiver_balance_audit(prepared))
-    store.table("duplicate_counts", lambda: cleaning.duplicate_counts(cleaning.with_derived_columns(prepared)))
-    return store.table("tx", lambda: cleaning.clean_transactions(copy))
+    # One window pass gives every row its duplicate count and its rank in the key
+    # group; the duplicate report and tx are both read from that table.
+    ranked = store.table("duplicate_counts", lambda: cleaning.ranked_duplicates(cleaning.with_derived_columns(prepared)))
+    return store.table("tx", lambda: ranked.filter(F.col("key_rank") == 1).select(*schema.TX_COLUMNS))
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,9 @@ SOURCE_DIGEST = _source_digest()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, checked through Spark's file listing."""
+    """True when ``path`` exists, checked through Spark's file listing (no job is run)."""
     try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+        spark.read.format("binaryFile").load(path)
         return True
     except AnalysisException:
         return False
@@ -112,18 +112,22 @@ class TableStore:
             if cache_key not in _MEMORY:
                 _MEMORY[cache_key] = build()
             return _MEMORY[cache_key]
+        cache_key = (self.key, "record:" + name)
+        if cache_key in _MEMORY:
+            return _MEMORY[cache_key]
         path = self.path(name)
         if path_exists(self.spark, f"{path}/_SUCCESS"):
-            return sinks.read_record(self.spark, path)
-        value = build()
-        sinks.write_record(self.spark, value, path)
+            value = sinks.read_record(self.spark, path)
+        else:
+            value = build()
+            sinks.write_record(self.spark, value, path)
+        _MEMORY[cache_key] = value
         return value
 
     def put_record(self, name: str, value: dict) -> None:
-        if self.root is None:
-            _MEMORY[(self.key, "record:" + name)] = value
-        else:
+        if self.root is not None:
             sinks.write_record(self.spark, value, self.path(name))
+        _MEMORY[(self.key, "record:" + name)] = value
 
     def remember(self, name: str, build: Callable[[], object]) -> object:
         """Keep a driver-side object (a fitted model) for this process."""
