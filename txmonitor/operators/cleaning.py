@@ -9,9 +9,9 @@ modelling code define cleanliness differently:
 - ``px`` (``dedup_exact``): only exact re-deliveries (all eleven payload
   columns equal) collapsed to the lowest ``txn_id``; nothing else changes.
 
-Deduplication is a window ``row_number() == 1`` per key. The key includes
-step and amount, so even the hottest sender spreads over many small groups,
-and Spark plans it as one shuffle with a group limit.
+Deduplication aggregates per key (count and lowest ``txn_id``) and keeps rows
+by a semi-join on that id. Aggregation combines map-side, so neither a hot
+sender nor a large group of re-delivered copies lands in a single task.
 """
 
 from __future__ import annotations
@@ -91,32 +91,59 @@ def enriched_rows(raw: DataFrame) -> DataFrame:
     return with_derived_columns(prepared_rows(raw))
 
 
-def duplicate_counts(enriched: DataFrame, keys=config.DUPLICATE_KEY) -> DataFrame:
-    """Every row with the number of rows sharing its duplicate key (NULLs match)."""
-    return enriched.withColumn("dup_count", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+def _key_statistics(df: DataFrame, keys) -> DataFrame:
+    """Per duplicate key: row count and lowest ``txn_id``.
+
+    A hash aggregation with map-side combining, so even a key holding a large
+    share of all rows (a file re-delivered many times) shrinks to one row per
+    task before the shuffle.
+    """
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("dup_count"), F.min("txn_id").alias("_first_id"))
 
 
 def ranked_duplicates(enriched: DataFrame, keys=config.DUPLICATE_KEY) -> DataFrame:
-    """Every row with ``dup_count`` and ``key_rank`` (1 for the lowest ``txn_id`` of its key).
+    """Every row with ``dup_count`` and ``key_rank`` (1 for the lowest ``txn_id`` of its key, else 2).
 
-    Both come from one window specification, so Spark sorts the rows once.
+    Key statistics are joined back on the key, NULL matching NULL; adaptive
+    execution splits the join partition of an oversized key across tasks.
     """
-    w = Window.partitionBy(*keys).orderBy("txn_id")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return enriched.withColumns(
-        {"dup_count": F.count(F.lit(1)).over(whole), "key_rank": F.row_number().over(w)}
+    stats = _key_statistics(enriched, keys).select(*[F.col(k).alias(f"_k_{k}") for k in keys], "dup_count", "_first_id")
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        cond = term if cond is None else cond & term
+    joined = enriched.join(stats, cond)
+    return joined.select(
+        *enriched.columns,
+        "dup_count",
+        F.when(F.col("txn_id") == F.col("_first_id"), 1).otherwise(2).alias("key_rank"),
     )
 
 
+def duplicate_counts(enriched: DataFrame, keys=config.DUPLICATE_KEY) -> DataFrame:
+    """Every row with the number of rows sharing its duplicate key (NULLs match)."""
+    return ranked_duplicates(enriched, keys).drop("key_rank")
+
+
 def dedup_by_key(df: DataFrame, keys=config.DUPLICATE_KEY, order_by: tuple[str, ...] = ("txn_id",)) -> DataFrame:
-    """Keep the first row per key, by ``order_by``; NULL key values match each other."""
+    """Keep the first row per key, by ``order_by``; NULL key values match each other.
+
+    Used on bounded inputs (one micro-batch); whole tables go through
+    ``first_by_key``.
+    """
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def first_by_key(df: DataFrame, keys=config.DUPLICATE_KEY) -> DataFrame:
+    """Keep the row with the lowest ``txn_id`` per key: an aggregation, then a semi-join on the id."""
+    firsts = df.groupBy(*keys).agg(F.min("txn_id").alias("txn_id")).select("txn_id")
+    return df.join(firsts, "txn_id", "left_semi")
+
+
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """The cleaned table ``tx``: normalise, drop invalid amounts, enrich, dedup by key."""
-    return dedup_by_key(enriched_rows(raw)).select(*schema.TX_COLUMNS)
+    return first_by_key(enriched_rows(raw)).select(*schema.TX_COLUMNS)
 
 
 def dedup_exact(raw: DataFrame) -> DataFrame:

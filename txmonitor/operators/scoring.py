@@ -8,7 +8,7 @@ the predicted label: the scored table ``sc`` that reporting reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txmonitor import config, schema
@@ -20,16 +20,6 @@ from txmonitor.operators.cleaning import PX_CTE
 SCORE_COLUMNS = ("txn_id", "model_version", "scored_at", "fraud_probability", "anomaly_score")
 
 
-def _winner_order():
-    """Total order of competing scores of one payment, best first."""
-    return (
-        F.desc("scored_at"),
-        F.desc("model_version"),
-        F.desc_nulls_last("fraud_probability"),
-        F.desc_nulls_last("anomaly_score"),
-    )
-
-
 def merge_latest_scores(log: DataFrame, payments: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Upsert score-log rows into the current-score table, one row per payment.
 
@@ -45,8 +35,13 @@ def merge_latest_scores(log: DataFrame, payments: DataFrame, current: DataFrame
         .withColumn("fraud_probability", nan_to_null("fraud_probability"))
     )
     candidates = incoming if current is None else current.select(*SCORE_COLUMNS).unionByName(incoming)
-    w = Window.partitionBy("txn_id").orderBy(*_winner_order())
-    return candidates.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    # Struct comparison follows the field order and ranks NULL lowest, which is
+    # exactly the winner order; max() combines map-side, so a payment scored
+    # many times never concentrates in one task.
+    best = F.max(F.struct("scored_at", "model_version", "fraud_probability", "anomaly_score")).alias("_best")
+    return candidates.groupBy("txn_id").agg(best).select(
+        "txn_id", *[F.col(f"_best.{c}").alias(c) for c in SCORE_COLUMNS[1:]]
+    )
 
 
 def anomaly_bounds(joined: DataFrame) -> tuple[float | None, float | None]:
