@@ -51,6 +51,7 @@ CASES = {
     "top_fraud_accounts": (jobs.top_fraud_accounts, m.TOP_FRAUD_ACCOUNTS_SQL),
     "top_destinations": (jobs.top_destinations, m.TOP_DESTINATIONS_SQL),
     "suspicious_sender_summary": (jobs.suspicious_sender_summary, m.SUSPICIOUS_SENDER_SUMMARY_SQL),
+    "transfer_cashout_chains": (jobs.transfer_cashout_chains, m.TRANSFER_CASHOUT_CHAINS_SQL),
 }
 
 

@@ -358,6 +358,64 @@ def top_destinations(tx: DataFrame, k: int = RULES.top_k) -> DataFrame:
     return _top_counts(tx, "nameDest", "received_txn", k)
 
 
+def transfer_cashout_chains(tx: DataFrame, max_gap_steps: int = 6) -> DataFrame:
+    """Each TRANSFER followed by a CASH_OUT from the receiving account within ``max_gap_steps`` hours.
+
+    The victim-to-mule pattern: money transferred into an account leaves it as
+    cash shortly after. One row per transfer that has such a cash-out, paired
+    with the first one (earliest step, then lowest ``txn_id``).
+
+    This is an as-of interval join written as an equi-join: cash-outs are first
+    reduced to one row per (account, step), and each transfer probes the
+    ``max_gap_steps + 1`` steps of its window. No pair of payments is ever
+    enumerated, so an account with many transfers and cash-outs costs
+    transfers x window length, not transfers x cash-outs.
+    """
+    transfers = tx.filter(
+        (F.col("type") == "TRANSFER") & F.col("nameDest").isNotNull() & F.col("step").isNotNull()
+    ).select(
+        F.col("txn_id").alias("transfer_id"),
+        F.col("nameOrig").alias("sender"),
+        F.col("nameDest").alias("account"),
+        F.col("step").alias("transfer_step"),
+        F.col("amount").alias("transfer_amount"),
+    )
+    cashouts = (
+        tx.filter((F.col("type") == "CASH_OUT") & F.col("nameOrig").isNotNull() & F.col("step").isNotNull())
+        .groupBy(F.col("nameOrig").alias("account"), F.col("step").alias("cashout_step"))
+        .agg(F.min(F.struct("txn_id", "amount")).alias("_first"))
+    )
+    probes = transfers.withColumn("gap_steps", F.explode(F.sequence(F.lit(0), F.lit(max_gap_steps)))).withColumn(
+        "cashout_step", F.col("transfer_step") + F.col("gap_steps")
+    )
+    matched = probes.join(cashouts, ["account", "cashout_step"])
+    best = matched.groupBy("transfer_id").agg(
+        F.min(
+            F.struct(
+                "gap_steps",
+                F.col("_first.txn_id").alias("cashout_id"),
+                F.col("_first.amount").alias("cashout_amount"),
+                "sender",
+                "account",
+                "transfer_step",
+                "cashout_step",
+                "transfer_amount",
+            )
+        ).alias("_b")
+    )
+    return best.select(
+        "transfer_id",
+        F.col("_b.cashout_id").alias("cashout_id"),
+        F.col("_b.sender").alias("sender"),
+        F.col("_b.account").alias("account"),
+        F.col("_b.transfer_step").alias("transfer_step"),
+        F.col("_b.cashout_step").alias("cashout_step"),
+        F.col("_b.gap_steps").alias("gap_steps"),
+        F.col("_b.transfer_amount").alias("transfer_amount"),
+        F.col("_b.cashout_amount").alias("cashout_amount"),
+    )
+
+
 def suspicious_sender_summary(tx: DataFrame, rules: MonitoringRules = RULES) -> DataFrame:
     """One investigation row per sender combining six monitoring signals.
 
@@ -552,3 +610,17 @@ summary AS (
 SELECT * FROM summary
 WHERE structuring_days > 0 OR repeated_pairs > 0 OR circular_partners > 0 OR spikes > 0 OR mismatches > 0 OR frauds > 0"""
 )
+TRANSFER_CASHOUT_CHAINS_SQL = (
+    TX_CTE
+    + """, t AS (SELECT txn_id, nameOrig, nameDest, step, amount FROM tx WHERE type = 'TRANSFER' AND nameDest IS NOT NULL AND step IS NOT NULL),
+c AS (SELECT txn_id, nameOrig, step, amount FROM tx WHERE type = 'CASH_OUT' AND nameOrig IS NOT NULL AND step IS NOT NULL),
+pairs AS (
+    SELECT t.txn_id AS transfer_id, c.txn_id AS cashout_id, t.nameOrig AS sender, t.nameDest AS account,
+           t.step AS transfer_step, c.step AS cashout_step, c.step - t.step AS gap_steps,
+           t.amount AS transfer_amount, c.amount AS cashout_amount,
+           row_number() OVER (PARTITION BY t.txn_id ORDER BY c.step, c.txn_id) AS rn
+    FROM t JOIN c ON c.nameOrig = t.nameDest AND c.step BETWEEN t.step AND t.step + 6)
+SELECT transfer_id, cashout_id, sender, account, transfer_step, cashout_step, CAST(gap_steps AS INTEGER) AS gap_steps,
+       transfer_amount, cashout_amount
+FROM pairs WHERE rn = 1"""
+)

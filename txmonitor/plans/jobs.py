@@ -112,6 +112,7 @@ missed_fraud = _over_tx(monitoring.missed_fraud)
 top_fraud_accounts = _over_tx(monitoring.top_fraud_accounts)
 top_destinations = _over_tx(monitoring.top_destinations)
 suspicious_sender_summary = _over_tx(monitoring.suspicious_sender_summary)
+transfer_cashout_chains = _over_tx(monitoring.transfer_cashout_chains)
 
 
 # Current scores and the scored table -------------------------------------------
