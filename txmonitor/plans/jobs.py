@@ -8,6 +8,8 @@ table, audits, scored table, star schema) write them to the table store.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -465,9 +467,15 @@ def train_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
     importances.
     """
     ws = _ws(spark, data_dir)
-    ws.random_forest()
-    ws.isolation_nodes()
-    ws.scaler()
+    ws.scaled_all()
+    # The random forest leaves executors idle while the driver chooses splits
+    # between levels; fitting and scoring the isolation forest from a second
+    # thread fills those gaps (Spark runs jobs from both threads concurrently).
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        forest = pool.submit(ws.random_forest)
+        isolation_scores = pool.submit(lambda: ws.isolation_scores().count())
+        forest.result()
+        isolation_scores.result()
     ws.store.table("feature_importance", lambda: feature_importance(spark, data_dir))
     quality = model_quality(spark, data_dir)
     cols = ("test_rows", "test_frauds", "roc_auc", "average_precision", "precision", "recall", "f1")
@@ -488,6 +496,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every px payment with the trained models; write the scored table and top risks."""
     ws = _ws(spark, data_dir)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        probabilities = pool.submit(lambda: ws.forest_probabilities().count())
+        anomalies = pool.submit(lambda: ws.isolation_scores().count())
+        probabilities.result()
+        anomalies.result()
     scored = ws.model_scored()
     ws.store.table("model_top_risk", lambda: scoring.top_risk(scored))
     ws.store.record("model_alert_counts", lambda: scoring.alert_counts(scored).first().asDict())
