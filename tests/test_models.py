@@ -108,3 +108,25 @@ def test_random_forest_probabilities_and_importances(spark):
     imp = modeling.feature_importance(model, ["signal", "noise"], spark).collect()
     assert sum(r["importance"] for r in imp) == pytest.approx(1.0, abs=1e-6)
     assert imp[0]["feature"] == "signal"
+
+
+def test_bundle_save_and_load_give_identical_scores(spark, tmp_path):
+    from txmonitor.operators.model_store import ModelBundle, load_models, save_models
+
+    rng = np.random.default_rng(11)
+    rows = [(i, int(i % 9 == 0), [float(rng.normal() + 2 * (i % 9 == 0)), float(rng.normal())]) for i in range(300)]
+    df = spark.createDataFrame(rows, "txn_id bigint, isFraud int, scaled array<double>")
+    split = modeling.stratified_split(df.select("txn_id", "isFraud"))
+    train = df.join(split.filter("split = 'train'").select("txn_id"), "txn_id")
+    settings = modeling.MODEL.__class__(forest_trees=10, forest_depth=3)
+    forest = modeling.fit_random_forest(train, modeling.balanced_weights(split), 2, settings)
+    nodes = isolation.fit_isolation_forest(train.select("txn_id", "scaled"), trees=10, sample=32, seed=42)
+    save_models(ModelBundle(forest, nodes, [0.0, 0.0], [1.0, 1.0], ["a", "b"], 12.5), str(tmp_path / "bundle"))
+    loaded = load_models(spark, str(tmp_path / "bundle"))
+    before = modeling.fraud_probability(forest, df).toPandas().sort_values("txn_id")
+    after = modeling.fraud_probability(loaded.forest, df).toPandas().sort_values("txn_id")
+    assert np.allclose(before["fraud_probability"], after["fraud_probability"])
+    s1 = isolation.score_isolation_forest(nodes, df).toPandas().sort_values("txn_id")
+    s2 = isolation.score_isolation_forest(loaded.isolation_nodes, df).toPandas().sort_values("txn_id")
+    assert np.allclose(s1["anomaly_score"], s2["anomaly_score"])
+    assert loaded.feature_names == ["a", "b"] and loaded.amount_cutoff == 12.5

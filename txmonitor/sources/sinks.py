@@ -16,8 +16,18 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Header CSV export for spreadsheet and BI consumers."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Header CSV export for spreadsheet and BI consumers.
+
+    Text is written exactly: Spark trims leading and trailing spaces by default,
+    which would silently change padded codes, so trimming is turned off.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def export_json(df: DataFrame, path: str) -> None:

@@ -44,5 +44,45 @@ def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(T.StructType(schema.PAYLOAD_FIELDS))
         .option("header", True)
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def preview(raw: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` payments by ``txn_id``, a stable sample for eyeballing a load."""
+    return raw.orderBy("txn_id").limit(n)
+
+
+def snapshot_table(df: DataFrame, path: str) -> DataFrame:
+    """Materialise a working copy of ``df`` at ``path`` and read it back; the source is untouched."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def read_scored(spark: SparkSession, path: str) -> DataFrame:
+    """Reload a scored table written by the scoring job (Parquet), for tuning and reporting."""
+    return spark.read.schema(SCORED).parquet(path)
+
+
+SCORED = T.StructType(
+    [
+        T.StructField("txn_id", T.LongType()),
+        T.StructField("step", T.IntegerType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("amount", schema.MONEY),
+        T.StructField("nameOrig", T.StringType()),
+        T.StructField("nameDest", T.StringType()),
+        T.StructField("oldbalanceOrg", schema.MONEY),
+        T.StructField("newbalanceOrig", schema.MONEY),
+        T.StructField("oldbalanceDest", schema.MONEY),
+        T.StructField("newbalanceDest", schema.MONEY),
+        T.StructField("fraud_probability", T.DoubleType()),
+        T.StructField("anomaly_score_norm", T.DoubleType()),
+        T.StructField("risk_score", T.DoubleType()),
+        T.StructField("risk_level", T.StringType()),
+        T.StructField("predicted_fraud", T.IntegerType()),
+        T.StructField("isFraud", T.IntegerType()),
+    ]
+)
