@@ -145,7 +145,13 @@ def fit_random_forest(
         subsamplingRate=1.0,
         bootstrap=True,
     )
-    return forest.fit(data)
+    # The forest reads its input twice (split candidates, then binned rows);
+    # keeping the joined, vectorised rows avoids re-running the join.
+    data = data.persist()
+    try:
+        return forest.fit(data)
+    finally:
+        data.unpersist()
 
 
 def fraud_probability(model: RandomForestClassificationModel, scaled: DataFrame) -> DataFrame:
