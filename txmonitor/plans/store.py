@@ -53,19 +53,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the files behind ``paths``: names, sizes and modification times."""
     digest = hashlib.sha256(SOURCE_DIGEST.encode())
+    present = [p for p in sorted(paths) if path_exists(spark, p)]
     for path in sorted(paths):
         digest.update(path.encode())
-        try:
-            files = (
-                spark.read.format("binaryFile")
-                .load(path)
-                .select("path", "length", "modificationTime")
-                .orderBy("path")
-                .collect()
-            )
-        except AnalysisException:
-            files = []
-        for row in files:
+    if present:
+        # One listing job for all inputs; only file metadata is read, never content.
+        listing = spark.read.format("binaryFile").load(present).select("path", "length", "modificationTime")
+        for row in sorted(listing.collect(), key=lambda r: r["path"]):
             digest.update(f"{row['path']}|{row['length']}|{row['modificationTime']}".encode())
     return digest.hexdigest()[:20]
 

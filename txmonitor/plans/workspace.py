@@ -58,7 +58,8 @@ class Workspace:
         return self.store.table("px", lambda: cleaning.dedup_exact(self.payments()))
 
     def load_profile(self) -> DataFrame:
-        return self.store.table("load_profile", lambda: cleaning.load_profile(self.payments()))
+        """Load accounting of the payment log (one aggregation; cheap enough to recompute)."""
+        return cleaning.load_profile(self.payments())
 
     # Scores ------------------------------------------------------------------
     def cur(self) -> DataFrame:
