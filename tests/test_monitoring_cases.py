@@ -6,7 +6,6 @@ import random
 from decimal import Decimal
 
 import pandas as pd
-import pytest
 
 from txmonitor import schema
 from txmonitor.operators import monitoring as m

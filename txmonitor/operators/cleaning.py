@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txmonitor import config, schema
-from txmonitor.functions.columns import count_where, flag, normalized_type, step_day
+from txmonitor.functions.columns import flag, normalized_type, step_day
 
 MONEY = "decimal(15,2)"
 
@@ -182,17 +182,6 @@ def amount_as_double(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("double") for c in config.MONEY_COLUMNS})
 
 
-def quality_summary(raw: DataFrame) -> DataFrame:
-    """One-row counts of the data-quality problems found by the audits."""
-    norm = normalized_type("type")
-    return raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        count_where(F.col("amount").isNull()).alias("null_amounts"),
-        count_where(F.col("amount") <= 0).alias("non_positive_amounts"),
-        count_where(norm.isNull() | ~norm.isin(*config.KNOWN_TYPES)).alias("unknown_types"),
-    )
-
-
 # Reference SQL (DuckDB dialect) over the raw ``payments`` view. The chain of
 # common table expressions mirrors the cleaning steps and is shared by the
 # monitoring queries' reference SQL.

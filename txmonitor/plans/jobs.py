@@ -19,6 +19,7 @@ from txmonitor.functions.stats import exact_quantile
 from txmonitor.operators import model_store
 from txmonitor.operators import cleaning, evaluation, features, marts, modeling, monitoring, profiling, scoring, tuning
 from txmonitor.plans.workspace import Workspace
+from txmonitor.sources import ingest
 
 
 def _ws(spark: SparkSession, data_dir: str) -> Workspace:
@@ -67,6 +68,21 @@ def type_domain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.type_domain_audit(_ws(spark, data_dir).payments())
 
 
+def ingest_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the landed CSV lines of ``data_dir``; load them into the table store once.
+
+    Valid rows are appended with new ids, invalid lines quarantined with a
+    reason and loaded file names recorded. Returns the valid payment rows of
+    every file's first copy.
+    """
+    ws = _ws(spark, data_dir)
+    lines = ws.csv_lines()
+    if ws.store.durable:
+        ingest.load_payment_files(spark, lines, ws.store.path("ingested"), ws.payments())
+    valid, _ = ingest.parse_payment_files(lines)
+    return valid.select(*ingest.OUTPUT_COLUMNS)
+
+
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load accounting; also recorded in the run metrics."""
     return _ws(spark, data_dir).load_profile()

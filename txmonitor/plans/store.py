@@ -16,7 +16,6 @@ memory instead.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Callable
 from pathlib import Path
 
@@ -129,8 +128,3 @@ class TableStore:
         if cache_key not in _MEMORY:
             _MEMORY[cache_key] = build()
         return _MEMORY[cache_key]
-
-
-def scratch_name(prefix: str) -> str:
-    """A folder name unique to this process, for per-run outputs."""
-    return f"{prefix}-{os.getpid()}-{hashlib.sha1(os.urandom(8)).hexdigest()[:8]}"
