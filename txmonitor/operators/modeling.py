@@ -15,6 +15,7 @@ import math
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,18 +96,19 @@ def balanced_weights(split: DataFrame) -> DataFrame:
 def scaler_statistics(features: DataFrame, split: DataFrame) -> tuple[list[float], list[float]]:
     """Per-position training mean and population standard deviation.
 
-    ``posexplode`` turns arrays into (position, value) rows; partial
-    aggregation keeps the shuffle to one row per position per task.
+    MLlib's ``Summarizer`` folds every training vector into running moments
+    in one tree aggregation; the sample variance it reports is turned into the
+    population deviation with the factor (n - 1) / n.
     """
     train = features.join(split.filter(F.col("split") == "train").select("txn_id"), "txn_id")
-    stats = (
-        train.select(F.posexplode("features").alias("pos", "x"))
-        .groupBy("pos")
-        .agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"))
-        .orderBy("pos")
-        .collect()
-    )
-    return [float(r["mean"]) for r in stats], [float(r["sd"] or 0.0) for r in stats]
+    summary = train.select(
+        Summarizer.metrics("mean", "variance", "count").summary(array_to_vector("features")).alias("s")
+    ).first()["s"]
+    n = summary["count"]
+    means = [float(m) for m in summary["mean"].toArray()]
+    factor = (n - 1) / n if n else 0.0
+    sds = [math.sqrt(max(float(v), 0.0) * factor) for v in summary["variance"].toArray()]
+    return means, sds
 
 
 def standardize(features: DataFrame, means: list[float], sds: list[float], column: str = "features") -> DataFrame:
