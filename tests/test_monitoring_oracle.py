@@ -52,6 +52,7 @@ CASES = {
     "top_destinations": (jobs.top_destinations, m.TOP_DESTINATIONS_SQL),
     "suspicious_sender_summary": (jobs.suspicious_sender_summary, m.SUSPICIOUS_SENDER_SUMMARY_SQL),
     "transfer_cashout_chains": (jobs.transfer_cashout_chains, m.TRANSFER_CASHOUT_CHAINS_SQL),
+    "mule_accounts": (jobs.mule_accounts, m.MULE_ACCOUNTS_SQL),
 }
 
 

@@ -416,6 +416,59 @@ def transfer_cashout_chains(tx: DataFrame, max_gap_steps: int = 6) -> DataFrame:
     )
 
 
+def mule_accounts(tx: DataFrame, min_senders: int = 2, min_cashout_share: float = 0.8) -> DataFrame:
+    """Account-days that collect transfers from several senders and cash most of it out.
+
+    Per receiving account and day: transfers received, distinct senders,
+    amount received, cash-outs sent from the account and their amount. Kept
+    when at least ``min_senders`` distinct senders paid in and the cash-outs
+    reach ``min_cashout_share`` of the amount received. Ranked by amount cashed out.
+
+    Inbound and outbound sides are separate aggregations stacked and summed
+    per (account, day), so no join is needed; distinct senders are counted in
+    two aggregation levels, which stays exact and combines map-side.
+    """
+    inbound_pairs = (
+        tx.filter((F.col("type") == "TRANSFER") & F.col("nameDest").isNotNull() & F.col("day").isNotNull())
+        .groupBy(F.col("nameDest").alias("account"), "day", "nameOrig")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
+    )
+    inbound = inbound_pairs.groupBy("account", "day").agg(
+        F.sum("n").alias("transfers_in"),
+        F.count("nameOrig").alias("senders_in"),
+        F.sum("amt").alias("amount_in"),
+        F.lit(0).cast("bigint").alias("cashouts_out"),
+        F.lit(None).cast("decimal(25,2)").alias("amount_out"),
+    )
+    outbound = (
+        tx.filter((F.col("type") == "CASH_OUT") & F.col("nameOrig").isNotNull() & F.col("day").isNotNull())
+        .groupBy(F.col("nameOrig").alias("account"), "day")
+        .agg(
+            F.lit(0).cast("bigint").alias("transfers_in"),
+            F.lit(0).cast("bigint").alias("senders_in"),
+            F.lit(None).cast("decimal(25,2)").alias("amount_in"),
+            F.count(F.lit(1)).alias("cashouts_out"),
+            F.sum("amount").alias("amount_out"),
+        )
+    )
+    both = inbound.unionByName(outbound).groupBy("account", "day").agg(
+        F.sum("transfers_in").cast("bigint").alias("transfers_in"),
+        F.sum("senders_in").cast("bigint").alias("senders_in"),
+        F.sum("amount_in").cast(MONEY_SUM).alias("amount_in"),
+        F.sum("cashouts_out").cast("bigint").alias("cashouts_out"),
+        F.sum("amount_out").cast(MONEY_SUM).alias("amount_out"),
+    )
+    return (
+        both.filter(
+            (F.col("senders_in") >= min_senders)
+            & (F.col("amount_in") > 0)
+            & (F.col("amount_out") >= F.col("amount_in") * F.lit(min_cashout_share))
+        )
+        .withColumn("cashout_share", (F.col("amount_out") / F.col("amount_in")).cast("double"))
+        .orderBy(F.desc("amount_out"), "account", "day")
+    )
+
+
 def suspicious_sender_summary(tx: DataFrame, rules: MonitoringRules = RULES) -> DataFrame:
     """One investigation row per sender combining six monitoring signals.
 
@@ -624,3 +677,18 @@ SELECT transfer_id, cashout_id, sender, account, transfer_step, cashout_step, CA
        transfer_amount, cashout_amount
 FROM pairs WHERE rn = 1"""
 )
+MULE_ACCOUNTS_SQL = (
+    TX_CTE
+    + """, inbound AS (
+    SELECT nameDest AS account, day, count(*) AS transfers_in, count(DISTINCT nameOrig) AS senders_in, sum(amount) AS amount_in
+    FROM tx WHERE type = 'TRANSFER' AND nameDest IS NOT NULL AND day IS NOT NULL GROUP BY nameDest, day),
+outbound AS (
+    SELECT nameOrig AS account, day, count(*) AS cashouts_out, sum(amount) AS amount_out
+    FROM tx WHERE type = 'CASH_OUT' AND nameOrig IS NOT NULL AND day IS NOT NULL GROUP BY nameOrig, day)
+SELECT i.account, i.day, i.transfers_in, i.senders_in, CAST(i.amount_in AS DECIMAL(25,2)) AS amount_in,
+       o.cashouts_out, CAST(o.amount_out AS DECIMAL(25,2)) AS amount_out,
+       CAST(o.amount_out AS DOUBLE) / CAST(i.amount_in AS DOUBLE) AS cashout_share
+FROM inbound i JOIN outbound o USING (account, day)
+WHERE i.senders_in >= 2 AND i.amount_in > 0 AND o.amount_out >= i.amount_in * 0.8
+ORDER BY amount_out DESC, account, day"""
+)

@@ -132,6 +132,7 @@ top_fraud_accounts = _over_tx(monitoring.top_fraud_accounts)
 top_destinations = _over_tx(monitoring.top_destinations)
 suspicious_sender_summary = _over_tx(monitoring.suspicious_sender_summary)
 transfer_cashout_chains = _over_tx(monitoring.transfer_cashout_chains)
+mule_accounts = _over_tx(monitoring.mule_accounts)
 
 
 # Current scores and the scored table -------------------------------------------
