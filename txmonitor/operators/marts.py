@@ -17,6 +17,7 @@ from txmonitor.config import RISK, RiskSettings
 from txmonitor.functions.columns import count_where, safe_divide, seeded_unit, step_day, step_hour
 from txmonitor.functions.stats import positions
 from txmonitor.operators.scoring import SC_CTE, dim_risk_level
+from txmonitor.operators.tuning import SWEEP_CTES
 
 MONEY_SUM = "decimal(25,2)"
 
@@ -296,3 +297,19 @@ SELECT f.txn_id, f.transaction_id, f.type_key, f.risk_level_key, f.step, f.amoun
        CAST(dr.sla_hours AS INTEGER) AS sla_hours, CAST(f.step // 24 // 7 + 1 AS INTEGER) AS week
 FROM fact f LEFT JOIN dt USING (type_key) LEFT JOIN dr USING (risk_level_key)"""
 )
+
+# Per-day fact measures; ``tuned`` is the alert-rules row (see tuning).
+FACT_MEASURES_SELECT = """SELECT CAST(step // 24 AS INTEGER) AS day, CAST(sum(isFraud) AS BIGINT) AS total_fraud,
+       100.0 * CAST(sum(isFraud) AS DOUBLE) / count(*) AS fraud_rate_pct,
+       count(*) FILTER (WHERE risk_score >= 50) AS high_risk_alerts,
+       CAST(sum(amount) AS DECIMAL(25,2)) AS total_amount,
+       avg(risk_score) AS avg_risk_score,
+       (SELECT recommended_threshold FROM tuned) AS recommended_threshold
+FROM sc GROUP BY 1"""
+
+FACT_MEASURES_SQL = (
+    SC_CTE
+    + SWEEP_CTES
+    + ", tuned AS (SELECT b.threshold AS recommended_threshold FROM best b)\n"
+    + FACT_MEASURES_SELECT
+)

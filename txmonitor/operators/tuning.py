@@ -147,9 +147,7 @@ def _grid_values_sql() -> str:
 
 
 # Reference SQL (DuckDB dialect): the same 99 double thresholds, compared row by row.
-THRESHOLD_SWEEP_SQL = (
-    SC_CTE
-    + f""", grid AS (SELECT * FROM (VALUES {_grid_values_sql()}) g(i, t)),
+SWEEP_CTES = f""", grid AS (SELECT * FROM (VALUES {_grid_values_sql()}) g(i, t)),
 lab AS (SELECT fraud_probability AS p, isFraud AS y FROM sc WHERE fraud_probability IS NOT NULL AND isFraud IS NOT NULL),
 cm AS (
     SELECT g.t,
@@ -157,11 +155,30 @@ cm AS (
            count(*) FILTER (WHERE l.p >= g.t AND l.y <> 1) AS fp,
            count(*) FILTER (WHERE l.p < g.t AND l.y = 1) AS fn,
            count(*) FILTER (WHERE l.p < g.t AND l.y <> 1) AS tn
-    FROM grid g, lab l GROUP BY g.t)
-SELECT round(t, 3) AS threshold, tp, fp, fn, tn, tp + fp AS alerts,
-       round(CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END, 4) AS precision,
-       round(CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END, 4) AS recall,
-       round(CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END, 4) AS f1,
-       CAST(500 * fn + 8 * fp AS DOUBLE) AS expected_cost
-FROM cm"""
+    FROM grid g, lab l GROUP BY g.t),
+sweep AS (
+    SELECT round(t, 3) AS threshold, tp, fp, fn, tn, tp + fp AS alerts,
+           round(CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END, 4) AS precision,
+           round(CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END, 4) AS recall,
+           round(CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END, 4) AS f1,
+           CAST(500 * fn + 8 * fp AS DOUBLE) AS expected_cost
+    FROM cm),
+best AS (SELECT * FROM sweep ORDER BY expected_cost, threshold LIMIT 1),
+best_f1 AS (SELECT threshold FROM sweep ORDER BY f1 DESC, threshold LIMIT 1),
+base AS (
+    SELECT CAST(count(*) * 8 AS DOUBLE) AS review_all, CAST(count(*) FILTER (WHERE y = 1) * 500 AS DOUBLE) AS ignore_all
+    FROM lab)
+"""
+
+THRESHOLD_SWEEP_SQL = SC_CTE + SWEEP_CTES + "SELECT * FROM sweep"
+
+TUNE_ALERT_THRESHOLD_SQL = (
+    SC_CTE
+    + SWEEP_CTES
+    + """SELECT CAST(500 AS DOUBLE) AS cost_fn, CAST(8 AS DOUBLE) AS cost_fp, b.threshold AS recommended_threshold,
+       b.recall, b.precision, b.f1, b.alerts, b.expected_cost, b.tp AS frauds_caught, b.fn AS frauds_missed,
+       b.fp AS false_alarms, m.threshold AS max_f1_threshold, base.review_all AS baseline_review_all,
+       base.ignore_all AS baseline_ignore_all,
+       round((1 - b.expected_cost / greatest(base.ignore_all, 1.0)) * 100, 1) AS cost_saving_pct
+FROM best b, best_f1 m, base"""
 )
