@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from txmonitor import schema
 from txmonitor.functions.columns import count_where
 from txmonitor.functions.stats import exact_quantile
-from txmonitor.operators import model_store
 from txmonitor.operators import cleaning, evaluation, features, marts, modeling, monitoring, profiling, scoring, tuning
 from txmonitor.plans.workspace import Workspace
 from txmonitor.sources import ingest
@@ -480,9 +479,10 @@ def model_quality(spark: SparkSession, data_dir: str) -> dict:
 def train_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both fraud models and report their held-out quality, one row per model.
 
-    Saves the random forest, the isolation-forest node table, the scaler
-    statistics with the feature order, the quality record and the feature
-    importances.
+    The table store keeps the random forest (MLlib format), the
+    isolation-forest node table, the scaler statistics with the feature order,
+    the quality record and the feature importances; ``model_store.save_models``
+    exports the same pieces as one bundle folder.
     """
     ws = _ws(spark, data_dir)
     ws.scaled_all()
@@ -495,12 +495,6 @@ def train_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
         forest.result()
         isolation_scores.result()
     ws.store.table("feature_importance", lambda: feature_importance(spark, data_dir))
-    if ws.store.durable and not ws.store.has("model_bundle/scaler"):
-        means, sds = ws.scaler()
-        bundle = model_store.ModelBundle(
-            ws.random_forest(), ws.isolation_nodes(), means, sds, ws.feature_names(), ws.amount_cutoff()
-        )
-        model_store.save_models(bundle, ws.store.path("model_bundle"))
     quality = model_quality(spark, data_dir)
     cols = ("test_rows", "test_frauds", "roc_auc", "average_precision", "precision", "recall", "f1")
     rows = [(name, *[quality[name][c] for c in cols]) for name in ("random_forest", "isolation_forest")]
