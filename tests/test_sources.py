@@ -32,3 +32,13 @@ def test_json_record_round_trip(spark, tmp_path):
     record = {"recommended_threshold": 0.06, "kpi_alert_tiers": {"LOW": "auto-approve"}, "alerts": 12}
     sinks.write_record(spark, record, str(tmp_path / "rules"))
     assert sinks.read_record(spark, str(tmp_path / "rules")) == record
+
+
+def test_pipeline_runner_writes_results(spark, sf0001, tmp_path):
+    from txmonitor.plans import pipeline
+
+    assert all(hasattr(pipeline.jobs, n) for n in pipeline.ORDER)
+    out = str(tmp_path / "reports")
+    secs = pipeline.run(spark, sf0001, out, ["structuring", "daily_volume"])
+    assert set(secs) == {"structuring", "daily_volume"}
+    assert spark.read.parquet(f"{out}/daily_volume").count() > 0
