@@ -313,3 +313,92 @@ FACT_MEASURES_SQL = (
     + ", tuned AS (SELECT b.threshold AS recommended_threshold FROM best b)\n"
     + FACT_MEASURES_SELECT
 )
+
+
+def _rates_ctes(prefix: str, score: str) -> str:
+    """Exact AUC and step-wise AP of ``score`` over labelled sc rows, as CTEs named ``<prefix>_*``."""
+    return f""", {prefix}_lab AS (SELECT {score} AS s, isFraud AS y FROM sc WHERE isFraud IS NOT NULL AND {score} IS NOT NULL),
+{prefix}_g AS (SELECT s, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y <> 1) AS neg FROM {prefix}_lab GROUP BY s),
+{prefix}_c AS (SELECT s, pos, neg, sum(pos) OVER (ORDER BY s DESC) AS pos_cum, sum(neg) OVER (ORDER BY s DESC) AS neg_cum FROM {prefix}_g),
+{prefix}_tot AS (SELECT sum(pos) AS P, sum(neg) AS N FROM {prefix}_g),
+{prefix}_m AS (
+    SELECT CASE WHEN P > 0 AND N > 0 THEN
+               CAST((SELECT sum(pos * (2 * (N - neg_cum) + neg)) FROM {prefix}_c) AS DOUBLE)
+               / (CAST(P AS DOUBLE) * CAST(N AS DOUBLE) * 2.0) END AS auc,
+           CASE WHEN P > 0 THEN (SELECT sum(pos * (CAST(pos_cum AS DOUBLE) / CAST(pos_cum + neg_cum AS DOUBLE))) FROM {prefix}_c) / P END AS ap
+    FROM {prefix}_tot)
+"""
+
+
+_KPI_CTES = (
+    SC_CTE
+    + SWEEP_CTES
+    + _rates_ctes("rf", "fraud_probability")
+    + _rates_ctes("iso", "anomaly_score_norm")
+    + """, prof AS (
+    SELECT (SELECT count(*) FROM payments) AS raw_rows, count(*) AS clean_rows,
+           (SELECT count(*) FROM payments) - count(*) AS dup_removed,
+           sum(isFraud) AS fraud_count, round(avg(isFraud) * 100.0, 4) AS fraud_rate FROM px),
+bm AS (
+    SELECT count(*) FILTER (WHERE isFraud = 1 AND predicted_fraud = 1) AS tp,
+           count(*) FILTER (WHERE isFraud <> 1 AND predicted_fraud = 1) AS fp,
+           count(*) FILTER (WHERE isFraud = 1 AND predicted_fraud <> 1) AS fn
+    FROM sc WHERE isFraud IS NOT NULL),
+bm_r AS (
+    SELECT round(CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END, 4) AS precision,
+           round(CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END, 4) AS recall,
+           round(CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END, 4) AS f1 FROM bm),
+fl_joined AS (SELECT px.isFraud, cur.anomaly_score FROM px JOIN cur USING (txn_id)),
+fl_vals AS (
+    SELECT anomaly_score AS v, row_number() OVER (ORDER BY anomaly_score) - 1 AS r
+    FROM fl_joined WHERE anomaly_score IS NOT NULL),
+fl_pos AS (
+    SELECT (1.0 - (SELECT avg(CASE WHEN isFraud = 1 THEN 1.0 ELSE 0.0 END) FROM fl_joined WHERE isFraud IS NOT NULL))
+           * ((SELECT count(*) FROM fl_vals) - 1) AS h, (SELECT count(*) FROM fl_vals) AS n),
+fl_cut AS (
+    SELECT lo.v + (h - floor(h)) * (hi.v - lo.v) AS c FROM fl_pos, fl_vals lo, fl_vals hi
+    WHERE lo.r = CAST(floor(h) AS BIGINT) AND hi.r = least(CAST(floor(h) AS BIGINT) + 1, n - 1)),
+fl_rec AS (
+    SELECT round(CAST(count(*) FILTER (WHERE isFraud = 1 AND anomaly_score > (SELECT c FROM fl_cut)) AS DOUBLE)
+                 / nullif(count(*) FILTER (WHERE isFraud = 1), 0), 4) AS recall
+    FROM fl_joined WHERE isFraud IS NOT NULL),
+alerts AS (
+    SELECT count(*) FILTER (WHERE risk_level IN ('High', 'Critical')) AS high,
+           count(*) FILTER (WHERE risk_level = 'Critical') AS critical,
+           count(*) AS rows, round(CAST(sum(amount) AS DOUBLE), 2) AS volume, sum(isFraud) AS frauds FROM sc)
+"""
+)
+
+KPI_SUMMARY_SQL = (
+    _KPI_CTES
+    + """SELECT metric, CAST(value AS DOUBLE) AS value FROM (
+    SELECT 'raw_rows' AS metric, CAST(raw_rows AS DOUBLE) AS value FROM prof
+    UNION ALL SELECT 'clean_rows', clean_rows FROM prof
+    UNION ALL SELECT 'dup_removed', dup_removed FROM prof
+    UNION ALL SELECT 'fraud_count', fraud_count FROM prof
+    UNION ALL SELECT 'fraud_rate', fraud_rate FROM prof
+    UNION ALL SELECT 'rf_auc', round(auc, 4) FROM rf_m
+    UNION ALL SELECT 'rf_ap', round(ap, 4) FROM rf_m
+    UNION ALL SELECT 'rf_precision', precision FROM bm_r
+    UNION ALL SELECT 'rf_recall', recall FROM bm_r
+    UNION ALL SELECT 'rf_f1', f1 FROM bm_r
+    UNION ALL SELECT 'iso_auc', round(auc, 4) FROM iso_m
+    UNION ALL SELECT 'iso_recall', recall FROM fl_rec
+    UNION ALL SELECT 'high_risk_flagged', high FROM alerts
+    UNION ALL SELECT 'critical_flagged', critical FROM alerts)"""
+)
+
+KPI_MEASURES_SQL = (
+    _KPI_CTES
+    + """SELECT metric, CAST(value AS DOUBLE) AS value FROM (
+    SELECT 'Total Transactions' AS metric, CAST(rows AS DOUBLE) AS value FROM alerts
+    UNION ALL SELECT 'Total Volume USD', volume FROM alerts
+    UNION ALL SELECT 'Fraud Detected', frauds FROM alerts
+    UNION ALL SELECT 'Fraud Rate %', fraud_rate FROM prof
+    UNION ALL SELECT 'High+Critical Flagged', high FROM alerts
+    UNION ALL SELECT 'Model Recall', recall FROM bm_r
+    UNION ALL SELECT 'Model Precision', precision FROM bm_r
+    UNION ALL SELECT 'Model ROC AUC', round(auc, 4) FROM rf_m
+    UNION ALL SELECT 'Recommended Threshold', threshold FROM best
+    UNION ALL SELECT 'Expected Cost USD', expected_cost FROM best)"""
+)
