@@ -315,9 +315,9 @@ FACT_MEASURES_SQL = (
 )
 
 
-def _rates_ctes(prefix: str, score: str) -> str:
-    """Exact AUC and step-wise AP of ``score`` over labelled sc rows, as CTEs named ``<prefix>_*``."""
-    return f""", {prefix}_lab AS (SELECT {score} AS s, isFraud AS y FROM sc WHERE isFraud IS NOT NULL AND {score} IS NOT NULL),
+def _rates_ctes(prefix: str, score: str, source: str = "sc") -> str:
+    """Exact AUC and step-wise AP of ``score`` over labelled ``source`` rows, as CTEs named ``<prefix>_*``."""
+    return f""", {prefix}_lab AS (SELECT {score} AS s, isFraud AS y FROM {source} WHERE isFraud IS NOT NULL AND {score} IS NOT NULL),
 {prefix}_g AS (SELECT s, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y <> 1) AS neg FROM {prefix}_lab GROUP BY s),
 {prefix}_c AS (SELECT s, pos, neg, sum(pos) OVER (ORDER BY s DESC) AS pos_cum, sum(neg) OVER (ORDER BY s DESC) AS neg_cum FROM {prefix}_g),
 {prefix}_tot AS (SELECT sum(pos) AS P, sum(neg) AS N FROM {prefix}_g),
@@ -402,3 +402,31 @@ KPI_MEASURES_SQL = (
     UNION ALL SELECT 'Recommended Threshold', threshold FROM best
     UNION ALL SELECT 'Expected Cost USD', expected_cost FROM best)"""
 )
+
+FACT_MODEL_METRICS_SQL = (
+    _KPI_CTES
+    + _rates_ctes("raw", "anomaly_score", "fl_joined")
+    + """, rf_at AS (
+    SELECT count(*) FILTER (WHERE isFraud = 1 AND fraud_probability >= (SELECT threshold FROM best)) AS tp,
+           count(*) FILTER (WHERE isFraud <> 1 AND fraud_probability >= (SELECT threshold FROM best)) AS fp,
+           count(*) FILTER (WHERE isFraud = 1 AND NOT coalesce(fraud_probability >= (SELECT threshold FROM best), false)) AS fn
+    FROM sc WHERE isFraud IS NOT NULL),
+iso_at AS (
+    SELECT count(*) FILTER (WHERE isFraud = 1 AND anomaly_score > (SELECT c FROM fl_cut)) AS tp,
+           count(*) FILTER (WHERE isFraud <> 1 AND anomaly_score > (SELECT c FROM fl_cut)) AS fp,
+           count(*) FILTER (WHERE isFraud = 1 AND NOT anomaly_score > (SELECT c FROM fl_cut)) AS fn
+    FROM fl_joined WHERE isFraud IS NOT NULL AND anomaly_score IS NOT NULL)
+SELECT 'random_forest' AS model, round(rf_m.auc, 4) AS roc_auc,
+       round(CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END, 4) AS precision,
+       round(CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END, 4) AS recall,
+       round(CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END, 4) AS f1,
+       (SELECT threshold FROM best) AS threshold
+FROM rf_at, rf_m
+UNION ALL
+SELECT 'isolation_forest', round(raw_m.auc, 4),
+       round(CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END, 4),
+       round(CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END, 4),
+       round(CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END, 4),
+       (SELECT c FROM fl_cut)
+FROM iso_at, raw_m"""
+)
