@@ -122,7 +122,11 @@ def accept_new_rows(batch: DataFrame, epoch: int, state_dir: str, lateness_bound
     prepared = cleaning.with_derived_columns(
         cleaning.drop_invalid_amounts(cleaning.normalize_type(rows)).select(*schema.ROW_COLUMNS, "received_at")
     )
-    earliest = cleaning.dedup_by_key(prepared, order_by=("received_at", "txn_id"))
+    # Earliest arrival per key: an aggregation (combined map-side) and a semi-join on the id.
+    first_ids = prepared.groupBy(*config.DUPLICATE_KEY).agg(
+        F.min(F.struct("received_at", "txn_id")).getField("txn_id").alias("txn_id")
+    )
+    earliest = prepared.join(first_ids.select("txn_id"), "txn_id", "left_semi")
     days = [r["day"] for r in earliest.select("day").distinct().collect()]
     seen = _read_before(spark, f"{state_dir}/accepted", epoch, days)
     fresh = _key_anti_join(earliest, seen)
@@ -253,8 +257,6 @@ def _envelope(payments: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _payment_struct():
-    from pyspark.sql import types as T
-
     return T.StructType([f for f in schema.PAYMENTS.fields if f.name in PAYMENT_FIELDS])
 
 
@@ -279,7 +281,7 @@ def fraud_alerts(
         touched = pays.select("txn_id").unionByName(scores.select("txn_id")).distinct()
         touched_rows = all_pay.join(touched, "txn_id", "left_semi")
         groups = _null_safe_semi(all_pay, touched_rows.select(*config.PAYLOAD_COLUMNS).distinct(), config.PAYLOAD_COLUMNS)
-        kept = cleaning.dedup_by_key(groups, keys=config.PAYLOAD_COLUMNS)
+        kept = cleaning.first_by_key(groups, keys=config.PAYLOAD_COLUMNS)
         ids = groups.select("txn_id").unionByName(touched).distinct()
         current = scoring.merge_latest_scores(all_scores, ids)
         state = (
