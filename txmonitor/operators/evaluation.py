@@ -284,3 +284,21 @@ UNION ALL SELECT 'accuracy', NULL, NULL, (tn + tp) / n, CAST(n AS BIGINT) FROM m
 UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(n AS BIGINT) FROM m
 UNION ALL SELECT 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s0 + r1 * s1) / n, (f0 * s0 + f1 * s1) / n, CAST(n AS BIGINT) FROM m"""
 )
+
+APPROX_ROC_AUC_SQL = (
+    SC_CTE
+    + """, lab AS (SELECT fraud_probability AS p, isFraud AS y FROM sc WHERE isFraud IS NOT NULL AND fraud_probability IS NOT NULL),
+rng AS (SELECT min(p) AS lo, max(p) AS hi FROM lab),
+binned AS (
+    SELECT CASE WHEN rng.hi = rng.lo THEN 0.0
+                ELSE CAST(least(floor((p - rng.lo) / ((rng.hi - rng.lo) / 10000)), 9999) AS DOUBLE) END AS s, y
+    FROM lab, rng),
+g AS (SELECT s, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y <> 1) AS neg FROM binned GROUP BY s),
+c AS (SELECT s, pos, neg, sum(neg) OVER (ORDER BY s DESC) AS neg_cum FROM g),
+tot AS (SELECT sum(pos) AS P, sum(neg) AS N FROM g)
+SELECT CAST(coalesce(P, 0) AS BIGINT) AS positives, CAST(coalesce(N, 0) AS BIGINT) AS negatives,
+       CASE WHEN P > 0 AND N > 0 THEN
+           CAST((SELECT sum(pos * (2 * (N - neg_cum) + neg)) FROM c, tot) AS DOUBLE) / (CAST(P AS DOUBLE) * CAST(N AS DOUBLE) * 2.0)
+       END AS roc_auc
+FROM tot"""
+)
