@@ -53,6 +53,7 @@ CASES = {
     "suspicious_sender_summary": (jobs.suspicious_sender_summary, m.SUSPICIOUS_SENDER_SUMMARY_SQL),
     "transfer_cashout_chains": (jobs.transfer_cashout_chains, m.TRANSFER_CASHOUT_CHAINS_SQL),
     "mule_accounts": (jobs.mule_accounts, m.MULE_ACCOUNTS_SQL),
+    "balance_continuity_breaks": (jobs.balance_continuity_breaks, m.BALANCE_CONTINUITY_BREAKS_SQL),
 }
 
 

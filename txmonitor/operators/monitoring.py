@@ -314,27 +314,55 @@ def amount_rank(tx: DataFrame) -> DataFrame:
     )
 
 
-def previous_amount(tx: DataFrame) -> DataFrame:
-    """Each payment with the amount of the same sender's previous payment.
+def previous_value(tx: DataFrame, column: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each payment with ``column`` of the same sender's previous payment (``prev_value``).
 
     Order is step (NULL last) then ``txn_id``. Inside one (sender, step) group a
     window ``lag`` finds the predecessor; the first row of a group takes the
-    last amount of the sender's previous step, from a per-step table.
+    last value of the sender's previous step, from a per-step table, so a hot
+    sender is spread over its steps instead of one window partition.
     """
-    rows = tx.select("txn_id", "nameOrig", "step", "amount")
+    rows = tx.select("txn_id", "nameOrig", "step", column, *[c for c in keep if c != column])
     in_step = Window.partitionBy("nameOrig", "step").orderBy("txn_id")
     rows = rows.withColumns(
-        {"_lag": F.lag("amount").over(in_step), "_first": F.row_number().over(in_step) == 1}
+        {"_lag": F.lag(column).over(in_step), "_first": F.row_number().over(in_step) == 1}
     )
-    last_per_step = tx.groupBy("nameOrig", "step").agg(F.max_by("amount", "txn_id").alias("_last"))
+    last_per_step = tx.groupBy("nameOrig", "step").agg(F.max_by(column, "txn_id").alias("_last"))
     steps = Window.partitionBy("nameOrig").orderBy(F.asc_nulls_last("step"))
     prior = last_per_step.select("nameOrig", "step", F.lag("_last").over(steps).alias("_prior"))
     joined = _null_safe_join(rows, prior, ("nameOrig", "step"))
-    return joined.select(
+    return joined.withColumn(
+        "prev_value", F.when(F.col("_first"), F.col("_prior")).otherwise(F.col("_lag"))
+    ).drop("_lag", "_first", "_prior")
+
+
+def previous_amount(tx: DataFrame) -> DataFrame:
+    """Each payment with the amount of the same sender's previous payment."""
+    return previous_value(tx, "amount").select(
+        "txn_id", "nameOrig", "amount", F.col("prev_value").cast("decimal(15,2)").alias("prev_amount")
+    )
+
+
+def balance_continuity_breaks(tx: DataFrame) -> DataFrame:
+    """Payments whose sender balance before differs from the balance after the sender's previous payment.
+
+    Consecutive payments of one sender (by step, then ``txn_id``) should chain
+    balances; a break hints at missing or injected records. Rows without a
+    previous balance or with a NULL balance are not reported.
+    """
+    with_prev = previous_value(tx, "newbalanceOrig", keep=("oldbalanceOrg",))
+    return with_prev.filter(
+        F.col("nameOrig").isNotNull()
+        & F.col("prev_value").isNotNull()
+        & F.col("oldbalanceOrg").isNotNull()
+        & (F.col("oldbalanceOrg") != F.col("prev_value"))
+    ).select(
         "txn_id",
         "nameOrig",
-        "amount",
-        F.when(F.col("_first"), F.col("_prior")).otherwise(F.col("_lag")).cast("decimal(15,2)").alias("prev_amount"),
+        "step",
+        F.col("prev_value").cast("decimal(15,2)").alias("previous_newbalance"),
+        "oldbalanceOrg",
+        (F.col("oldbalanceOrg") - F.col("prev_value")).cast("decimal(16,2)").alias("gap"),
     )
 
 
@@ -692,3 +720,14 @@ FROM inbound i JOIN outbound o USING (account, day)
 WHERE i.senders_in >= 2 AND i.amount_in > 0 AND o.amount_out >= i.amount_in * 0.8
 ORDER BY amount_out DESC, account, day"""
 )
+BALANCE_CONTINUITY_BREAKS_SQL = (
+    TX_CTE
+    + """SELECT txn_id, nameOrig, step, previous_newbalance, oldbalanceOrg,
+       CAST(oldbalanceOrg - previous_newbalance AS DECIMAL(16,2)) AS gap
+FROM (
+    SELECT txn_id, nameOrig, step, oldbalanceOrg,
+           lag(newbalanceOrig) OVER (PARTITION BY nameOrig ORDER BY step ASC NULLS LAST, txn_id) AS previous_newbalance
+    FROM tx)
+WHERE nameOrig IS NOT NULL AND previous_newbalance IS NOT NULL AND oldbalanceOrg IS NOT NULL
+  AND oldbalanceOrg <> previous_newbalance"""
+)

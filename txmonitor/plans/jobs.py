@@ -132,6 +132,7 @@ top_destinations = _over_tx(monitoring.top_destinations)
 suspicious_sender_summary = _over_tx(monitoring.suspicious_sender_summary)
 transfer_cashout_chains = _over_tx(monitoring.transfer_cashout_chains)
 mule_accounts = _over_tx(monitoring.mule_accounts)
+balance_continuity_breaks = _over_tx(monitoring.balance_continuity_breaks)
 
 
 # Current scores and the scored table -------------------------------------------

@@ -61,6 +61,7 @@ ORDER = (
     "suspicious_sender_summary",
     "transfer_cashout_chains",
     "mule_accounts",
+    "balance_continuity_breaks",
     "class_distribution",
     "type_distribution",
     "ranked_fraud_rate",
