@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # What the operators call white space: the space and the control characters from tab to carriage return.
@@ -24,16 +24,21 @@ def fold(column: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the checkpoint folder that the executors share, and read from there.
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that all executors share.
 
-    Later steps neither compute it again nor lose it with an executor. The folder is the one that
-    ``spark.checkpoint.dir`` names; only where nothing names one, as in tests, a temporary folder is made.
+    It is the one that ``spark.checkpoint.dir`` names; only where nothing names one, as in tests, a
+    temporary folder is made.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        named = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read from there, so later steps don't compute it again."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txmonitor.llm import exact, pieces
+from txmonitor.llm import exact, language, mixing, pieces, simhash
 from txmonitor.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"  # in the folder that TOKENIZER_DIR names
@@ -16,12 +16,32 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def piece_model() -> str:
+    """Path of the SentencePiece model, which is the same on every executor."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length and digests of the SentencePiece encoding of every document."""
-    model_file = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    return pieces.encoding_digests(pieces.encode_documents(read(spark, data_dir, "documents"), model_file))
+    return pieces.encoding_digests(pieces.encode_documents(read(spark, data_dir, "documents"), piece_model()))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document that stands for each set of equal texts."""
     return exact.exact_duplicates(read(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with nearly the same word shingles, by SimHash."""
+    return simhash.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in a corpus that interleaves the sources in their target shares."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "source")
+    return mixing.mix_sources(docs).sort("mix_position")
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    return language.identify_languages(read(spark, data_dir, "documents"))
