@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txmonitor.llm import exact, language, mixing, pieces, simhash
+from txmonitor.llm import exact, language, mixing, pieces, simhash, toxicity, vectors
 from txmonitor.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"  # in the folder that TOKENIZER_DIR names
@@ -45,3 +45,13 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document."""
     return language.identify_languages(read(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, with the places of its toxic words."""
+    return toxicity.score_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of nearly equal embeddings of the same label."""
+    return vectors.near_vectors(read(spark, data_dir, "embeddings"))
