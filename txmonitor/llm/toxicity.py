@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txmonitor.llm.common import fold, small_batches, whole_text
+from txmonitor.llm.common import fold, saved, small_batches, whole_text
 
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 4, 2
 CHAIN = 64  # words that one chain of states covers; the next words of a text begin another one
@@ -123,16 +123,22 @@ def toxic_features(labelled: DataFrame, least: int = 6, share: float = 0.6) -> D
     return counts.where((F.col("documents") >= least) & (F.col("toxic_times") >= share * F.col("times")))
 
 
-def fit_toxicity(labelled: DataFrame, sample_rows: int = 3000, rounds: int = 40) -> ToxicityModel:
-    """Fit the model on documents with a ``toxic`` label of 0 or 1.
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """``doc_id, text, toxic`` of the documents behind ``rows`` labels of 0 or 1, those with the lowest hashes of their ids."""
+    usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return saved(docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id"))
 
-    The labels belong to documents, so words are labelled first: in toxic documents those with a feature
-    that hardly occurs elsewhere, by counts over all labelled documents; no word in the others. The random
-    field then learns from the words of at most ``sample_rows`` documents, those with the lowest hashes of
-    their ids, and a logistic curve over its evidence from the same documents' labels.
+
+def fit_toxicity(labelled: DataFrame, chain_rows: int = 2000, rounds: int = 40) -> ToxicityModel:
+    """Fit the model on ``doc_id, text`` and a ``toxic`` label of 0 or 1.
+
+    The labels belong to documents, so words are labelled first: in toxic documents those with a feature that
+    hardly occurs elsewhere, by counts over all the given documents; no word in the others. The random field
+    then learns from the words of at most ``chain_rows`` of them, those with the lowest hashes of their ids,
+    and a logistic curve turns what it finds into the probability of the document's label.
     """
-    labelled = labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", whole_text().alias("text"), F.col("toxic").cast("long").alias("toxic"))
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).toPandas()
+    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(chain_rows).toPandas()
     toxic = sample.toxic.to_numpy("float64")
     if len(np.unique(toxic)) < 2:
         share = float(toxic.mean()) if len(toxic) else 0.0
@@ -229,17 +235,15 @@ def _runs(text: str, chances: list[float], least: float) -> list[dict]:
     return runs
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Toxicity of every document, learned from the labels of three quarters of them.
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> DataFrame:
+    """Toxicity of every document, learned from ``sample_rows`` labelled ones at most.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows whose ``doc_id`` has a CRC-32 that leaves 2 when divided by
     four are never learned from. Returns one row for each row of ``docs``: ``doc_id, held_out, score,
     predicted, spans``. Missing and empty texts get the score of a text without toxic words. Without
     labels of both kinds, all scores are the share of toxic labels.
     """
-    known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = docs.where(fold("doc_id", HELD_OUT_FOLDS) != HELD_OUT_FOLD).select("doc_id", "text")
-    model = fit_toxicity(texts.join(known, "doc_id"))
+    model = fit_toxicity(labelled_sample(docs, labels.where(fold("doc_id", HELD_OUT_FOLDS) != HELD_OUT_FOLD), sample_rows))
     return toxic_spans(docs, model).select(
         "doc_id",
         (fold("doc_id", HELD_OUT_FOLDS) == HELD_OUT_FOLD).alias("held_out"),
