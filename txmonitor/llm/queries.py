@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txmonitor.llm import exact, language, mixing, pieces, simhash, toxicity, vectors
+from txmonitor.llm import exact, language, mixing, pieces, simhash, suffixes, toxicity, vectors
 from txmonitor.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"  # in the folder that TOKENIZER_DIR names
@@ -55,3 +55,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of nearly equal embeddings of the same label."""
     return vectors.near_vectors(read(spark, data_dir, "embeddings"))
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes that occur elsewhere."""
+    return suffixes.removal_digests(suffixes.remove_repeats(read(spark, data_dir, "documents")))
