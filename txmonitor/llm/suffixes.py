@@ -73,9 +73,11 @@ def _least_between(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np
     power = np.frexp((end - start).astype("float64"))[1] - 1
     found, level = np.empty(len(start), values.dtype), values
     for step in range(int(power.max(initial=-1)) + 1):
+        if step:
+            half = 1 << (step - 1)
+            level = np.minimum(level[:-half], level[half:])
         now = power == step
         found[now] = np.minimum(level[start[now]], level[end[now] - (1 << step)])
-        level = np.minimum(level[: len(level) - (1 << step)], level[1 << step :])
     return found
 
 
@@ -218,11 +220,13 @@ def repeated_strings(docs: DataFrame, length: int, spread: int, crowd: int) -> D
     """``owner, text_key, runs``: for each text the runs of starts of repeated strings, as first start and number."""
     anchor = length - spread + 1
     cut = _cut(docs, length, spread)
-    often = cut.groupBy("anchor").agg(F.count("*").alias("size"), F.min("whole").alias("least"), F.max("whole").alias("most")).where("size > 1")
+    mixture = F.min("whole") != F.max("whole")
+    often = cut.groupBy("anchor").agg(F.when(mixture, F.count("*")).alias("size"), F.count("*").alias("all")).where("all > 1")
+    often = saved(often.select("anchor", "size"))  # apart from the join, so that Spark can divide a common anchor there
     found = saved(cut.join(often, "anchor"))
-    equal = found.where("least = most").select("owner", "text_key", "place", F.lit(None).cast("array<int>").alias("leads"))
+    equal = found.where("size IS NULL").select("owner", "text_key", "place", F.lit(None).cast("array<int>").alias("leads"))
 
-    mixed = found.where("least != most")
+    mixed = found.where("size IS NOT NULL")
     one = F.min(F.struct("owner", "text_key", "place")).alias("one")
     kinds = saved(mixed.groupBy("anchor", "whole").agg(one, F.count("*").alias("copies"), F.first("size").alias("size")))
     few, many = (_texts_around(docs, kinds.where(chosen), anchor, length) for chosen in (F.col("size") <= crowd, F.col("size") > crowd))
