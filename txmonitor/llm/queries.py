@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txmonitor.llm import exact, language, mixing, pieces, simhash, suffixes, toxicity, vectors
+from txmonitor.llm import boilerplate, exact, language, lattice, mixing, pieces, simhash, suffixes, toxicity, vectors
 from txmonitor.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"  # in the folder that TOKENIZER_DIR names
@@ -60,3 +60,13 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes that occur elsewhere."""
     return suffixes.removal_digests(suffixes.remove_repeats(read(spark, data_dir, "documents")))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under the piece model."""
+    return lattice.score_documents(read(spark, data_dir, "documents"), piece_model())
+
+
+def pages_without_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of every page without the lines that its site repeats."""
+    return boilerplate.drop_site_lines(read(spark, data_dir, "pages"))
