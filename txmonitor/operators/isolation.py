@@ -2,11 +2,9 @@
 
 MLlib has no isolation forest, so the forest is built from DataFrame steps:
 
-1. Sample. Every tree gets ``sample`` training rows chosen by a seeded hash
-   of ``txn_id``. With enough rows the trees take disjoint slices of the
-   ``trees * sample`` rows with the smallest hashes; with fewer rows each
-   tree ranks all rows by its own seeded hash. Either way the sample is a
-   function of the data and the seed only.
+1. Sample. Every tree takes the ``sample`` training rows with the smallest
+   seeded hashes of its number and ``txn_id``, however many rows there are, so
+   the sample is a function of the data and the seed only.
 2. Fit. ``groupBy("tree_id").applyInPandas`` builds each tree on an
    executor with NumPy: split on a random non-constant feature at a uniform
    point between its minimum and maximum, down to depth ceil(log2(sample)).
@@ -24,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txmonitor.config import MODEL
@@ -46,29 +44,27 @@ def average_path_length(n: np.ndarray | float) -> np.ndarray:
 
 
 def sample_rows(train: DataFrame, trees: int, sample: int, seed: int) -> DataFrame:
-    """(tree_id, txn_id, scaled) rows: each tree's training sample."""
+    """(tree_id, txn_id, scaled) rows: each tree's training sample.
+
+    Tree ``t`` takes the ``sample`` rows with the smallest hashes of (seed, t, txn_id). Rows only go to trees
+    for which their hash is low enough to matter; if a tree gets too few that way, the limit is raised.
+    """
     n = train.count()
-    m = min(sample, n)
-    h = F.xxhash64(F.lit(seed), F.col("txn_id"))
-    if n >= trees * sample:
-        want = trees * sample
-        # Pre-filter with a seeded Bernoulli draw sized for twice the need, so the
-        # exact ranking below only sees a bounded number of rows.
-        rate = min(1.0, 2.0 * want / n)
-        while True:
-            unit = F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
-            pool = train.filter(unit < rate).withColumn("_h", h)
-            if rate >= 1.0 or pool.count() >= want:
-                break
-            rate = min(1.0, rate * 2)
-        ranked = pool.withColumn("_r", F.row_number().over(Window.orderBy("_h", "txn_id")) - 1)
-        return ranked.filter(F.col("_r") < want).select(
-            (F.col("_r") / sample).cast("int").alias("tree_id"), "txn_id", "scaled"
-        )
-    per_tree = train.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-    th = F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("txn_id"))
-    w = Window.partitionBy("tree_id").orderBy(th, F.col("txn_id"))
-    return per_tree.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= m).select("tree_id", "txn_id", "scaled")
+    size = min(sample, n)
+
+    def hashed(tree: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), tree, F.col("txn_id")), F.lit(1 << 53))
+
+    rate = 1.5 * size / max(n, 1)
+    while True:
+        limit = F.lit(int(min(rate, 1.0) * (1 << 53)))
+        near = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: hashed(tree) < limit)
+        pool = train.select("txn_id", "scaled", F.explode(near).alias("tree_id"))
+        if rate >= 1.0 or pool.groupBy("tree_id").count().filter(F.col("count") >= size).count() == trees:
+            break
+        rate *= 2
+    lowest = Window.partitionBy("tree_id").orderBy(hashed(F.col("tree_id")), "txn_id")
+    return pool.withColumn("_r", F.row_number().over(lowest)).filter(F.col("_r") <= size).select("tree_id", "txn_id", "scaled")
 
 
 def _build_tree(tree_id: int, X: np.ndarray, seed: int, max_depth: int) -> list[tuple]:

@@ -79,7 +79,7 @@ def star_view(fact: DataFrame, dim_type: DataFrame, dim_risk: DataFrame, dim_dt:
     d = dim_dt.filter(F.col("step").isNotNull()).select("step", "week")
     return (
         fact.join(t, "type_key", "left")
-        .join(r, "risk_level_key", "left")
+        .join(F.broadcast(r), "risk_level_key", "left")  # one row for each of the four tiers
         .join(d, "step", "left")
         .select(
             "txn_id",
@@ -151,6 +151,17 @@ def alert_queue(sc: DataFrame) -> DataFrame:
     )
 
 
+def alert_backlog(sc: DataFrame) -> DataFrame:
+    """Per day and tier: High and Critical alerts opened, and the review hours their deadlines require."""
+    hours = {name: sla for name, _, _, _, _, sla in config.RISK_TIERS if name in ("High", "Critical")}
+    per_alert = F.when(F.col("risk_level") == "High", F.lit(hours["High"])).otherwise(F.lit(hours["Critical"]))
+    return (
+        sc.filter(F.col("risk_level").isin(*hours))
+        .groupBy(step_day("step").alias("day"), "risk_level")
+        .agg(F.count(F.lit(1)).alias("alerts_opened"), F.sum(per_alert).cast("bigint").alias("review_hours"))
+    )
+
+
 def qa_sample(sc: DataFrame, rate: float = RISK.qa_sample_rate, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of auto-approved Low payments.
 

@@ -83,13 +83,13 @@ def stratified_split(px: DataFrame, test_share: float = MODEL.test_share, seed:
 
 
 def balanced_weights(split: DataFrame) -> DataFrame:
-    """Training rows weighted n / (classes * n_c), so every class weighs n / classes."""
+    """Training rows weighted n / (2 * n_c), so each of the two classes weighs n / 2."""
     train = split.filter(F.col("split") == "train")
     counts = {r["isFraud"]: r["n"] for r in train.groupBy("isFraud").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n, k = sum(counts.values()), max(len(counts), 1)
+    n = sum(counts.values())
     weight = F.lit(None).cast("double")
     for c, nc in counts.items():
-        weight = F.when(F.col("isFraud") == c, F.lit(n / (k * nc))).otherwise(weight)
+        weight = F.when(F.col("isFraud") == c, F.lit(n / (2 * nc))).otherwise(weight)
     return train.select("txn_id", "isFraud", weight.alias("weight"))
 
 

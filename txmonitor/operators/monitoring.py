@@ -13,6 +13,8 @@ NULL group keys form their own group throughout, as in SQL ``GROUP BY``.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -490,7 +492,7 @@ def mule_accounts(tx: DataFrame, min_senders: int = 2, min_cashout_share: float
         both.filter(
             (F.col("senders_in") >= min_senders)
             & (F.col("amount_in") > 0)
-            & (F.col("amount_out") >= F.col("amount_in") * F.lit(min_cashout_share))
+            & (F.col("amount_out") >= F.col("amount_in") * F.lit(Decimal(str(min_cashout_share))))
         )
         .withColumn("cashout_share", (F.col("amount_out") / F.col("amount_in")).cast("double"))
         .orderBy(F.desc("amount_out"), "account", "day")

@@ -218,3 +218,9 @@ def _correlation_sql() -> str:
 
 
 CORRELATION_MATRIX_SQL = _correlation_sql()
+
+
+def fraud_trend(px: DataFrame) -> DataFrame:
+    """Frauds per day with payments, in day order; payments without a step are left out."""
+    days = px.filter(F.col("step").isNotNull()).groupBy(F.expr("CAST(step div 24 AS INT)").alias("day"))
+    return days.agg(F.coalesce(F.sum("isFraud"), F.lit(0)).cast("bigint").alias("fraud_count")).orderBy("day")

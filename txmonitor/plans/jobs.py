@@ -181,6 +181,21 @@ dim_customer_origin = _over_sc(marts.dim_customer_origin)
 dim_customer_destination = _over_sc(marts.dim_customer_destination)
 
 
+def dim_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk tiers with their bounds, action and review deadline, and how many scored payments each has."""
+    return scoring.dim_risk_level(spark).join(risk_level_distribution(spark, data_dir).drop("risk_order"), F.col("risk_level_key") == F.col("risk_level")).drop("risk_level")
+
+
+def alert_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts opened per day and tier, with the review hours they require."""
+    return marts.alert_backlog(_ws(spark, data_dir).sc())
+
+
+def fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frauds per day over deduplicated payments, in day order."""
+    return profiling.fraud_trend(_ws(spark, data_dir).px())
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 99-threshold sweep (written to the store)."""
     return _ws(spark, data_dir).sweep()
@@ -419,13 +434,14 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ws(spark, data_dir).scaled_split().select("txn_id", "split", "scaled")
+    """Standardised features of every deduplicated payment; ``split`` is NULL for payments without a label."""
+    ws = _ws(spark, data_dir)
+    return ws.scaled_all().join(ws.split().select("txn_id", "split"), "txn_id", "left").select("txn_id", "split", "scaled")
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anomaly score of every labelled, standardised payment (fitted trees are saved)."""
-    ws = _ws(spark, data_dir)
-    return ws.isolation_scores().join(ws.split().select("txn_id"), "txn_id").select("txn_id", "anomaly_score")
+    """Anomaly score of every deduplicated payment, labelled or not (fitted trees are saved)."""
+    return _ws(spark, data_dir).isolation_scores().select("txn_id", "anomaly_score")
 
 
 def model_quality(spark: SparkSession, data_dir: str) -> dict:
