@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from txmonitor.operators import evaluation, tuning
+from txmonitor.plans import jobs
 
 
 def frame(spark, rows, score="fraud_probability"):
@@ -40,6 +41,24 @@ def test_approx_auc_close_to_exact(spark):
     assert abs(exact - approx) <= 0.005
 
 
+def test_approx_auc_of_crowded_scores(spark):
+    # Nearly all scores lie within a millionth of the range, a third of the negatives share one of them.
+    rows = [(0, 1e-7 * (i % 997) if i % 3 else 2e-5, 0) for i in range(30_000)]
+    rows += [(1, 1e-7 * (400 + i % 700), 0) for i in range(300)] + [(1, 1.0, 1)]
+    df = frame(spark, rows).repartition(16)
+    exact = evaluation.roc_auc(df).first()
+    approx = evaluation.approx_roc_auc(df).first()
+    assert (approx["positives"], approx["negatives"]) == (301, 30_000)
+    assert abs(exact["roc_auc"] - approx["roc_auc"]) <= 0.005
+
+
+def test_approx_auc_on_scored_payments(spark, sf001):
+    exact = jobs.roc_auc(spark, sf001).first()
+    approx = jobs.approx_roc_auc(spark, sf001).first()
+    assert (approx["positives"], approx["negatives"]) == (exact["positives"], exact["negatives"])
+    assert abs(exact["roc_auc"] - approx["roc_auc"]) <= 0.005
+
+
 def test_roc_curve_starts_at_origin_and_ends_at_one(spark):
     df = frame(spark, [(0, 0.1, 0), (0, 0.4, 0), (1, 0.35, 0), (1, 0.8, 1)])
     pts = sorted(evaluation.roc_curve(df).collect(), key=lambda r: -r["threshold"])

@@ -7,6 +7,7 @@ import re
 from decimal import Decimal
 
 from txmonitor import config
+from txmonitor.plans import jobs
 from txmonitor.sources import ingest
 from txmonitor.sources.tables import read_csv_lines
 
@@ -131,6 +132,7 @@ def test_odd_files(spark, tmp_path):
     reasons = {r["line_id"]: r["reason"] for r in quarantine.collect()}
     assert reasons[5] == "bad amount" and reasons[7] == "missing isFlaggedFraud"
     assert reasons[10] == "wrong field count" and reasons[12] == "bad header"
+    assert reasons[11] == "bad header"  # the line that should have been the header
 
     target = str(tmp_path / "landing")
     first = ingest.load_payment_files(spark, lines, target)
@@ -138,3 +140,47 @@ def test_odd_files(spark, tmp_path):
     assert first.count() == 3 and again.count() == 0
     loaded = spark.read.parquet(f"{target}/payments")
     assert loaded.count() == 3 and loaded.select("txn_id").distinct().count() == 3
+
+
+LINES = "line_id bigint, file_name string, line_no int, landed_at timestamp, line string"
+
+
+def test_batch_without_valid_lines_is_recorded(spark, tmp_path):
+    landed = dt.datetime(2026, 3, 5)
+    lines = spark.createDataFrame([(1, "a.csv", 1, landed, "no,header"), (2, "a.csv", 2, landed, "1,2")], LINES)
+    target = str(tmp_path / "landing")
+    assert ingest.load_payment_files(spark, lines, target).count() == 0
+    assert spark.read.parquet(f"{target}/quarantine").count() == 2
+    assert [r[0] for r in spark.read.parquet(f"{target}/loaded_files").collect()] == ["a.csv"]
+
+
+def test_carriage_return_inside_a_line(spark):
+    landed, values = dt.datetime(2026, 3, 5), "DEBIT,1.00,C1,1.00,0.00,C2,0.00,0.00,0"
+    rows = [(1, "a.csv", 1, landed, ",".join(NAMES)), (2, "a.csv", 2, landed, f"5\r,{values},0"), (3, "a.csv", 3, landed, f"5,{values},0\r\r")]
+    valid, quarantine = ingest.parse_payment_files(spark.createDataFrame(rows, LINES))
+    assert valid.count() == 0
+    assert {r["line_id"]: r["reason"] for r in quarantine.collect()} == {2: "bad step", 3: "bad isFlaggedFraud"}
+
+
+def test_files_are_loaded_once_whatever_else_arrives(spark, sf0001, tmp_path):
+    data, tables = tmp_path / "data", tmp_path / "tables"
+    for name in ("payments", "model_scores", "payment_csv_lines"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(str(data / f"{name}.parquet"))
+    spark.conf.set("spark.txmonitor.tables.dir", str(tables))
+    try:
+        rows = jobs.ingest_payment_files(spark, str(data))
+        stored = next(tables.glob("txmonitor-tables/*")) / "ingested/payments"
+        count, payments = rows.count(), jobs.daily_volume(spark, str(data)).agg({"txn_count": "sum"}).first()[0]
+        assert spark.read.parquet(str(stored)).count() == count > 0
+
+        # The files land again and payments are appended: a job sees the new payments, but loads no file twice.
+        lines = read_csv_lines(spark, sf0001)
+        again = lines.selectExpr("line_id + 1000000000 AS line_id", "file_name", "line_no", "landed_at + INTERVAL 9 DAYS AS landed_at", "line")
+        again.write.mode("append").parquet(str(data / "payment_csv_lines.parquet"))
+        more = spark.read.parquet(f"{sf0001}/payments.parquet").selectExpr("* EXCEPT (txn_id, step)", "txn_id + 1000000000 AS txn_id", "step + 24 AS step")
+        more.write.mode("append").parquet(str(data / "payments.parquet"))
+        assert jobs.ingest_payment_files(spark, str(data)).count() == count
+        assert spark.read.parquet(str(stored)).count() == count
+        assert jobs.daily_volume(spark, str(data)).agg({"txn_count": "sum"}).first()[0] > payments
+    finally:
+        spark.conf.unset("spark.txmonitor.tables.dir")

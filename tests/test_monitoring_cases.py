@@ -48,6 +48,19 @@ def test_previous_amount_crosses_steps(spark):
     assert got == {1: None, 2: Decimal("10.00"), 3: Decimal("20.00"), 4: Decimal("5.00")}
 
 
+def test_one_sender_with_one_step_and_one_amount(spark):
+    random.seed(5)
+    ids = random.sample(range(1, 400), 120)
+    df = tx(spark, [(i, 7, "A", "B", 3 if i % 5 else i) for i in ids] + [(i + 500, None, None, "B", 3) for i in ids]).repartition(5)
+    amounts = {i: Decimal(3 if i % 5 else i) for i in ids}
+    before = dict(zip(sorted(ids), [None, *(amounts[i] for i in sorted(ids))]))
+    found = by_id(m.previous_value(df, "amount", ids_per_part=16), "prev_value")
+    assert len(found) == 240 and {i: found[i] for i in ids} == before
+    ranks = by_id(m.amount_rank(df), "rank")
+    assert {i: ranks[i] for i in ids} == {i: 1 + sum(other > amounts[i] for other in amounts.values()) for i in ids}
+    assert {ranks[i + 500] for i in ids} == {1}
+
+
 def test_amount_rank_ties_and_nulls(spark):
     df = tx(spark, [(1, 1, "A", "B", 9), (2, 1, "A", "B", 9), (3, 1, "A", "B", 5), (4, 1, "A", "B", None)])
     assert by_id(m.amount_rank(df), "rank") == {1: 1, 2: 1, 3: 3, 4: 4}

@@ -23,7 +23,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COLLECT_LIMIT = 50_000
-SKETCH_ACCURACY = 10_000
+SKETCH_SIZE = 16_384  # ranks read from a sketch of this size are off by about 0.0004 of the rows
+SKETCH_GROUPS = 256  # sketches that meet in the last merge, however many input partitions there are
+
+
+def sketched_quantiles(df: DataFrame, column: str, ranks: list[float]) -> list[float]:
+    """Values of ``column`` at about the given ranks (shares of its rows); empty when it has no values.
+
+    Input partitions are sketched first, their sketches are merged in ``SKETCH_GROUPS`` groups, and only the
+    groups' sketches reach the last task.
+    """
+    values = df.select(F.col(column).cast("double").alias("v"), F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("g"))
+    groups = values.filter(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("g").agg(F.kll_sketch_agg_double("v", SKETCH_SIZE).alias("s"))
+    merged = groups.agg(F.count(F.lit(1)).alias("n"), F.kll_merge_agg_double("s", SKETCH_SIZE).alias("s"))
+    found = merged.filter("n > 0").select(F.kll_sketch_get_quantile_double("s", F.array(*[F.lit(float(r)) for r in ranks]))).first()
+    return list(found[0]) if found else []
 
 
 def _kth_smallest(values: DataFrame, k: int, lo: float, hi: float, below: int, bins: int) -> float:
@@ -64,14 +78,7 @@ def exact_quantile(df: DataFrame, column: str, q: float, bins: int = 4096) -> fl
     Returns None when there are no values.
     """
     values = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    # One pass: count, range and a sketch window that brackets the target rank.
-    slack = 4.0 / SKETCH_ACCURACY
-    stats = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
-        F.percentile_approx("v", [max(0.0, q - slack), min(1.0, q + slack)], SKETCH_ACCURACY).alias("w"),
-    ).first()
+    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n = stats["n"]
     if not n:
         return None
@@ -81,7 +88,8 @@ def exact_quantile(df: DataFrame, column: str, q: float, bins: int = 4096) -> fl
         ordered = sorted(r["v"] for r in values.collect())
         v0, v1 = ordered[k0], ordered[min(k0 + 1, n - 1)]
         return float(v0 + (h - k0) * (v1 - v0))
-    lo, hi = stats["w"]
+    # A sketch brackets the target rank.
+    lo, hi = sketched_quantiles(values, "v", [max(0.0, q - 0.001), min(1.0, q + 0.001)])
     window = values.agg(
         F.count(F.when(F.col("v") < lo, 1)).alias("below"),
         F.count(F.when((F.col("v") >= lo) & (F.col("v") <= hi), 1)).alias("inside"),
@@ -93,7 +101,9 @@ def exact_quantile(df: DataFrame, column: str, q: float, bins: int = 4096) -> fl
         )
         v0, v1 = ordered[k0 - below], ordered[k0 + 1 - below]
         return float(v0 + (h - k0) * (v1 - v0))
-    v0 = _kth_smallest(values, k0, stats["lo"], stats["hi"], 0, bins)
+    if not below <= k0 < below + inside:
+        lo, hi, below = stats["lo"], stats["hi"], 0
+    v0 = _kth_smallest(values, k0, lo, hi, below, bins)
     if k0 + 1 >= n or h == k0:
         return float(v0)
     nxt = values.agg(
@@ -103,15 +113,10 @@ def exact_quantile(df: DataFrame, column: str, q: float, bins: int = 4096) -> fl
     return float(v0 + (h - k0) * (v1 - v0))
 
 
-def approx_quantile(df: DataFrame, column: str, q: float, relative_error: float = 1e-4) -> float | None:
-    """Approximate quantile with rank error at most ``relative_error * n``.
-
-    One pass with a bounded sketch (Greenwald-Khanna via ``percentile_approx``);
-    the result is always one of the input values.
-    """
-    accuracy = int(math.ceil(1.0 / relative_error))
-    row = df.agg(F.percentile_approx(F.col(column).cast("double"), q, accuracy).alias("q")).first()
-    return None if row is None or row["q"] is None else float(row["q"])
+def approx_quantile(df: DataFrame, column: str, q: float) -> float | None:
+    """One of the column's values whose rank is within 0.001 of the rows from ``q``, from one pass."""
+    found = sketched_quantiles(df, column, [q])
+    return found[0] if found else None
 
 
 def _range_buckets(df: DataFrame, order_col: str, rows_per_bucket: int, max_buckets: int = 100_000):
@@ -121,8 +126,7 @@ def _range_buckets(df: DataFrame, order_col: str, rows_per_bucket: int, max_buck
     if buckets <= 1:
         return df.withColumn("_bucket", F.lit(0.0)), 1
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10 * buckets).alias("b")).first()["b"]
-    splits = [-math.inf] + sorted(set(float(b) for b in bounds)) + [math.inf]
+    splits = [-math.inf] + sorted(set(sketched_quantiles(df, order_col, probs))) + [math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket")
     tagged = bucketizer.transform(df.withColumn("_order_value", F.col(order_col).cast("double"))).drop("_order_value")
     return tagged, len(splits) - 1

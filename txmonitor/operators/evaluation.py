@@ -8,11 +8,14 @@ along the score order use the distributed bucketed running totals.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txmonitor.functions.columns import count_where, ratio_or_zero, safe_divide
-from txmonitor.functions.stats import running_totals
+from txmonitor.functions.stats import running_totals, sketched_quantiles
 from txmonitor.operators.scoring import SC_CTE
 
 LABEL = "isFraud"
@@ -167,22 +170,22 @@ def ranking_metrics(df: DataFrame, score: str = "fraud_probability", label: str
     )
 
 
-def approx_roc_auc(df: DataFrame, score: str = "fraud_probability", label: str = LABEL, bins: int = 10_000) -> DataFrame:
-    """ROC AUC from scores grouped into ``bins`` equal-width ordered bins.
+def approx_roc_auc(df: DataFrame, score: str = "fraud_probability", label: str = LABEL, bins: int = 1000) -> DataFrame:
+    """ROC AUC from binned scores, within 0.005 of the exact one however the scores are spread.
 
-    One pass builds a bounded histogram per class; scores sharing a bin count
-    as ties. Counts of positives and negatives are exact.
+    Approximate quantiles of the negatives' scores cut the range. Each cut value is a bin of its own, and so is
+    each gap between two cuts, which holds about one ``bins``-th of the negatives at most. Only pairs within a
+    gap are wrongly counted as ties. Counts of positives and negatives are exact.
     """
     y, s = F.col(label), F.col(score).cast("double")
-    rows = df.filter(y.isNotNull() & s.isNotNull() & ~F.isnan(s))
-    b = rows.agg(F.min(s).alias("lo"), F.max(s).alias("hi")).first()
-    lo, hi = b["lo"], b["hi"]
-    if lo is None or hi == lo:
-        binned = rows.withColumn("_bin", F.lit(0).cast("double"))
-    else:
-        width = (hi - lo) / bins
-        binned = rows.withColumn("_bin", F.least(F.floor((s - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("double"))
-    return roc_auc(binned, "_bin", label)
+    rows = df.filter(y.isNotNull() & s.isNotNull() & ~F.isnan(s)).select(label, s.alias("_score"))
+    cuts = sorted(set(sketched_quantiles(rows.filter(y != 1), "_score", [i / bins for i in range(bins + 1)])))
+    if not cuts:
+        return roc_auc(rows, "_score", label)
+    edges = [-math.inf, *cuts, math.inf]
+    binned = Bucketizer(splits=edges, inputCol="_score", outputCol="_gap").transform(rows)
+    above_cut = F.col("_score") > F.element_at(F.lit(edges), F.col("_gap").cast("int") + 1)
+    return roc_auc(binned.select(label, (2 * F.col("_gap") + above_cut.cast("int")).alias("_bin")), "_bin", label)
 
 
 def precision_recall_curve(df: DataFrame, score: str = "fraud_probability", label: str = LABEL) -> DataFrame:
@@ -284,21 +287,3 @@ UNION ALL SELECT 'accuracy', NULL, NULL, (tn + tp) / n, CAST(n AS BIGINT) FROM m
 UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(n AS BIGINT) FROM m
 UNION ALL SELECT 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s0 + r1 * s1) / n, (f0 * s0 + f1 * s1) / n, CAST(n AS BIGINT) FROM m"""
 )
-
-APPROX_ROC_AUC_SQL = (
-    SC_CTE
-    + """, lab AS (SELECT fraud_probability AS p, isFraud AS y FROM sc WHERE isFraud IS NOT NULL AND fraud_probability IS NOT NULL),
-rng AS (SELECT min(p) AS lo, max(p) AS hi FROM lab),
-binned AS (
-    SELECT CASE WHEN rng.hi = rng.lo THEN 0.0
-                ELSE CAST(least(floor((p - rng.lo) / ((rng.hi - rng.lo) / 10000)), 9999) AS DOUBLE) END AS s, y
-    FROM lab, rng),
-g AS (SELECT s, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y <> 1) AS neg FROM binned GROUP BY s),
-c AS (SELECT s, pos, neg, sum(neg) OVER (ORDER BY s DESC) AS neg_cum FROM g),
-tot AS (SELECT sum(pos) AS P, sum(neg) AS N FROM g)
-SELECT CAST(coalesce(P, 0) AS BIGINT) AS positives, CAST(coalesce(N, 0) AS BIGINT) AS negatives,
-       CASE WHEN P > 0 AND N > 0 THEN
-           CAST((SELECT sum(pos * (2 * (N - neg_cum) + neg)) FROM c, tot) AS DOUBLE) / (CAST(P AS DOUBLE) * CAST(N AS DOUBLE) * 2.0)
-       END AS roc_auc
-FROM tot"""
-)

@@ -67,11 +67,9 @@ def high_amount_quantile(px: DataFrame, q: float = MODEL.high_amount_quantile) -
     return cutoff, _cutoff_row(px, cutoff)
 
 
-def approx_high_amount_quantile(
-    px: DataFrame, q: float = MODEL.high_amount_quantile, relative_error: float = 1e-4
-) -> tuple[float | None, DataFrame]:
-    """One-pass sketch quantile (rank error at most ``relative_error * n``) and its count."""
-    cutoff = approx_quantile(px, "amount", q, relative_error)
+def approx_high_amount_quantile(px: DataFrame, q: float = MODEL.high_amount_quantile) -> tuple[float | None, DataFrame]:
+    """One-pass sketch quantile (rank error at most 0.001 of the rows) and the number of payments above it."""
+    cutoff = approx_quantile(px, "amount", q)
     return cutoff, _cutoff_row(px, cutoff)
 
 

@@ -298,44 +298,46 @@ def amount_range(amount: str = "amount", per_octave: int = 8) -> F.Column:
 def amount_rank(tx: DataFrame) -> DataFrame:
     """Rank of each payment within its sender by amount, largest first, ties sharing.
 
-    rank = 1 + rows of the sender with a strictly larger amount. Rows are split
-    by (sender, amount range): the rank inside a range comes from a window over
-    that range only, and the number of rows in higher ranges from a per-range
-    count table. NULL amounts rank after all values and share one rank.
+    rank = 1 + rows of the sender with a strictly larger amount. Payments are first counted per sender and
+    amount, so a sender that repeats one amount has one row there. Those rows are ranked within (sender, amount
+    range), and counts of the higher ranges are added. NULL amounts rank after all values and share one rank.
     """
-    rows = tx.select("txn_id", "nameOrig", "amount").withColumn("_range", amount_range())
-    counts = rows.groupBy("nameOrig", "_range").agg(F.count(F.lit(1)).alias("_c"))
-    higher = Window.partitionBy("nameOrig").orderBy(F.desc_nulls_last("_range")).rowsBetween(
-        Window.unboundedPreceding, -1
+    rows = tx.select("txn_id", "nameOrig", "amount")
+    amounts = rows.groupBy("nameOrig", "amount").agg(F.count(F.lit(1)).alias("_c")).withColumn("_range", amount_range())
+    before = (Window.unboundedPreceding, -1)
+    higher = Window.partitionBy("nameOrig").orderBy(F.desc_nulls_last("_range")).rowsBetween(*before)
+    offsets = (
+        amounts.groupBy("nameOrig", "_range")
+        .agg(F.sum("_c").alias("_n"))
+        .select("nameOrig", "_range", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above"))
     )
-    offsets = counts.select("nameOrig", "_range", F.coalesce(F.sum("_c").over(higher), F.lit(0)).alias("_above"))
-    inner = Window.partitionBy("nameOrig", "_range").orderBy(F.desc_nulls_last("amount"))
-    ranked = rows.withColumn("_inner", F.rank().over(inner))
-    return _null_safe_join(ranked, offsets, ("nameOrig", "_range")).select(
-        "txn_id", "nameOrig", "amount", (F.col("_inner") + F.col("_above")).cast("int").alias("rank")
+    inner = Window.partitionBy("nameOrig", "_range").orderBy(F.desc_nulls_last("amount")).rowsBetween(*before)
+    counted = amounts.withColumn("_inner", F.coalesce(F.sum("_c").over(inner), F.lit(0)))
+    ranks = _null_safe_join(counted, offsets, ("nameOrig", "_range")).select(
+        "nameOrig", "amount", (F.col("_inner") + F.col("_above") + 1).cast("int").alias("rank")
     )
+    return _null_safe_join(rows, ranks, ("nameOrig", "amount")).select("txn_id", "nameOrig", "amount", "rank")
 
 
-def previous_value(tx: DataFrame, column: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def previous_value(tx: DataFrame, column: str, keep: tuple[str, ...] = (), ids_per_part: int = 1_000_000) -> DataFrame:
     """Each payment with ``column`` of the same sender's previous payment (``prev_value``).
 
-    Order is step (NULL last) then ``txn_id``. Inside one (sender, step) group a
-    window ``lag`` finds the predecessor; the first row of a group takes the
-    last value of the sender's previous step, from a per-step table, so a hot
-    sender is spread over its steps instead of one window partition.
+    Order is step (NULL last) then ``txn_id``. Payments are grouped by sender, step and range of
+    ``ids_per_part`` ids, so no group has more rows than that. Inside a group a window ``lag`` finds the
+    predecessor; its first row takes the last value of the sender's group before it.
     """
-    rows = tx.select("txn_id", "nameOrig", "step", column, *[c for c in keep if c != column])
-    in_step = Window.partitionBy("nameOrig", "step").orderBy("txn_id")
-    rows = rows.withColumns(
-        {"_lag": F.lag(column).over(in_step), "_first": F.row_number().over(in_step) == 1}
-    )
-    last_per_step = tx.groupBy("nameOrig", "step").agg(F.max_by(column, "txn_id").alias("_last"))
-    steps = Window.partitionBy("nameOrig").orderBy(F.asc_nulls_last("step"))
-    prior = last_per_step.select("nameOrig", "step", F.lag("_last").over(steps).alias("_prior"))
-    joined = _null_safe_join(rows, prior, ("nameOrig", "step"))
-    return joined.withColumn(
+    group = ("nameOrig", "step", "_part")
+    rows = tx.select("txn_id", "nameOrig", "step", column, *[c for c in keep if c != column]).withColumn(
+        "_part", F.floor(F.col("txn_id") / ids_per_part)
+    )
+    in_group = Window.partitionBy(*group).orderBy("txn_id")
+    last = rows.groupBy(*group).agg(F.max_by(column, "txn_id").alias("_last"))
+    groups = Window.partitionBy("nameOrig").orderBy(F.asc_nulls_last("step"), "_part")
+    prior = last.select(*group, F.lag("_last").over(groups).alias("_prior"))
+    rows = rows.withColumns({"_lag": F.lag(column).over(in_group), "_first": F.row_number().over(in_group) == 1})
+    return _null_safe_join(rows, prior, group).withColumn(
         "prev_value", F.when(F.col("_first"), F.col("_prior")).otherwise(F.col("_lag"))
-    ).drop("_lag", "_first", "_prior")
+    ).drop("_lag", "_first", "_prior", "_part")
 
 
 def previous_amount(tx: DataFrame) -> DataFrame:

@@ -68,18 +68,18 @@ def type_domain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the landed CSV lines of ``data_dir``; load them into the table store once.
+    """Parse the landed CSV lines of ``data_dir`` and load each file once, in whichever application it is seen first.
 
     Valid rows are appended with new ids, invalid lines quarantined with a
-    reason and loaded file names recorded. Returns the valid payment rows of
-    every file's first copy.
+    reason and loaded file names recorded, all below the folder of lasting
+    tables. Returns the valid payment rows of every file's first copy.
     """
     ws = _ws(spark, data_dir)
-    lines = ws.csv_lines()
-    if ws.store.durable:
-        ingest.load_payment_files(spark, lines, ws.store.path("ingested"), ws.payments())
-    valid, _ = ingest.parse_payment_files(lines)
-    return valid.select(*ingest.OUTPUT_COLUMNS)
+    parsed = ws.store.table("parsed_csv_lines", lambda: ingest.parse_lines(ws.csv_lines()))
+    if ws.lasting_dir:
+        files = ws.csv_lines().select("file_name").distinct()
+        ingest.load_parsed_lines(spark, parsed, files, f"{ws.lasting_dir}/ingested", ws.payments())
+    return parsed.filter(F.col("reason").isNull()).select(*ingest.OUTPUT_COLUMNS)
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:

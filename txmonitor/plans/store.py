@@ -51,14 +51,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the files behind ``paths``: names, sizes and modification times."""
-    digest = hashlib.sha256(SOURCE_DIGEST.encode())
-    present = [p for p in sorted(paths) if path_exists(spark, p)]
-    for path in sorted(paths):
-        digest.update(path.encode())
-    if present:
-        # One listing job for all inputs; only file metadata is read, never content.
-        listing = spark.read.format("binaryFile").load(present).select("path", "length", "modificationTime")
-        for row in sorted(listing.collect(), key=lambda r: r["path"]):
+    digest = hashlib.sha256("|".join([SOURCE_DIGEST, *sorted(paths)]).encode())
+    # One listing job for all inputs; only file metadata is read, never content.
+    read = spark.read.format("binaryFile")
+    try:
+        files = read.load(paths)
+    except AnalysisException:  # some input is missing
+        present = [path for path in paths if path_exists(spark, path)]
+        files = read.load(present) if present else None
+    if files is not None:
+        for row in sorted(files.select("path", "length", "modificationTime").collect()):
             digest.update(f"{row['path']}|{row['length']}|{row['modificationTime']}".encode())
     return digest.hexdigest()[:20]
 

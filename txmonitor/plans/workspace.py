@@ -9,6 +9,8 @@ jobs, so the cleaning and scoring shuffles run once per input version.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +18,11 @@ from pyspark.sql import functions as F
 from txmonitor import schema
 from txmonitor.operators import cleaning, features, isolation, modeling, scoring, tuning
 from txmonitor.plans.store import TableStore, input_fingerprint, path_exists
+from txmonitor.session import tables_root
 from txmonitor.sources import tables
 
 INPUT_TABLES = ("payments", "model_scores", "payment_csv_lines")
 
-_OPEN: dict[tuple[int, str], "Workspace"] = {}
-
 
 class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str, store_root: str | None = None):
@@ -29,14 +30,15 @@ class Workspace:
         self.data_dir = data_dir
         key = input_fingerprint(spark, [tables.table_path(data_dir, t) for t in INPUT_TABLES])
         self.store = TableStore(spark, key, store_root)
+        # Tables that outlive their inputs: the folder depends on where the data lies, not on what it holds.
+        place = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+        root = tables_root(spark)
+        self.lasting_dir = f"{root}/txmonitor-tables/{place}" if root else None
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Workspace":
-        """The workspace of ``data_dir`` for this session, created on first use."""
-        key = (id(spark), data_dir)
-        if key not in _OPEN:
-            _OPEN[key] = cls(spark, data_dir)
-        return _OPEN[key]
+        """The workspace of ``data_dir`` as its input files are now."""
+        return cls(spark, data_dir)
 
     # Inputs -------------------------------------------------------------
     def payments(self) -> DataFrame:

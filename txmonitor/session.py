@@ -44,8 +44,12 @@ def build_session(
 
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, or None if unset."""
-    directory = spark.sparkContext.getCheckpointDir()
-    if directory:
-        return directory.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    return configured.rstrip("/") if configured else None
+    # The setting comes first: Spark's own checkpoint folder lies in it under a new random name in every application.
+    directory = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return directory.rstrip("/") if directory else None
+
+
+def tables_root(spark: SparkSession) -> str | None:
+    """The folder of tables that later applications go on with: ``spark.txmonitor.tables.dir`` or the checkpoint folder."""
+    configured = spark.conf.get("spark.txmonitor.tables.dir", None)
+    return configured.rstrip("/") if configured else checkpoint_root(spark)
