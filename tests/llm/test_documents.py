@@ -119,3 +119,11 @@ def test_near_vectors_equal_a_search_of_all_pairs(spark):
     assert sum(found[i].n_links for i in range(len(values))) >= 0.97 * links.sum()
     assert all(found[i].n_links <= links[i].sum() for i in range(len(values)))
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in range(900, 905))
+
+
+def test_sample_of_a_language_is_its_lowest_hashes(spark):
+    ids = spark.range(9000, numPartitions=7).selectExpr("id AS doc_id", "if(id % 30 = 0, 'fr', 'de') AS lang")
+    hashes = {row.doc_id: (row.lang, row.hash) for row in ids.selectExpr("*", "xxhash64(doc_id) AS hash").collect()}
+    found = {row.doc_id for row in language.lowest_hashes(ids, 400).collect()}
+    wanted = [sorted((h, i) for i, (lang, h) in hashes.items() if lang == one)[:400] for one in ("de", "fr")]
+    assert found == {i for rows in wanted for _, i in rows}

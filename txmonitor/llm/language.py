@@ -94,6 +94,19 @@ class LanguageModel:
         return predicted(F.col(text).cast("string"))
 
 
+def lowest_hashes(ids: DataFrame, per_language: int) -> DataFrame:
+    """The ``per_language`` rows of each ``lang`` with the lowest hashes of ``doc_id``.
+
+    Counts of 4096 ranges of hashes tell which ranges hold those rows, so only these ranges are sorted.
+    """
+    ranged = ids.withColumns({"hash": F.xxhash64("doc_id"), "range": F.shiftright(F.xxhash64("doc_id"), 52)})
+    lower = Window.partitionBy("lang").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy("lang", "range").agg(F.count("*").alias("size")).withColumn("before", F.sum("size").over(lower))
+    needed = counts.where(F.coalesce("before", F.lit(0)) < per_language).select("lang", "range")
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
+    return ranged.join(F.broadcast(needed), ["lang", "range"]).withColumn("nth", nth).where(F.col("nth") <= per_language).select("doc_id", "lang")
+
+
 def fit_languages(labelled: DataFrame, per_language: int = 1500, families: dict[str, str] | None = None) -> LanguageModel:
     """Fit all machines on ``text`` and ``lang`` of at most ``per_language`` documents of each language.
 
@@ -102,8 +115,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 1500, families: dict[
     """
     families = FAMILIES if families is None else families
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("nth", F.row_number().over(lowest)).where(F.col("nth") <= per_language)
+    chosen = lowest_hashes(usable.select("doc_id", "lang"), per_language)
     languages = {lang: families.get(lang, lang) for (lang,) in sorted(usable.select("lang").distinct().collect())}
     groups = sorted(set(languages.values()))
     machines = [("family", group, "") for group in groups if len(groups) > 1]
