@@ -47,8 +47,7 @@ def test_balanced_weights_law(spark):
 
 def test_standardize_with_training_statistics(spark):
     feats = spark.createDataFrame([(1, [1.0, 5.0]), (2, [2.0, 5.0]), (3, [3.0, 5.0])], "txn_id bigint, features array<double>")
-    split = spark.createDataFrame([(1, 0, "train"), (2, 0, "train"), (3, 0, "train")], "txn_id bigint, isFraud int, split string")
-    means, sds = modeling.scaler_statistics(feats, split)
+    means, sds = modeling.scaler_statistics(feats)
     assert means == pytest.approx([2.0, 5.0]) and sds[1] == 0.0
     scaled = {r["txn_id"]: r["scaled"] for r in modeling.standardize(feats, means, sds).collect()}
     assert scaled[1][0] == pytest.approx(-1.2247449) and scaled[3][0] == pytest.approx(1.2247449)
@@ -102,7 +101,7 @@ def test_random_forest_probabilities_and_importances(spark):
     split = modeling.stratified_split(df.select("txn_id", "isFraud"))
     train = df.join(split.filter("split = 'train'").select("txn_id"), "txn_id")
     settings = modeling.MODEL.__class__(forest_trees=20, forest_depth=4)
-    model = modeling.fit_random_forest(train, modeling.balanced_weights(split), 2, settings)
+    model = modeling.fit_random_forest(train, 2, settings)
     probs = modeling.fraud_probability(model, df).toPandas()
     assert probs["fraud_probability"].between(0, 1).all()
     imp = modeling.feature_importance(model, ["signal", "noise"], spark).collect()
@@ -119,7 +118,7 @@ def test_bundle_save_and_load_give_identical_scores(spark, tmp_path):
     split = modeling.stratified_split(df.select("txn_id", "isFraud"))
     train = df.join(split.filter("split = 'train'").select("txn_id"), "txn_id")
     settings = modeling.MODEL.__class__(forest_trees=10, forest_depth=3)
-    forest = modeling.fit_random_forest(train, modeling.balanced_weights(split), 2, settings)
+    forest = modeling.fit_random_forest(train, 2, settings)
     nodes = isolation.fit_isolation_forest(train.select("txn_id", "scaled"), trees=10, sample=32, seed=42)
     save_models(ModelBundle(forest, nodes, [0.0, 0.0], [1.0, 1.0], ["a", "b"], 12.5), str(tmp_path / "bundle"))
     loaded = load_models(spark, str(tmp_path / "bundle"))

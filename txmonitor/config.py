@@ -116,6 +116,7 @@ GRID_START = 0.01
 GRID_STOP = 0.99
 GRID_POINTS = 99
 GRID_STEP = (GRID_STOP - GRID_START) / (GRID_POINTS - 1)
+INITIAL_THRESHOLD = 5  # place in the grid (0.06) of the threshold used until outcomes are known
 
 
 def grid_thresholds() -> list[float]:

@@ -30,6 +30,11 @@ def step_day(c: str = "step") -> Column:
     return F.expr(f"CAST(`{c}` div {config.HOURS_PER_DAY} AS INT)")
 
 
+def step_week(c: str = "step") -> Column:
+    """Week of an hourly step, days 0 to 6 being week 1 (NULL stays NULL)."""
+    return F.expr(f"CAST((`{c}` div {config.HOURS_PER_DAY}) div 7 + 1 AS INT)")
+
+
 def step_hour(c: str | Column = "step") -> Column:
     """Hour of day of an hourly step: step mod 24, never negative."""
     return F.pmod(col(c), F.lit(config.HOURS_PER_DAY)).cast("int")

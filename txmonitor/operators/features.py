@@ -53,12 +53,14 @@ def feature_names(vocabulary: list[str]) -> list[str]:
     return list(config.NUMERIC_FEATURES) + [f"type_{v}" for v in vocabulary]
 
 
-def feature_matrix(px: DataFrame, cutoff: float | None, vocabulary: list[str]) -> DataFrame:
-    """txn_id, isFraud and the feature array: numeric features then type indicators."""
+def feature_matrix(
+    px: DataFrame, cutoff: float | None, vocabulary: list[str], kept: tuple[str, ...] = ("txn_id", "isFraud")
+) -> DataFrame:
+    """The ``kept`` columns and the feature array: numeric features then type indicators."""
     numeric = numeric_feature_columns(cutoff)
     values = [F.coalesce(numeric[name].cast("double"), F.lit(0.0)) for name in config.NUMERIC_FEATURES]
     values += [F.when(F.col("type") == v, 1.0).otherwise(0.0) for v in vocabulary]
-    return px.select("txn_id", "isFraud", F.array(*values).alias("features"))
+    return px.select(*kept, F.array(*values).alias("features"))
 
 
 def high_amount_quantile(px: DataFrame, q: float = MODEL.high_amount_quantile) -> tuple[float | None, DataFrame]:

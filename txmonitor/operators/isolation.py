@@ -10,7 +10,7 @@ MLlib has no isolation forest, so the forest is built from DataFrame steps:
    point between its minimum and maximum, down to depth ceil(log2(sample)).
    A tree has at most 2 * sample - 1 nodes, so the whole forest is a node
    table of at most ``trees * (2 * sample - 1)`` rows.
-3. Score. The node table is broadcast and ``mapInPandas`` walks every Arrow
+3. Score. The node table is broadcast and a Pandas UDF walks every Arrow
    batch through all trees one level at a time. The score is
    2 ** (-mean path length / c(sample)); higher is more anomalous.
 """
@@ -168,21 +168,18 @@ class ForestArrays:
 
 
 def score_isolation_forest(nodes: DataFrame, df: DataFrame, features: str = "scaled") -> DataFrame:
-    """(txn_id, anomaly_score) for every row of ``df``.
+    """``df``'s other columns with the ``anomaly_score`` of every row.
 
     The node table is bounded by trees * (2 * sample - 1) rows; it is collected
     once and shipped to executors as a broadcast variable.
     """
-    forest = ForestArrays.from_nodes(nodes.toPandas())
-    shared = df.sparkSession.sparkContext.broadcast(forest)
-
-    def score_batches(batches):
-        model = shared.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                yield pd.DataFrame({"txn_id": pd.Series([], dtype="int64"), "anomaly_score": pd.Series([], dtype=float)})
-                continue
-            X = np.stack(pdf[features].to_numpy()).astype(float)
-            yield pd.DataFrame({"txn_id": pdf["txn_id"].to_numpy(), "anomaly_score": model.scores(X)})
-
-    return df.select("txn_id", features).mapInPandas(score_batches, "txn_id bigint, anomaly_score double")
+    shared = df.sparkSession.sparkContext.broadcast(ForestArrays.from_nodes(nodes.toPandas()))
+
+    @F.pandas_udf("double")
+    def score(rows: pd.Series) -> pd.Series:
+        if rows.empty:
+            return pd.Series([], dtype=float)
+        return pd.Series(shared.value.scores(np.stack(rows.to_numpy()).astype(float)))
+
+    kept = [c for c in df.columns if c != features]
+    return df.select(*kept, score(features).alias("anomaly_score"))

@@ -1,9 +1,9 @@
 """Held-out split, scaling, class weights and the supervised fraud model.
 
 ``stratified_split`` gives each labelled payment a reproducible train or test
-role with exact class shares, without a global sort: rows are placed in 65,536
-ordered hash buckets, a small per-bucket count table locates the one bucket per
-class that straddles the test quota, and only that bucket is ranked.
+role with exact class shares, without a global sort: ``split_rule`` finds one
+hash limit per class, and the role is then a plain column of any table with the
+ids and labels.
 
 The random forest is MLlib's ``RandomForestClassifier`` with per-row balanced
 class weights; the isolation forest lives in ``isolation``.
@@ -12,14 +12,16 @@ class weights; the isolation forest lives in ``isolation``.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txmonitor.config import MODEL, ModelSettings
+from txmonitor.functions.stats import running_totals
 
 HASH_BUCKET_BITS = 16
 
@@ -36,71 +38,94 @@ def test_quotas(class_counts: dict[int, int], test_share: float) -> dict[int, in
     return base
 
 
-def stratified_split(px: DataFrame, test_share: float = MODEL.test_share, seed: int = MODEL.seed) -> DataFrame:
-    """(txn_id, isFraud, split) for every labelled row; 'test' holds the exact quota per class.
+@dataclass(frozen=True)
+class SplitRule:
+    """Which labelled rows are held out: per class, those up to a (hash, txn_id) limit, both included."""
 
-    The rows of each class with the smallest seeded hashes of ``txn_id`` go to
-    test, so membership depends only on the seed and the ids.
+    seed: int
+    limits: dict[int, tuple[int, int]]
+
+    def role(self) -> Column:
+        """'test' or 'train' from ``txn_id`` and ``isFraud``; NULL for rows without a label."""
+        place = F.struct(_split_hash(self.seed).alias("h"), F.col("txn_id").alias("id"))
+        held_out = F.lit(False)
+        for label, (h, txn_id) in self.limits.items():
+            limit = F.struct(F.lit(h).cast("long").alias("h"), F.lit(txn_id).cast("long").alias("id"))
+            held_out = held_out | ((F.col("isFraud") == label) & (place <= limit))
+        return F.when(F.col("isFraud").isNotNull(), F.when(held_out, "test").otherwise("train"))
+
+
+def _split_hash(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col("txn_id"))
+
+
+def split_rule(px: DataFrame, test_share: float = MODEL.test_share, seed: int = MODEL.seed) -> SplitRule:
+    """The rule that holds out the exact quota of each class, smallest seeded hashes first.
+
+    A table of counts per class and hash bucket shows in which bucket a class reaches its quota; only the rows
+    of that bucket are ranked, to find the last one held out.
     """
-    rows = px.filter(F.col("isFraud").isNotNull()).select(
-        "txn_id", "isFraud", F.xxhash64(F.lit(seed), F.col("txn_id")).alias("_h")
-    )
+    rows = px.filter(F.col("isFraud").isNotNull()).select("txn_id", "isFraud", _split_hash(seed).alias("_h"))
     rows = rows.withColumn("_b", F.shiftright("_h", 64 - HASH_BUCKET_BITS).cast("int"))
-    counts = rows.groupBy("isFraud", "_b").agg(F.count(F.lit(1)).alias("n")).collect()
     per_class: dict[int, list[tuple[int, int]]] = {}
-    for r in counts:
+    for r in rows.groupBy("isFraud", "_b").agg(F.count(F.lit(1)).alias("n")).collect():
         per_class.setdefault(r["isFraud"], []).append((r["_b"], r["n"]))
     quotas = test_quotas({c: sum(n for _, n in v) for c, v in per_class.items()}, test_share)
-    boundary: dict[int, tuple[int, int]] = {}
+    last = F.lit(False)
+    rank = F.row_number().over(Window.partitionBy("isFraud").orderBy("_h", "txn_id"))
+    on_edge = F.lit(False)
     for c, buckets in per_class.items():
-        need, seen = quotas[c], 0
-        cut = (-(1 << 40), 0)
+        seen = 0
         for b, n in sorted(buckets):
-            if seen + n >= need:
-                cut = (b, need - seen)
+            if quotas[c] and seen + n >= quotas[c]:
+                on_edge = on_edge | ((F.col("isFraud") == c) & (F.col("_b") == b))
+                last = last | ((F.col("isFraud") == c) & (F.col("_r") == quotas[c] - seen))
                 break
             seen += n
-        else:
-            cut = (1 << 40, 0)
-        if need == 0:
-            cut = (-(1 << 40), 0)
-        boundary[c] = cut
-
-    below, on_edge, quota = F.lit(False), F.lit(False), F.lit(0)
-    for c, (b, k) in boundary.items():
-        is_c = F.col("isFraud") == c
-        below = below | (is_c & (F.col("_b") < b))
-        on_edge = on_edge | (is_c & (F.col("_b") == b))
-        quota = F.when(is_c, F.lit(k)).otherwise(quota)
-    settled = rows.filter(~on_edge).select(
-        "txn_id", "isFraud", F.when(below, "test").otherwise("train").alias("split")
-    )
-    w = Window.partitionBy("isFraud").orderBy("_h", "txn_id")
-    edge = rows.filter(on_edge).select(
-        "txn_id", "isFraud", F.when(F.row_number().over(w) <= quota, "test").otherwise("train").alias("split")
-    )
-    return settled.unionByName(edge)
+    edge = rows.filter(on_edge).withColumn("_r", rank).filter(last).collect()
+    return SplitRule(seed, {r["isFraud"]: (r["_h"], r["txn_id"]) for r in edge})
 
 
-def balanced_weights(split: DataFrame) -> DataFrame:
-    """Training rows weighted n / (2 * n_c), so each of the two classes weighs n / 2."""
-    train = split.filter(F.col("split") == "train")
+def stratified_split(px: DataFrame, test_share: float = MODEL.test_share, seed: int = MODEL.seed) -> DataFrame:
+    """(txn_id, isFraud, split) for every labelled row; 'test' holds the exact quota per class.
+
+    The rows of each class with the smallest seeded hashes of ``txn_id`` go to
+    test, so membership depends only on the seed and the ids.
+    """
+    role = split_rule(px, test_share, seed).role()
+    return px.filter(F.col("isFraud").isNotNull()).select("txn_id", "isFraud", role.alias("split"))
+
+
+def split_step(payments: DataFrame, share: float) -> int | None:
+    """The smallest step with at least ``share`` of the payments at or before it; None without payments."""
+    steps = running_totals(payments.groupBy("step").agg(F.count(F.lit(1)).alias("n")), "step", ["n"])
+    total = payments.count()
+    return steps.filter(F.col("n_cum") >= F.lit(share * total)).agg(F.min("step")).first()[0]
+
+
+def class_weight(train: DataFrame) -> Column:
+    """Weight n / (2 * n_c) of a training row's class, so each of the two classes weighs n / 2."""
     counts = {r["isFraud"]: r["n"] for r in train.groupBy("isFraud").agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())
     weight = F.lit(None).cast("double")
     for c, nc in counts.items():
         weight = F.when(F.col("isFraud") == c, F.lit(n / (2 * nc))).otherwise(weight)
-    return train.select("txn_id", "isFraud", weight.alias("weight"))
+    return weight
+
+
+def balanced_weights(split: DataFrame) -> DataFrame:
+    """Training rows with the weight of their class (see ``class_weight``)."""
+    train = split.filter(F.col("split") == "train")
+    return train.select("txn_id", "isFraud", class_weight(train).alias("weight"))
 
 
-def scaler_statistics(features: DataFrame, split: DataFrame) -> tuple[list[float], list[float]]:
-    """Per-position training mean and population standard deviation.
+def scaler_statistics(train: DataFrame) -> tuple[list[float], list[float]]:
+    """Mean and population standard deviation of each position of ``features`` over the training rows.
 
     MLlib's ``Summarizer`` folds every training vector into running moments
     in one tree aggregation; the sample variance it reports is turned into the
     population deviation with the factor (n - 1) / n.
     """
-    train = features.join(split.filter(F.col("split") == "train").select("txn_id"), "txn_id")
     summary = train.select(
         Summarizer.metrics("mean", "variance", "count").summary(array_to_vector("features")).alias("s")
     ).first()["s"]
@@ -120,15 +145,17 @@ def standardize(features: DataFrame, means: list[float], sds: list[float], colum
 
 
 def fit_random_forest(
-    train: DataFrame, weights: DataFrame, n_features: int, settings: ModelSettings = MODEL
+    train: DataFrame, n_features: int, settings: ModelSettings = MODEL
 ) -> RandomForestClassificationModel:
     """Class-weighted random forest on scaled features.
 
-    ``train`` has txn_id, isFraud and ``scaled``. Each split considers
+    ``train`` has isFraud and ``scaled``. Each split considers
     floor(sqrt(d)) features, as the classic random-forest recipe prescribes.
     """
-    data = train.join(weights.select("txn_id", "weight"), "txn_id").select(
-        array_to_vector("scaled").alias("features"), F.col("isFraud").cast("double").alias("label"), "weight"
+    data = train.select(
+        array_to_vector("scaled").alias("features"),
+        F.col("isFraud").cast("double").alias("label"),
+        class_weight(train).alias("weight"),
     )
     subset = max(1, int(math.floor(math.sqrt(n_features))))
     forest = RandomForestClassifier(
@@ -148,7 +175,7 @@ def fit_random_forest(
         bootstrap=True,
     )
     # The forest reads its input twice (split candidates, then binned rows);
-    # keeping the joined, vectorised rows avoids re-running the join.
+    # keeping the vectorised rows avoids deriving them again.
     data = data.persist()
     try:
         return forest.fit(data)
@@ -157,12 +184,13 @@ def fit_random_forest(
 
 
 def fraud_probability(model: RandomForestClassificationModel, scaled: DataFrame) -> DataFrame:
-    """(txn_id, fraud_probability, rf_label): class-1 probability and the argmax label."""
-    data = scaled.select("txn_id", array_to_vector("scaled").alias("features"))
-    out = model.transform(data)
+    """``scaled``'s other columns with fraud_probability (of class 1) and rf_label (the likelier class)."""
+    kept = [c for c in scaled.columns if c != "scaled"]
+    out = model.transform(scaled.select(*kept, array_to_vector("scaled").alias("features")))
+    # A forest that only saw the class 0 has no probability of class 1.
     return out.select(
-        "txn_id",
-        vector_to_array("probability").getItem(1).alias("fraud_probability"),
+        *kept,
+        F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)).alias("fraud_probability"),
         F.col("prediction").cast("int").alias("rf_label"),
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txmonitor import config
 from txmonitor.config import RISK, RiskSettings
-from txmonitor.functions.columns import count_where, grid_index, ratio_or_zero
+from txmonitor.functions.columns import count_where, grid_index, ratio_or_zero, step_week
 from txmonitor.operators.scoring import SC_CTE
 
 
@@ -118,6 +118,57 @@ def tune_alert_threshold(sc: DataFrame, sweep: DataFrame | None = None, settings
     )
 
 
+def recalibrate_alert_threshold(sc: DataFrame, settings: RiskSettings = RISK) -> DataFrame:
+    """Per week: the threshold that was cheapest over all earlier weeks, and what it cost in this one.
+
+    The first week uses the initial threshold. ``initial_cost`` is the week's cost had it used that one too. Rows
+    without a step, label or probability are left out. The scored rows are read once; the rest works on 99 rows a week.
+    """
+    y, p, i = F.col("isFraud"), F.col("fraud_probability"), F.col("i")
+    rows = sc.filter(y.isNotNull() & p.isNotNull() & ~F.isnan(p) & F.col("step").isNotNull())
+    counts = rows.groupBy(step_week().alias("week"), grid_index(p).alias("k")).agg(
+        count_where(y == 1).alias("pos"), count_where(y != 1).alias("neg")
+    )
+    # Threshold i is at or below a probability that has more than i thresholds at or below it.
+    alert = F.col("k") > i
+    outcomes = (
+        counts.select("*", F.explode(F.sequence(F.lit(0), F.lit(config.GRID_POINTS - 1))).alias("i"))
+        .groupBy("week", "i")
+        .agg(
+            F.sum(F.when(alert, F.col("pos")).otherwise(0)).alias("frauds_caught"),
+            F.sum(F.when(alert, 0).otherwise(F.col("pos"))).alias("frauds_missed"),
+            F.sum(F.when(alert, F.col("neg")).otherwise(0)).alias("false_alarms"),
+        )
+        .withColumn(
+            "cost",
+            F.col("frauds_missed") * F.lit(settings.cost_missed_fraud)
+            + F.col("false_alarms") * F.lit(settings.cost_false_alarm),
+        )
+    )
+    earlier = Window.partitionBy("i").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    initial = i == config.INITIAL_THRESHOLD
+    # Without earlier weeks, only the initial threshold counts as free of cost.
+    past_cost = F.coalesce(F.sum("cost").over(earlier), F.when(initial, 0.0).otherwise(1.0))
+    chosen = (
+        outcomes.withColumn("past_cost", past_cost)
+        .groupBy("week")
+        .agg(
+            F.min_by(F.struct("i", "frauds_caught", "frauds_missed", "false_alarms", "cost"), F.struct("past_cost", "i")).alias("best"),
+            F.max(F.when(initial, F.col("cost"))).alias("initial_cost"),
+        )
+    )
+    threshold = F.lit(config.GRID_START) + F.col("best.i").cast("double") * F.lit(config.GRID_STEP)
+    return chosen.select(
+        "week",
+        F.round(threshold, 3).alias("threshold"),
+        "best.frauds_caught",
+        "best.frauds_missed",
+        "best.false_alarms",
+        F.col("best.cost").alias("expected_cost"),
+        "initial_cost",
+    )
+
+
 def alert_rules_record(tuned_row) -> dict:
     """The published alert-rules document with the four tier actions."""
     r = tuned_row
@@ -182,3 +233,22 @@ TUNE_ALERT_THRESHOLD_SQL = (
        round((1 - b.expected_cost / greatest(base.ignore_all, 1.0)) * 100, 1) AS cost_saving_pct
 FROM best b, best_f1 m, base"""
 )
+
+RECALIBRATE_ALERT_THRESHOLD_SQL = SC_CTE + f""", grid AS (SELECT * FROM (VALUES {_grid_values_sql()}) g(i, t)),
+rows AS (
+    SELECT CAST((step // 24) // 7 + 1 AS INTEGER) AS week, fraud_probability AS p, isFraud AS y FROM sc
+    WHERE step IS NOT NULL AND fraud_probability IS NOT NULL AND isFraud IS NOT NULL),
+cm AS (
+    SELECT week, i, t,
+           count(*) FILTER (WHERE p >= t AND y = 1) AS caught,
+           count(*) FILTER (WHERE p < t AND y = 1) AS missed,
+           count(*) FILTER (WHERE p >= t AND y <> 1) AS alarms
+    FROM rows, grid GROUP BY ALL),
+past AS (
+    SELECT w.week, c.i, sum(500 * c.missed + 8 * c.alarms) AS cost
+    FROM (SELECT DISTINCT week FROM rows) w JOIN cm c ON c.week < w.week GROUP BY ALL),
+choice AS (SELECT week, i FROM past QUALIFY row_number() OVER (PARTITION BY week ORDER BY cost, i) = 1
+           UNION ALL SELECT min(week), {config.INITIAL_THRESHOLD} FROM rows HAVING count(*) > 0)
+SELECT a.week, round(a.t, 3) AS threshold, a.caught AS frauds_caught, a.missed AS frauds_missed, a.alarms AS false_alarms,
+       CAST(500 * a.missed + 8 * a.alarms AS DOUBLE) AS expected_cost, CAST(500 * b.missed + 8 * b.alarms AS DOUBLE) AS initial_cost
+FROM choice JOIN cm a USING (week, i) JOIN cm b ON b.week = a.week AND b.i = {config.INITIAL_THRESHOLD}"""

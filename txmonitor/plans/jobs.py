@@ -13,10 +13,24 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmonitor import schema
-from txmonitor.functions.columns import count_where
+from txmonitor import config, schema
+from txmonitor.functions.columns import count_where, flag
 from txmonitor.functions.stats import exact_quantile
-from txmonitor.operators import cleaning, evaluation, features, marts, modeling, monitoring, profiling, scoring, tuning
+from txmonitor.operators import (
+    cleaning,
+    drift,
+    evaluation,
+    features,
+    isolation,
+    marts,
+    model_store,
+    modeling,
+    monitoring,
+    profiling,
+    scoring,
+    tracing,
+    tuning,
+)
 from txmonitor.plans.workspace import Workspace
 from txmonitor.sources import ingest
 
@@ -25,6 +39,14 @@ def _ws(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace.of(spark, data_dir)
 
 
+def _published(ws: Workspace, name: str, table: DataFrame) -> DataFrame:
+    """``table``, published under ``name`` if the session names a folder for lasting tables."""
+    if ws.lasting_dir is None:
+        return table
+    ws.publish({name: table})
+    return ws.published().read(name)
+
+
 # Cleaning and audits -----------------------------------------------------------
 
 
@@ -83,8 +105,9 @@ def ingest_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load accounting; also recorded in the run metrics."""
-    return _ws(spark, data_dir).load_profile()
+    """Load accounting; published as ``load_profile`` where tables can be published."""
+    ws = _ws(spark, data_dir)
+    return _published(ws, "load_profile", ws.load_profile())
 
 
 # Monitoring queries over tx --------------------------------------------------
@@ -139,8 +162,17 @@ balance_continuity_breaks = _over_tx(monitoring.balance_continuity_breaks)
 
 
 def merge_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current-score table merged from the score log (written to the store)."""
-    return _ws(spark, data_dir).cur()
+    """Merge the score log into the published table ``current_scores`` and return it."""
+    ws = _ws(spark, data_dir)
+    if ws.lasting_dir is None:
+        return ws.cur()
+    published = ws.published()
+    if published.has("current_scores"):
+        stored = published.read("current_scores").join(ws.payments().select("txn_id"), "txn_id", "left_semi")
+        merged = scoring.merge_latest_scores(ws.model_scores(), ws.payments(), stored)
+    else:
+        merged = ws.cur()
+    return _published(ws, "current_scores", merged)
 
 
 def blend_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +207,6 @@ dim_transaction_type = _over_sc(marts.dim_transaction_type)
 dim_date = _over_sc(marts.dim_date)
 type_fraud_report = _over_sc(marts.type_fraud_report)
 dashboard_measures = _over_sc(marts.dashboard_measures)
-alert_queue = _over_sc(marts.alert_queue)
 qa_sample = _over_sc(marts.qa_sample)
 dim_customer_origin = _over_sc(marts.dim_customer_origin)
 dim_customer_destination = _over_sc(marts.dim_customer_destination)
@@ -186,6 +217,13 @@ def dim_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.dim_risk_level(spark).join(risk_level_distribution(spark, data_dir).drop("risk_order"), F.col("risk_level_key") == F.col("risk_level")).drop("risk_level")
 
 
+def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review queue of High and Critical payments, published for analysts as ``alert_queue``; highest risk first."""
+    ws = _ws(spark, data_dir)
+    queue = _published(ws, "alert_queue", marts.alert_queue(ws.sc()))
+    return queue.orderBy(F.desc("risk_score"), "txn_id")
+
+
 def alert_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts opened per day and tier, with the review hours they require."""
     return marts.alert_backlog(_ws(spark, data_dir).sc())
@@ -435,8 +473,7 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised features of every deduplicated payment; ``split`` is NULL for payments without a label."""
-    ws = _ws(spark, data_dir)
-    return ws.scaled_all().join(ws.split().select("txn_id", "split"), "txn_id", "left").select("txn_id", "split", "scaled")
+    return _ws(spark, data_dir).scaled_all().select("txn_id", "split", "scaled")
 
 
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,62 +481,55 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ws(spark, data_dir).isolation_scores().select("txn_id", "anomaly_score")
 
 
+def held_out_quality(forest: DataFrame, anomalies: DataFrame, fraud_share: float) -> dict:
+    """Quality of both models on their test rows.
+
+    ``forest`` (fraud_probability) and ``anomalies`` (anomaly_score) have one row per labelled payment with isFraud
+    and split. An anomaly is flagged above the quantile of training scores that leaves ``fraud_share`` above it.
+    """
+    held_out = F.col("split") == "test"
+    rf = forest.filter(held_out).withColumn("_pred", (F.col("fraud_probability") >= 0.5).cast("int")).persist()
+    counts = rf.agg(F.count(F.lit(1)).alias("rows"), count_where(F.col("isFraud") == 1).alias("frauds")).first()
+    rf_metrics = evaluation.binary_metrics(rf, pred="_pred").first()
+    rf_rank = evaluation.ranking_metrics(rf).first()
+    rf.unpersist()
+    cutoff = exact_quantile(anomalies.filter(F.col("split") == "train"), "anomaly_score", 1.0 - fraud_share)
+    iso = anomalies.filter(held_out).withColumn("_flag", flag(F.col("anomaly_score") > F.lit(cutoff))).persist()
+    iso_metrics = evaluation.binary_metrics(iso, pred="_flag").first()
+    iso_auc = _scalar(evaluation.roc_auc(iso, score="anomaly_score"), "roc_auc")
+    iso.unpersist()
+    tested = {"test_rows": counts["rows"], "test_frauds": counts["frauds"]}
+    return {
+        "random_forest": tested
+        | {"roc_auc": rf_rank["roc_auc"], "average_precision": _r4(rf_rank["average_precision"])}
+        | {name: rf_metrics[name] for name in ("precision", "recall", "f1")},
+        "isolation_forest": tested
+        | {"roc_auc": iso_auc, "average_precision": None, "precision": None, "recall": iso_metrics["recall"], "f1": None}
+        | {"anomaly_cutoff": cutoff},
+    }
+
+
+def fraud_share(labelled: DataFrame) -> float:
+    return labelled.agg(F.avg((F.col("isFraud") == 1).cast("double"))).first()[0] or 0.0
+
+
 def model_quality(spark: SparkSession, data_dir: str) -> dict:
     """Held-out quality of both models, computed once and recorded with the models."""
     ws = _ws(spark, data_dir)
+    return ws.store.record(
+        "model_quality",
+        lambda: held_out_quality(ws.forest_probabilities(), ws.isolation_scores(), fraud_share(ws.px())),
+    )
 
-    def build() -> dict:
-        split = ws.split()
-        test = split.filter(F.col("split") == "test").select("txn_id", "isFraud")
-        train = split.filter(F.col("split") == "train").select("txn_id", "isFraud")
-        rf = (
-            test.join(ws.forest_probabilities(), "txn_id")
-            .withColumn("_pred", (F.col("fraud_probability") >= 0.5).cast("int"))
-            .persist()
-        )
-        counts = test.agg(F.count(F.lit(1)).alias("rows"), count_where(F.col("isFraud") == 1).alias("frauds")).first()
-        rf_metrics = evaluation.binary_metrics(rf, pred="_pred").first()
-        rf_rank = evaluation.ranking_metrics(rf).first()
-        iso_test = test.join(ws.isolation_scores(), "txn_id").persist()
-        share = split.agg(F.avg((F.col("isFraud") == 1).cast("double"))).first()[0] or 0.0
-        cutoff = exact_quantile(train.join(ws.isolation_scores(), "txn_id"), "anomaly_score", 1.0 - share)
-        iso_flag = iso_test.withColumn("_flag", (F.col("anomaly_score") > F.lit(cutoff)).cast("int"))
-        iso_metrics = evaluation.binary_metrics(iso_flag, pred="_flag").first()
-        iso_auc = _scalar(evaluation.roc_auc(iso_test, score="anomaly_score"), "roc_auc")
-        rf.unpersist()
-        iso_test.unpersist()
-        return {
-            "random_forest": {
-                "test_rows": counts["rows"],
-                "test_frauds": counts["frauds"],
-                "roc_auc": rf_rank["roc_auc"],
-                "average_precision": _r4(rf_rank["average_precision"]),
-                "precision": rf_metrics["precision"],
-                "recall": rf_metrics["recall"],
-                "f1": rf_metrics["f1"],
-            },
-            "isolation_forest": {
-                "test_rows": counts["rows"],
-                "test_frauds": counts["frauds"],
-                "roc_auc": iso_auc,
-                "average_precision": None,
-                "precision": None,
-                "recall": iso_metrics["recall"],
-                "f1": None,
-                "anomaly_cutoff": cutoff,
-            },
-        }
 
-    return ws.store.record("model_quality", build)
+QUALITY_COLUMNS = ("test_rows", "test_frauds", "roc_auc", "average_precision", "precision", "recall", "f1")
 
 
 def train_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both fraud models and report their held-out quality, one row per model.
 
-    The table store keeps the random forest (MLlib format), the
-    isolation-forest node table, the scaler statistics with the feature order,
-    the quality record and the feature importances; ``model_store.save_models``
-    exports the same pieces as one bundle folder.
+    Both models are saved with the scaler, the feature order and all else that scoring needs (see
+    ``Workspace.models``); the quality record and the feature importances are written too.
     """
     ws = _ws(spark, data_dir)
     ws.scaled_all()
@@ -511,10 +541,10 @@ def train_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
         isolation_scores = pool.submit(lambda: ws.isolation_scores().count())
         forest.result()
         isolation_scores.result()
+    ws.models()
     ws.store.table("feature_importance", lambda: feature_importance(spark, data_dir))
     quality = model_quality(spark, data_dir)
-    cols = ("test_rows", "test_frauds", "roc_auc", "average_precision", "precision", "recall", "f1")
-    rows = [(name, *[quality[name][c] for c in cols]) for name in ("random_forest", "isolation_forest")]
+    rows = [(name, *[quality[name][c] for c in QUALITY_COLUMNS]) for name in ("random_forest", "isolation_forest")]
     return spark.createDataFrame(
         rows,
         "model string, test_rows bigint, test_frauds bigint, roc_auc double, average_precision double, "
@@ -540,3 +570,98 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     ws.store.table("model_top_risk", lambda: scoring.top_risk(scored))
     ws.store.record("model_alert_counts", lambda: scoring.alert_counts(scored).first().asDict())
     return scored
+
+
+def score_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the payments of newly landed files with the saved models; the scored rows are written as a table.
+
+    Repeated rows keep their lowest ``line_id``. No model is trained unless none was ever saved for the payments.
+    """
+    ws = _ws(spark, data_dir)
+
+    def build():
+        landed = ingest_payment_files(spark, data_dir)
+        rows = landed.groupBy(*config.PAYLOAD_COLUMNS).agg(F.min("line_id").alias("line_id"))
+        return model_store.score_payments(ws.models(), rows).select("line_id", *schema.SCORED_COLUMNS[1:])
+
+    return ws.store.table("new_payments_scored", build)
+
+
+def validate_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of both fraud models when they learn from the earlier payments and are tested on all later ones.
+
+    The earliest steps that hold three quarters of the payments train. Everything learned comes from them: amount
+    cut-off, type indicators, scaling, class weights and the share of frauds behind the anomaly flag.
+    """
+    ws = _ws(spark, data_dir)
+    known = ws.px().filter(F.col("isFraud").isNotNull() & F.col("step").isNotNull())
+    until = modeling.split_step(known, 1 - config.MODEL.test_share)
+    if until is None:
+        return spark.createDataFrame([], OUT_OF_TIME_SCHEMA)
+    train = known.filter(F.col("step") <= until)
+    cutoff, types = exact_quantile(train, "amount", config.MODEL.high_amount_quantile), features.type_vocabulary(train)
+    role = F.when(F.col("step") <= until, "train").otherwise("test").alias("split")
+    rows = features.feature_matrix(known.select("*", role), cutoff, types, ("txn_id", "isFraud", "split"))
+    learned_from = F.col("split") == "train"
+    means, sds = modeling.scaler_statistics(rows.filter(learned_from))
+    scaled = ws.store.table("out_of_time_features", lambda: modeling.standardize(rows, means, sds))
+    nodes = ws.store.table("out_of_time_trees", lambda: isolation.fit_isolation_forest(scaled.filter(learned_from)))
+    forest = modeling.fit_random_forest(scaled.filter(learned_from), len(features.feature_names(types)))
+    anomalies = ws.store.table("out_of_time_anomalies", lambda: isolation.score_isolation_forest(nodes, scaled))
+    probabilities = modeling.fraud_probability(forest, scaled.filter(~learned_from))
+    quality = held_out_quality(probabilities, anomalies, fraud_share(train))
+    train_rows = train.count()
+    found = [
+        (name, until, train_rows, *[quality[name][c] for c in QUALITY_COLUMNS])
+        for name in ("random_forest", "isolation_forest")
+    ]
+    return spark.createDataFrame(found, OUT_OF_TIME_SCHEMA)
+
+
+OUT_OF_TIME_SCHEMA = (
+    "model string, train_until_step int, train_rows bigint, test_rows bigint, test_frauds bigint, roc_auc double, "
+    "average_precision double, precision double, recall double, f1 double"
+)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature's distribution has moved from the first week, week by week."""
+    ws = _ws(spark, data_dir)
+    rows = features.feature_matrix(ws.px(), ws.amount_cutoff(), ws.vocabulary(), ("step",))
+    return drift.feature_drift(rows, ws.feature_names())
+
+
+def recalibrate_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's alert threshold, chosen from the weeks before it, and what it cost against the initial one."""
+    return tuning.recalibrate_alert_threshold(_ws(spark, data_dir).sc())
+
+
+def trace_fraud_proceeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account that money from a known fraud could have reached."""
+    ws = _ws(spark, data_dir)
+    return tracing.trace_fraud_proceeds(ws.tx(), ws.store.table)
+
+
+def publish_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables that dashboards read, all at once, and return how many rows each has.
+
+    Later applications read them by name: ``Workspace.of(spark, data_dir).published().read("scored_transactions")``.
+    """
+    ws = _ws(spark, data_dir)
+    sc = ws.sc()
+    reports = {
+        "scored_transactions": sc,
+        "top_high_risk_transactions": scoring.top_risk(sc),
+        "threshold_sweep": ws.sweep(),
+        "fact_transactions": fact_table(spark, data_dir),
+        "dim_transaction_type": marts.dim_transaction_type(sc),
+        "dim_risk_level": scoring.dim_risk_level(spark),
+        "dim_date": marts.dim_date(sc),
+        "kpi_measures": kpi_measures(spark, data_dir),
+        "metrics": kpi_summary(spark, data_dir),
+        "alert_rules": tune_alert_threshold(spark, data_dir),
+    }
+    ws.publish(reports)
+    published = ws.published()
+    counts = [(name, published.read(name).count()) for name in reports]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -108,6 +108,12 @@ ORDER = (
     "fact_model_metrics",
     "dimension_labels",
     "ingest_payment_files",
+    "score_new_payments",
+    "validate_out_of_time",
+    "feature_drift",
+    "recalibrate_alert_threshold",
+    "trace_fraud_proceeds",
+    "publish_report_tables",
 )
 
 

@@ -49,9 +49,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of the files behind ``paths``: names, sizes and modification times."""
-    digest = hashlib.sha256("|".join([SOURCE_DIGEST, *sorted(paths)]).encode())
+def input_fingerprint(spark: SparkSession, paths: list[str], code: str = SOURCE_DIGEST) -> str:
+    """Digest of the files behind ``paths`` (names, sizes and modification times) and of the ``code`` reading them."""
+    digest = hashlib.sha256("|".join([code, *sorted(paths)]).encode())
     # One listing job for all inputs; only file metadata is read, never content.
     read = spark.read.format("binaryFile")
     try:

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmonitor import schema
-from txmonitor.operators import cleaning, features, isolation, modeling, scoring, tuning
+from txmonitor.operators import cleaning, features, isolation, model_store, modeling, scoring, tuning
+from txmonitor.operators.model_store import ModelBundle
+from txmonitor.plans.published import PublishedTables
 from txmonitor.plans.store import TableStore, input_fingerprint, path_exists
 from txmonitor.session import tables_root
 from txmonitor.sources import tables
@@ -114,25 +116,39 @@ class Workspace:
         """Feature vectors of px; cheap to derive, so computed on read rather than stored."""
         return features.feature_matrix(self.px(), self.amount_cutoff(), self.vocabulary())
 
+    def split_rule(self) -> modeling.SplitRule:
+        """Which labelled payments are held out, as one hash limit per class."""
+
+        def build() -> dict:
+            rule = modeling.split_rule(self.px())
+            return {"seed": rule.seed, "limits": [[c, *limit] for c, limit in rule.limits.items()]}
+
+        record = self.store.record("split_rule", build)
+        return modeling.SplitRule(record["seed"], {c: (h, txn_id) for c, h, txn_id in record["limits"]})
+
     def split(self) -> DataFrame:
-        return self.store.table("split", lambda: modeling.stratified_split(self.px()))
+        labelled = self.px().filter(F.col("isFraud").isNotNull())
+        return labelled.select("txn_id", "isFraud", self.split_rule().role().alias("split"))
 
     def scaler(self) -> tuple[list[float], list[float]]:
         def build():
-            means, sds = modeling.scaler_statistics(self.features(), self.split())
+            means, sds = modeling.scaler_statistics(self.features().filter(self.split_rule().role() == "train"))
             return {"means": means, "sds": sds, "features": self.feature_names()}
 
         record = self.store.record("scaler", build)
         return record["means"], record["sds"]
 
     def scaled_all(self) -> DataFrame:
-        """Every px row's standardised feature vector (labelled or not)."""
-        means, sds = self.scaler()
-        return self.store.table("scaled_features", lambda: modeling.standardize(self.features(), means, sds))
+        """Every px row's label, role (NULL without a label) and standardised feature vector."""
+
+        def build():
+            rows = self.features().withColumn("split", self.split_rule().role())
+            return modeling.standardize(rows, *self.scaler())
+
+        return self.store.table("scaled_features", build)
 
-    def scaled_split(self) -> DataFrame:
-        """Standardised vectors of labelled rows with their train/test role."""
-        return self.scaled_all().join(self.split().select("txn_id", "split"), "txn_id")
+    def scaled_training_rows(self) -> DataFrame:
+        return self.scaled_all().filter(F.col("split") == "train")
 
     def weights(self) -> DataFrame:
         return modeling.balanced_weights(self.split())
@@ -141,8 +157,7 @@ class Workspace:
         """The fitted class-weighted random forest, saved in the store."""
 
         def fit():
-            train = self.scaled_split().filter(F.col("split") == "train")
-            return modeling.fit_random_forest(train, self.weights(), len(self.feature_names()))
+            return modeling.fit_random_forest(self.scaled_training_rows(), len(self.feature_names()))
 
         if not self.store.durable:
             return self.store.remember("random_forest", fit)
@@ -161,17 +176,17 @@ class Workspace:
         """Node table of the isolation forest fitted on scaled training rows."""
         return self.store.table(
             "isolation_forest",
-            lambda: isolation.fit_isolation_forest(self.scaled_split().filter(F.col("split") == "train")),
+            lambda: isolation.fit_isolation_forest(self.scaled_training_rows()),
         )
 
     def isolation_scores(self) -> DataFrame:
-        """Raw isolation-forest anomaly score of every px row."""
+        """Raw isolation-forest anomaly score of every px row, with its label and role."""
         return self.store.table(
             "isolation_scores", lambda: isolation.score_isolation_forest(self.isolation_nodes(), self.scaled_all())
         )
 
     def forest_probabilities(self) -> DataFrame:
-        """Random-forest class-1 probability and argmax label of every px row."""
+        """Random-forest class-1 probability and argmax label of every px row, with its own label and role."""
         return self.store.table(
             "forest_probabilities", lambda: modeling.fraud_probability(self.random_forest(), self.scaled_all())
         )
@@ -183,10 +198,41 @@ class Workspace:
             joined = (
                 self.px()
                 .join(self.forest_probabilities().select("txn_id", "fraud_probability"), "txn_id")
-                .join(self.isolation_scores(), "txn_id")
+                .join(self.isolation_scores().select("txn_id", "anomaly_score"), "txn_id")
             )
             lo, hi = scoring.anomaly_bounds(joined)
             normed = joined.withColumn("anomaly_score_norm", scoring.normalized_anomaly(lo, hi))
             return scoring.with_risk(normed).select(*schema.SCORED_COLUMNS)
 
         return self.store.table("model_scored", build)
+
+    def models(self) -> ModelBundle:
+        """Both fraud models of these payments, loaded from where an earlier run saved them, else trained and saved.
+
+        They are found again by the payments alone: newly landed files or another release do not train them anew.
+        """
+
+        def trained() -> ModelBundle:
+            means, sds = self.scaler()
+            scores = scoring.anomaly_bounds(self.isolation_scores())
+            return ModelBundle(
+                self.random_forest(), self.isolation_nodes(), means, sds, self.feature_names(), self.amount_cutoff(), scores
+            )
+
+        if not self.lasting_dir:
+            return self.store.remember("models", trained)
+        payments = input_fingerprint(self.spark, [tables.table_path(self.data_dir, "payments")], "")
+        path = f"{self.lasting_dir}/models/{payments}"
+        if not path_exists(self.spark, f"{path}/scaler/_SUCCESS"):  # the scaler is written last
+            model_store.save_models(trained(), path)
+        return model_store.load_models(self.spark, path)
+
+    # Published tables --------------------------------------------------------------
+    def published(self) -> PublishedTables:
+        """The tables that other applications read by name."""
+        if not self.lasting_dir:
+            raise RuntimeError("nowhere to publish tables; set spark.txmonitor.tables.dir or spark.checkpoint.dir")
+        return PublishedTables(self.spark, f"{self.lasting_dir}/published")
+
+    def publish(self, tables: dict[str, DataFrame]) -> None:
+        self.published().replace(self.store.key, tables)
