@@ -52,13 +52,31 @@ def test_encoding_equals_the_library(spark, sf001, odd_docs):
     assert sorted(decoded for _, decoded, _ in found) == sorted(map(library.decode, expected))
 
 
-def test_fair_period_stays_within_a_block():
-    slots = {"a": 1, "b": 33, "c": 250, "d": 716}
-    placed = mixing.fair_period(slots)
-    assert sorted(slot for at in placed.values() for slot in at) == [*range(1000)]
-    for name, at in placed.items():
-        served = np.cumsum(np.isin(np.arange(1000), at))
-        assert np.abs(served - slots[name] / 1000 * np.arange(1, 1001)).max() < 1
+@pytest.mark.parametrize(
+    ("blocks", "weights"),
+    [
+        ([1000, 33_000, 250_000, 716_000], [1, 33, 250, 716]),
+        ([500] * 19 + [9500], [0.5 / 19] * 19 + [0.5]),
+        ([7000, 900, 41, 8000, 1], [0.3, 0.31, 0.01, 0.1, 2.0]),  # the sources end one after another
+        ([3] * 1200, [1 + n % 7 for n in range(1200)]),
+    ],
+)
+def test_every_source_stays_within_a_block_of_its_weight(blocks, weights):
+    plan, total = mixing.FairSchedule(blocks, weights), sum(blocks)
+    placed = np.array([*plan.run([0] * len(blocks), 0, total)])
+    assert np.bincount(placed).tolist() == blocks
+    level = np.sort(np.divide(blocks, weights))  # of the ideal, in which all sources flow at once until they end
+    slots = [np.minimum(np.multiply(weights, at), blocks).sum() for at in level]
+    level = np.interp(np.arange(1, total + 1), [0, *slots], [0, *level])
+    for source, (count, weight) in enumerate(zip(blocks, weights, strict=True)):
+        assert np.abs(np.cumsum(placed == source) - np.minimum(weight * level, count)).max() < 1 + 1e-6
+
+
+def test_mixed_documents_follow_the_weights_over_many_periods(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'big', concat('s', id % 19)) AS source")
+    mixed = mixing.mix_sources(docs, {"big": 0.5} | {f"s{n}": 0.5 / 19 for n in range(19)}, block_rows=2, period=50)
+    slots = sorted(row.mix_slot for row in mixed.where("source = 'big'").select("mix_slot").distinct().collect())
+    assert np.abs(np.arange(1, 9001) - (np.array(slots[:9000]) + 1) / 2).max() < 1 + 1e-6
 
 
 def test_mixing_keeps_every_document(spark, odd_docs):

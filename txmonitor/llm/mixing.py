@@ -2,76 +2,93 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
+from bisect import bisect_left
+from collections.abc import Iterator
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
+from itertools import accumulate
+from math import lcm
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txmonitor.llm.common import free_name
 
 BUCKETS = 4096  # each source is numbered in so many parts, so that no task orders a whole source
+SENT_BLOCKS = 1 << 20  # up to so many blocks, every executor gets the whole schedule
 
 
-def shares_in_slots(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Slots of a period for each source: weights rounded by largest remainder, one slot at least."""
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources do not fit a period of {period} slots")
-    spare, total = period - len(weights), sum(weights.values())
-    exact = {name: spare * weight / total for name, weight in weights.items()}
-    slots = {name: 1 + int(share) for name, share in exact.items()}
-    by_rest = sorted(exact, key=lambda name: (int(exact[name]) - exact[name], name))
-    for name in by_rest[: period - sum(slots.values())]:
-        slots[name] += 1
-    return slots
-
+class FairSchedule:
+    """Pfair schedule of the blocks of all sources, one block a slot, by their exact weights.
 
-def fair_period(slots: dict[str, int]) -> dict[str, list[int]]:
-    """Pfair schedule of one period: the slots at which each source places its blocks.
+    In the ideal corpus each source flows at its weight, relative to the sources that are not used up yet.
+    A block is released in the slot in which its ideal flow begins and due by the slot in which it ends. Of
+    the released blocks the one due first takes the next slot. So after any slot each source is less than
+    one block away from its ideal, however long the corpus is and whichever sources have ended.
+    """
 
-    The block ``k`` of a source with ``n`` of ``period`` slots is released at ``floor(k * period / n)``
-    and due by ``ceil((k + 1) * period / n)``. Of the released blocks the one due first takes the next
-    slot. So after any slot each source is less than one block away from its share.
+    def __init__(self, blocks: list[int], weights: list[float]) -> None:
+        exact = [Fraction(weight) for weight in weights]
+        scale = lcm(*(weight.denominator for weight in exact))
+        self.blocks, self.weights = blocks, [int(weight * scale) for weight in exact]
+        ending = sorted(range(len(blocks)), key=lambda source: Fraction(blocks[source], self.weights[source]))
+        self.ends = [blocks[source] / self.weights[source] for source in ending]
+        self.ended = [0, *accumulate(blocks[source] for source in ending)]
+        self.flow = [*accumulate((self.weights[source] for source in reversed(ending)), initial=0)][::-1]
+
+    def ideal(self, source: int, block: int) -> tuple[int, int]:
+        """Slots, as whole number and rest, after which the ideal corpus has so many blocks of a source."""
+        weight = self.weights[source]
+        over = min(bisect_left(self.ends, block / weight), len(self.ends) - 1)  # sources that have ended by then
+        return divmod(self.ended[over] * weight + self.flow[over] * block, weight)
+
+    def window(self, source: int, block: int, begins: int) -> tuple[int, int, int, int]:
+        """First slot that a block may take, the slot by which it must be placed, its source, and where the next begins."""
+        ends, rest = self.ideal(source, block + 1)
+        return begins, ends + (rest > 0), source, ends
+
+    def run(self, placed: list[int], start: int, stop: int) -> Iterator[int]:
+        """The sources that take the slots from ``start`` to ``stop``; counts on in ``placed``, their blocks so far."""
+        left = [(source, done) for source, done in enumerate(placed) if done < self.blocks[source]]
+        waiting = [self.window(source, done, self.ideal(source, done)[0]) for source, done in left]
+        heapify(waiting)
+        ready: list[tuple[int, int, int]] = []
+        for slot in range(start, stop):
+            while waiting and waiting[0][0] <= slot:
+                heappush(ready, heappop(waiting)[1:])
+            _, source, begins = heappop(ready)
+            placed[source] += 1
+            if placed[source] < self.blocks[source]:
+                heappush(waiting, self.window(source, placed[source], begins))
+            yield source
+
+
+def scheduled_blocks(docs: DataFrame, blocks: dict[str, int], weights: dict[str, float], period: int) -> DataFrame:
+    """Slot of every block, as ``_of, _block, _slot``.
+
+    The driver only notes how many blocks each source has placed before each period; tasks then list the
+    slots of the periods.
     """
-    period = sum(slots.values())
-    placed: dict[str, list[int]] = {name: [] for name in slots}
-    for slot in range(period):
-        due = [
-            (-(-(len(done) + 1) * period // slots[name]), name)
-            for name, done in placed.items()
-            if len(done) < slots[name] and len(done) * period // slots[name] <= slot
-        ]
-        placed[min(due)[1]].append(slot)
-    return placed
-
-
-@dataclass(frozen=True)
-class Stretch:
-    """Blocks ``first`` to ``last`` of a source, which repeat the slots ``at`` in periods from ``start`` on."""
-
-    source: str
-    first: int
-    last: int
-    start: int
-    period: int
-    at: list[int]
-
-
-def stretches(blocks: dict[str, int], weights: dict[str, float], period: int) -> list[Stretch]:
-    """Schedule all blocks; when a source has no more, the others go on with their shares among themselves."""
-    left, used, start, found = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while left:
-        placed = fair_period(shares_in_slots({name: weights[name] for name in left}, period))
-        ends = {n: (left[n] - 1) // len(at) * period + at[(left[n] - 1) % len(at)] + 1 for n, at in placed.items()}
-        length = min(ends.values())
-        for name, at in placed.items():
-            taken = length // period * len(at) + sum(slot < length % period for slot in at)
-            if taken:
-                found.append(Stretch(name, used[name], used[name] + taken - 1, start, period, at))
-            used[name] += taken
-            left[name] -= taken
-        left = {name: count for name, count in left.items() if count}
-        start += length
-    return found
+    names = [*blocks]
+    plan = FairSchedule([*blocks.values()], [weights[name] for name in names])
+    total, placed, periods = sum(blocks.values()), [0] * len(names), []
+    length = max(period, 16 * len(names))  # so that the notes stay small beside the schedule
+    for start in range(0, total, length):
+        periods.append((start, [*placed]))
+        for _ in plan.run(placed, start, min(start + length, total)):
+            pass
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start, before in zip(batch.start.tolist(), batch.placed, strict=True):
+                counts = [int(count) for count in before]
+                rows = [(names[of], counts[of] - 1, start + n) for n, of in enumerate(plan.run(counts, start, min(start + length, total)))]
+                yield pd.DataFrame(rows, columns=["_of", "_block", "_slot"])
+
+    noted = docs.sparkSession.createDataFrame(periods, "start long, placed array<long>")
+    found = noted.mapInPandas(listed, "_of string, _block long, _slot long")
+    return F.broadcast(found) if total <= SENT_BLOCKS else found
 
 
 def mix_sources(
@@ -80,36 +97,33 @@ def mix_sources(
     """Give every document its place in a corpus that interleaves the sources by weight.
 
     Each source is shuffled by a hash of ``doc_id`` and cut into blocks of ``block_rows`` documents, the
-    last one maybe shorter. The blocks are interleaved by :func:`fair_period`, so as long as a source lasts,
-    its number of blocks is always less than one away from its target share. No document is dropped or
-    repeated: once a source is used up, the others keep their relative weights.
+    last one maybe shorter. The blocks are interleaved by :class:`FairSchedule`, so each source's number of
+    blocks is always less than one away from its target share. No document is dropped or repeated: once a
+    source is used up, the others keep their relative weights.
 
     ``weights`` maps source names to target weights above zero. Sources it does not name weigh their number
     of documents to the power of ``flatten``, relative to all such weights, as do all sources without
-    ``weights``. Shares are rounded to one ``period``-th. Documents without a source form one source of
-    their own. Only the sources' names and counts reach the driver; there may be ``period`` sources at most.
+    ``weights``. Documents without a source form one source of their own. Only the sources' names and counts
+    reach the driver, which goes through the schedule once; tasks list it in stretches of ``period`` slots
+    or more.
 
     Returns the columns of ``docs`` and ``mix_slot``, the place of the block, and ``mix_position``, the place
     of the document, which is unique, increases along the corpus and has gaps behind short blocks.
     Columns of ``docs`` with these names are replaced.
     """
     docs = docs.drop("mix_slot", "mix_position")
-    source, bucket, row, before, block = (free_name(docs, name) for name in ("_source", "_bucket", "_row", "_before", "_block"))
+    source, bucket, row, before, block = (free_name(docs, name) for name in ("_source", "_bucket", "_row", "_before", "_block_of"))
     order = F.xxhash64("doc_id")
     keyed = docs.withColumns({source: F.coalesce(F.col("source").cast("string"), F.lit("")), bucket: F.pmod(order, F.lit(BUCKETS))})
     sizes = keyed.groupBy(source, bucket).agg(F.count("*").alias("size"))
-    counts = {name: count for name, count in sizes.groupBy(source).agg(F.sum("size")).collect()}
+    counts = dict(sorted((name, count) for name, count in sizes.groupBy(source).agg(F.sum("size")).collect()))
     if not counts:
         return docs.withColumns({"mix_slot": F.lit(0).cast("long"), "mix_position": F.lit(0).cast("long")})
     own = {name: count**flatten for name, count in counts.items()}
-    aim = {name: (weights or {}).get(name, share / sum(own.values())) for name, share in own.items()}
-    plan = stretches({name: -(-count // block_rows) for name, count in counts.items()}, aim, period)
+    whole = sum(own.values())
+    aim = {name: (weights or {}).get(name, share / whole) for name, share in own.items()}
+    schedule = scheduled_blocks(docs, {name: -(-count // block_rows) for name, count in counts.items()}, aim, period)
 
-    spark = docs.sparkSession
-    schedule = spark.createDataFrame(
-        [(s.source, s.first, s.last, s.start, s.period, s.at) for s in plan],
-        "_of string, _first long, _last long, _start long, _period long, _at array<long>",
-    )
     earlier = Window.partitionBy(source).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         F.col(source).alias("_named"), F.col(bucket).alias("_part"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias(before)
@@ -119,18 +133,12 @@ def mix_sources(
         F.broadcast(offsets), (F.col(source) == F.col("_named")) & (F.col(bucket) == F.col("_part"))  # sources x BUCKETS rows
     ).withColumn(row, F.col(row) + F.col(before))
     placed = placed.withColumn(block, F.floor(F.col(row) / block_rows)).join(
-        F.broadcast(schedule), (F.col(source) == F.col("_of")) & F.col(block).between(F.col("_first"), F.col("_last"))
-    )
-    nth = F.col(block) - F.col("_first")
-    slot = (
-        F.col("_start")
-        + F.floor(nth / F.size("_at")) * F.col("_period")
-        + F.element_at("_at", (nth % F.size("_at") + 1).cast("int"))
+        schedule, (F.col(source) == F.col("_of")) & (F.col(block) == F.col("_block"))
     )
     return placed.select(
         *(docs[name] for name in docs.columns),
-        slot.alias("mix_slot"),
-        (slot * block_rows + F.col(row) % block_rows).alias("mix_position"),
+        F.col("_slot").alias("mix_slot"),
+        (F.col("_slot") * block_rows + F.col(row) % block_rows).alias("mix_position"),
     )
 
 
