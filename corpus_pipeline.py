@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages that prepare a training corpus, one after another.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents that go on, with the columns they
-came with; the last one returns the token ids. Between two stages the documents are a Parquet table.
+came with; source mixing adds their place in the corpus, and the last stage returns the token ids. Between
+two stages the documents are a Parquet table.
 """
 
 from __future__ import annotations
@@ -31,13 +32,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sort all documents so that any stretch of the corpus holds the sources in their target shares."""
+    """Sort all documents so that any stretch of the corpus holds the sources in their target shares.
+
+    Their place in this order is added as ``mix_position``.
+    """
     return mixing.in_mixed_order(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and the text they decode to."""
-    return pieces.encode_documents(docs, queries.piece_model())
+    """Token ids of every document, and the text they decode to, in the order of ``mix_position``."""
+    return pieces.encode_documents(docs.sort("mix_position"), queries.piece_model(), carried=("mix_position",))
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+import corpus_pipeline
 from txmonitor.llm import exact, language, mixing, pieces, toxicity, vectors
 from txmonitor.llm.queries import PIECE_MODEL
 
@@ -85,10 +86,22 @@ def test_mixing_keeps_every_document(spark, odd_docs):
     assert sorted(row.doc_id for row in mixed) == [*range(3000)]
     assert len({row.mix_position for row in mixed}) == 3000
     again = mixing.in_mixed_order(odd_docs)
-    assert again.columns == odd_docs.columns and again.count() == odd_docs.count()
+    assert again.columns == [*odd_docs.columns, "mix_position"] and again.count() == odd_docs.count()
     assert mixing.mix_sources(odd_docs.limit(0)).count() == 0
 
 
+def test_token_ids_keep_the_mixed_order_across_files(spark, tmp_path):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "concat('s', id % 3) AS source", "concat('text ', id) AS text")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    order = [row.doc_id for row in mixed.collect()]
+    place = mixed.selectExpr("*", "mix_position >= 1000 AS late")
+    for name, late in (("a", True), ("b", False)):  # the file that is read first holds the end of the corpus
+        place.where(f"late = {late}").drop("late").coalesce(1).write.mode("append").parquet(str(tmp_path / "mixed" / f"part={name}"))
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path / "mixed")), "").collect()
+    assert [row.doc_id for row in encoded] == order
+    assert [row.mix_position for row in encoded] == sorted(row.mix_position for row in encoded)
+
+
 def test_languages_of_held_out_documents(spark, sf001, odd_docs):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     truth = {row.doc_id: row.lang for row in docs.select("doc_id", "lang").collect()}

@@ -143,6 +143,8 @@ def mix_sources(
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
-    """The documents sorted so that their files hold the sources in their target shares; see :func:`mix_sources`."""
-    columns = docs.columns
-    return mix_sources(docs).sort("mix_position").select(*columns)
+    """The documents sorted so that their files hold the sources in their target shares; see :func:`mix_sources`.
+
+    ``mix_position`` stays with them, as Spark does not read several files in the order they were written in.
+    """
+    return mix_sources(docs).drop("mix_slot").sort("mix_position")

@@ -128,12 +128,13 @@ class PieceEncoder:
 _encoders: dict[str, PieceEncoder] = {}  # lives as long as the Python worker, so later tasks know its words
 
 
-def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, carried: tuple[str, ...] = ()) -> DataFrame:
     """Ids of every whole text, with an end id only, and the text that these ids decode to.
 
     ``model_file`` is a SentencePiece model of the merge type, at a path that every executor can open.
-    Returns ``doc_id, ids, decoded``, one row for each input row. A missing or empty text has the end id
-    alone and decodes to an empty text. Repeated rows are encoded each.
+    Returns ``doc_id, ids, decoded`` and the columns named in ``carried``, one row for each input row, in
+    their order. A missing or empty text has the end id alone and decodes to an empty text. Repeated rows
+    are encoded each.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,12 +146,19 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
             offsets = np.cumsum([0, *map(len, ids)], dtype="int32")
             decoded = encoder.library.decode([text.tolist() for text in ids])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(ids)), pa.array(decoded, pa.string())],
-                ["doc_id", "ids", "decoded"],
+                [
+                    batch.column(0),
+                    pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
+                    pa.array(decoded, pa.string()),
+                    *batch.columns[2:],
+                ],
+                ["doc_id", "ids", "decoded", *carried],
             )
 
-    rows = docs.select("doc_id", whole_text().alias("text"))
-    return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")
+    rows = docs.select("doc_id", whole_text().alias("text"), *carried)
+    kinds = {name: docs.schema[name].dataType.simpleString() for name in ("doc_id", *carried)}
+    more = "".join(f", {name} {kinds[name]}" for name in carried)
+    return rows.mapInArrow(run, f"doc_id {kinds['doc_id']}, ids array<int>, decoded string{more}")
 
 
 def encoding_digests(encoded: DataFrame) -> DataFrame:
