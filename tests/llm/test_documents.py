@@ -102,6 +102,13 @@ def test_token_ids_keep_the_mixed_order_across_files(spark, tmp_path):
     assert [row.mix_position for row in encoded] == sorted(row.mix_position for row in encoded)
 
 
+def test_texts_stay_where_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, "12 345"), (3, None), (4, "слова")], "doc_id long, text string")
+    for lang in ("CAST(NULL AS string)", "'und'"):
+        kept = language.drop_without_language(docs.selectExpr("*", f"{lang} AS lang"))
+        assert sorted(row.doc_id for row in kept.collect()) == [1, 4]
+
+
 def test_languages_of_held_out_documents(spark, sf001, odd_docs):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     truth = {row.doc_id: row.lang for row in docs.select("doc_id", "lang").collect()}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from txmonitor.llm.common import fold, whole_text
 
 UNKNOWN = "und"  # language of texts without letters
+UNCODED = "mis"  # language of texts with letters where no language was learned
 BUCKETS = 1 << 15  # hashed letter sequences
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 5, 0
 
@@ -159,7 +160,12 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def drop_without_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that have no language: those without a text or without a letter in it."""
+    """``docs`` without the documents that have no language: those without a text or without a letter in it.
+
+    Where no document has a language to learn from, all other texts stay as well.
+    """
     columns = docs.columns
-    model = fit_languages(docs.where(fold("doc_id", HELD_OUT_FOLDS) != HELD_OUT_FOLD))
+    model = fit_languages(docs.where((fold("doc_id", HELD_OUT_FOLDS) != HELD_OUT_FOLD) & (F.col("lang") != UNKNOWN)))
+    if not model.languages:
+        model = replace(model, languages={UNCODED: UNCODED})
     return docs.where(model.column()["lang_pred"] != UNKNOWN).select(*columns)
