@@ -10,7 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from txmonitor.llm import exact, language, mixing, pieces, toxicity, vectors
+from txmonitor.llm import exact, language, mixing, pieces, simhash, toxicity, vectors
 from txmonitor.llm.queries import PIECE_MODEL
 
 # Made up for the tests: blank, missing, repeated and very long texts.
@@ -42,6 +42,16 @@ def test_exact_duplicates_of_odd_rows(odd_docs):
     assert exact.exact_duplicates(odd_docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("drop", [exact.drop_exact_duplicates, simhash.drop_near_duplicates])
+def test_one_document_of_each_text_stays_whatever_the_ids(spark, drop):
+    # Made up for the test: ids that are missing, repeated, and shared by different texts.
+    rows = [(None, "one text here"), (None, "one text here"), (1, "other words there"), (2, "other words there")]
+    rows += [(2, "only this one is unique"), (3, "said twice by a row"), (3, "said twice by a row")]
+    kept = drop(spark.createDataFrame([(*row, n) for n, row in enumerate(rows)], "doc_id long, text string, _key int"))
+    assert kept.columns == ["doc_id", "text", "_key"]
+    assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == sorted((i or 0, t) for i, t in {rows[0], rows[2], rows[4], rows[5]})
+
+
 def test_encoding_equals_the_library(spark, sf001, odd_docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     library = SentencePieceProcessor(model_file=model)

@@ -90,5 +90,5 @@ def test_near_duplicates_of_odd_rows(spark):
     assert found == [(-1, 2), (2, 2), (4, 2), (5, 5), (5, 5), (7, 7), (8, 7), (9, 7)]
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, 2, 5, 5, 7]
+    assert sorted(r.doc_id or -1 for r in kept.collect()) == [2, 5, 7]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0

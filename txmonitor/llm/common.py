@@ -50,6 +50,27 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def row_key() -> Column:
+    """What tells documents apart also where ids are missing or repeated: the id, missing ones last, and a digest of the text."""
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.unhex(F.sha2(whole_text(), 256)).alias("digest"))
+
+
+def keep_chosen(docs: DataFrame, decided: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that were chosen, and only one of those that repeat both id and text.
+
+    ``decided`` has the :func:`row_key` of every row as ``key``, and whether it is ``kept``.
+    """
+    name = free_name(docs, "_key")
+    keyed = docs.withColumn(name, row_key())
+    counts = decided.groupBy("key", "kept").agg(F.count("*").alias("times"))
+    leave = saved(counts.where(~F.col("kept") | (F.col("times") > 1)))
+    found = keyed.join(leave, keyed[name] == leave["key"], "left_anti")
+    repeated = leave.where("kept")
+    if not repeated.isEmpty():
+        found = found.unionByName(keyed.join(repeated, keyed[name] == repeated["key"], "left_semi").dropDuplicates([name]))
+    return found.drop(name)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, so that work arrays stay small beside long texts."""
     for batch in batches:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txmonitor.llm.common import WHITE_SPACE, saved, whole_text
+from txmonitor.llm.common import WHITE_SPACE, keep_chosen, row_key, saved, whole_text
 
 #: DuckDB over ``documents``: what :func:`exact_duplicates` returns.
 EXACT_DUPLICATES_SQL = r"""
@@ -66,6 +66,6 @@ def exact_duplicates(docs: DataFrame, runs: int = 64, fan_in: int = 4) -> DataFr
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose text another document keeps; see :func:`exact_duplicates`."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """One row of ``docs`` for each text, chosen as in :func:`exact_duplicates`, also where ids are missing or repeated."""
+    decided = exact_duplicates(docs.select(row_key().alias("doc_id"), "text"))
+    return keep_chosen(docs, decided.select(F.col("doc_id").alias("key"), "kept"))

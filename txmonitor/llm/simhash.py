@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txmonitor.llm.common import saved, small_batches, whole_groups, whole_text
+from txmonitor.llm.common import keep_chosen, row_key, saved, small_batches, whole_groups, whole_text
 from txmonitor.llm.components import components, star_roots
 
 NODE_PAIRS = 1 << 20  # pairs of trie nodes that one task looks at together
@@ -191,7 +191,9 @@ def near_duplicates(docs: DataFrame, words_in_shingle: int = 3, distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, the one with the smallest id, of each group of :func:`near_duplicates`."""
-    groups = near_duplicates(docs)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """One row of ``docs``, the one with the smallest id, for each group of :func:`near_duplicates`.
+
+    Ids may be missing or repeated; of rows with the same id the one with the smallest digest stays.
+    """
+    groups = near_duplicates(docs.select(row_key().alias("doc_id"), "text"))
+    return keep_chosen(docs, groups.select(F.col("doc_id").alias("key"), (F.col("doc_id") == F.col("component_id")).alias("kept")))
