@@ -142,6 +142,17 @@ def test_forward_backward_equals_a_sum_over_all_paths():
     assert np.allclose(found, np.tile(toxic / weight, 2)) and expected_moves.sum() == pytest.approx(6)
 
 
+def test_a_toxic_passage_counts_the_same_anywhere_in_a_text():
+    # Made up for the test: "bad" speaks for the toxic state, and "weak" only beside it.
+    model = toxicity.ToxicityModel({"bad": 9.0, "weak": 3.5}, -4.0, np.array([[1.0, -2.0], [-2.0, 2.0]]))
+    found = []
+    for before in range(50, 70):
+        chances, lengths = model.marginals(["", "plain " * before + "bad weak weak bad" + " plain" * (150 - before)])
+        assert lengths.tolist() == [0, 154]
+        found.append(chances[before : before + 4])
+    assert np.allclose(found, found[0])
+
+
 def test_toxic_words_of_held_out_documents(spark, odd_docs):
     # Made up for the test: every seventh text has an insult, which the labels mark.
     text = lambda i: f"some plain words number {i} " * 5 + ("you idiot there " if i % 7 == 0 else "")

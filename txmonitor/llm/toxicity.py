@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from txmonitor.llm.common import fold, saved, small_batches, whole_text
 
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 4, 2
-CHAIN = 64  # words that one chain of states covers; the next words of a text begin another one
 STEMS = (4, 5, 6, 7, 8)  # numbers of letters at the beginning of a word that are features
 THRESHOLD = 0.3  # score from which a document counts as toxic
 KEPT_WORDS = 1_000_000  # scored words that one worker remembers before it starts anew
@@ -29,15 +28,6 @@ def word_features(word: str) -> tuple[str, ...]:
     return (word, *(f"{word[:size]}*" for size in STEMS if len(word) > size))
 
 
-def chains(lengths: np.ndarray) -> np.ndarray:
-    """Lengths of the chains that texts of so many words are cut into, CHAIN words each and the rest."""
-    counts = -(-lengths // CHAIN)
-    cut = np.full(int(counts.sum()), CHAIN)
-    ends = np.cumsum(counts)[counts > 0] - 1
-    cut[ends] = (lengths[counts > 0] - 1) % CHAIN + 1
-    return cut
-
-
 def forward_backward(gain: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Marginals of many two-state chains at once.
 
@@ -92,7 +82,7 @@ class ToxicityModel:
         words = [_words(text.lower()) for text in texts]
         lengths = np.fromiter(map(len, words), "int64", len(words))
         gains = self.gains([*chain.from_iterable(words)])
-        return forward_backward(gains, chains(lengths), self.moves)[0], lengths
+        return forward_backward(gains, lengths, self.moves)[0], lengths
 
     def scores(self, marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Probability of each text that it is labelled toxic."""
@@ -158,9 +148,8 @@ def fit_toxicity(labelled: DataFrame, chain_rows: int = 2000, rounds: int = 40)
     owner, feature_of = np.array(
         [(number, features[feature]) for word, number in names.items() for feature in word_features(word)], "int64"
     ).T
-    cut = chains(lengths)
     inner = np.ones(len(flat), bool)
-    inner[np.cumsum(cut) - 1] = False
+    inner[np.cumsum(lengths[lengths > 0]) - 1] = False
     before = np.flatnonzero(inner)
     seen_moves = np.bincount(2 * target[before] + target[before + 1], minlength=4).reshape(2, 2)
     seen_words = np.bincount(word_of, target, len(names))
@@ -169,7 +158,7 @@ def fit_toxicity(labelled: DataFrame, chain_rows: int = 2000, rounds: int = 40)
     squares, bias_square, move_squares = np.full(len(features), 1e-6), 1e-6, np.full((2, 2), 1e-6)
     for _ in range(rounds):  # adaptive gradient steps on the likelihood of the word labels, with a small penalty
         gain = bias + np.bincount(owner, weights[feature_of], len(names))
-        found, expected_moves = forward_backward(gain[word_of], cut, moves)
+        found, expected_moves = forward_backward(gain[word_of], lengths, moves)
         by_word = seen_words - np.bincount(word_of, found, len(names))
         slope = np.bincount(feature_of, by_word[owner], len(features)) - 0.01 * weights
         move_slope = seen_moves - expected_moves - 0.01 * moves
