@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txmonitor.llm import boilerplate, exact, language, lattice, mixing, pieces, simhash, suffixes, toxicity, vectors
+from txmonitor.llm import alignment, boilerplate, exact, language, lattice, mixing, pieces, simhash, suffixes, toxicity, vectors
 from txmonitor.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"  # in the folder that TOKENIZER_DIR names
+BYTE_VOCABULARY = "byte_bpe_50k.json"  # in the same folder
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -70,3 +71,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_without_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text of every page without the lines that its site repeats."""
     return boilerplate.drop_site_lines(read(spark, data_dir, "pages"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of the piece model meet in every document."""
+    byte_file = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY)
+    return alignment.alignment_summary(alignment.align_documents(read(spark, data_dir, "documents"), byte_file, piece_model()))
