@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txmonitor.llm.common import saved, whole_groups
-from txmonitor.llm.components import components
+from txmonitor.llm.components import components, star_roots
 
 BLOCK_ROWS = 2048  # vectors of a bucket that are compared with each other in one step
 
@@ -85,7 +85,8 @@ def bucket_links(keyed: DataFrame, cosine: float) -> DataFrame:
     Buckets with one vector drop out before the vectors are sent. The vectors of a large bucket are dealt to
     blocks of about ``BLOCK_ROWS``, and each pair of blocks is a task's work of its own. A pair of vectors
     counts in the first table only where it shares a bucket. Returns, for each vector and pair of blocks,
-    ``vec_id``, ``n_links``, the number of vectors linked to it there, and ``least_id``, the smallest of them.
+    ``vec_id``, ``n_links``, the number of vectors linked to it there, and ``least_id``, the smallest vector
+    that it reaches over these links. So all vectors that the links connect stay connected.
     """
     spots = keyed.select("vec_id", "label", F.posexplode("keys").alias("place", "key"))
     sizes = spots.groupBy("label", "place", "key").agg(F.count("*").alias("size")).where("size > 1")
@@ -135,7 +136,9 @@ def bucket_links(keyed: DataFrame, cosine: float) -> DataFrame:
                     order = np.argsort(a, kind="stable")
                     a, b = a[order], b[order]
                     cuts = np.flatnonzero(np.append(True, a[1:] != a[:-1]))
-                    found.append((ids[a[cuts]], np.add.reduceat(copies[b], cuts), np.minimum.reduceat(ids[b], cuts)))
+                    nodes, ends = np.unique(ids[np.append(a, b)], return_inverse=True)
+                    roots = star_roots(*np.split(ends, 2), len(nodes))
+                    found.append((ids[a[cuts]], np.add.reduceat(copies[b], cuts), nodes[roots[ends[cuts]]]))
             if found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(column)) for column in zip(*found)], ["vec_id", "n_links", "least_id"]
