@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -12,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from txmonitor.llm.common import small_batches, stored, whole_text
@@ -20,6 +20,9 @@ SPACE = "▁"  # stands for a space inside the pieces of a SentencePiece vocabul
 KEPT_UNITS = 700_000  # aligned units that one worker remembers at most, about 300 MB
 BROADCAST_LINKS = 2_000_000  # linked pairs of ids that are sent to all executors at most, 48 MB
 
+#: How byte-level vocabularies part a text before they merge bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # Neither vocabulary joins characters across a single space with a text on both sides, so texts are cut there.
 _cut = re.compile(r"(?<! ) (?=\S)").split
 _odd_space = re.compile(r" (?:\s|\Z)").search
@@ -71,17 +74,19 @@ class Aligner:
     """
 
     def __init__(self, byte_file: str, piece_file: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-        self.left = Tokenizer.from_file(byte_file)
-        self.left.encode_special_tokens = True
         self.right = right = SentencePieceProcessor(model_file=piece_file)
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in an entry
         hidden = sorted(set(range(256)).difference(shown))
         spelled = {chr(byte): byte for byte in shown} | {chr(256 + place): byte for place, byte in enumerate(hidden)}
-        entries = self.left.get_vocab()
+        vocabulary = Tokenizer.from_file(byte_file)
+        entries = vocabulary.get_vocab()
         self.left_bytes = [b""] * (max(entries.values()) + 1)
         for entry, number in entries.items():
             self.left_bytes[number] = bytes(spelled[letter] for letter in entry) if spelled.keys() >= set(entry) else entry.encode()
+        # Ids follow the order of merges, so they are ranks too; this encoder is several times faster for short texts.
+        special = {token.content for token in vocabulary.get_added_tokens_decoder().values()}
+        ranks = {self.left_bytes[number]: number for entry, number in entries.items() if entry not in special}
+        self.left = Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.right_bytes = [
             bytes([int(piece[3:5], 16)]) if right.is_byte(number) else piece.replace(SPACE, " ").encode()
             for number, piece in enumerate(map(right.id_to_piece, range(len(right))))
@@ -106,7 +111,7 @@ class Aligner:
 
     def learn(self, new: list[str]) -> None:
         texts = [f" {unit}" for unit in new]
-        left = [found.ids for found in self.left.encode_batch_fast(texts, add_special_tokens=False)]
+        left = [*map(self.left.encode_ordinary, texts)]
         right = [ids or [self.blank] for ids in self.right.encode(new, num_threads=1)]
         same = self._same_bytes(texts, left, right)
         if not all(same):

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmonitor.llm.common import saved
+from txmonitor.llm.common import saved, stored
 
 FILE_BYTES = 16 << 20  # uncompressed bytes after which a new archive file begins
 BATCH_BYTES = 4 << 20  # bytes of records that are passed to Spark together
@@ -208,7 +208,8 @@ def as_warc(records: DataFrame, order: Column | None = None, least_bytes: int =
         )
     )
     first = known.groupBy("payload_digest").agg(F.max("place").alias("first"), F.count("*").alias("times")).where("times > 1")
-    revisits = known.join(first, "payload_digest").where("record_id != first.record_id").select("record_id", "first")
+    # As a table of known size, so that Spark leaves the payloads in place where the revisits are few enough to be sent.
+    revisits = stored(known.join(first, "payload_digest").where("record_id != first.record_id").select("record_id", "first"))
     return named.drop("order").join(revisits, "record_id", "left").select(
         "record_id",
         F.when(F.col("first").isNotNull(), "revisit").otherwise(F.col("warc_type")).alias("warc_type"),
