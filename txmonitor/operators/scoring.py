@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txmonitor import config, schema
 from txmonitor.config import RISK, RiskSettings
-from txmonitor.functions.columns import count_where, flag, nan_to_null, risk_level, round_half_even
+from txmonitor.functions.columns import count_where, flag, nan_to_null, normalized_type, risk_level, round_half_even, step_week
 from txmonitor.functions.stats import exact_quantile
 from txmonitor.operators.cleaning import PX_CTE
 
@@ -149,6 +149,22 @@ def risk_level_distribution(sc: DataFrame) -> DataFrame:
     )
 
 
+def alert_error_trend(sc: DataFrame) -> DataFrame:
+    """False alarms and missed frauds per week, type and risk tier; High and Critical payments are alerts."""
+    alert = F.coalesce(F.col("risk_level").isin("High", "Critical"), F.lit(False))
+    fraud = F.col("isFraud") == 1
+    return (
+        sc.filter(F.col("isFraud").isNotNull())
+        .groupBy(step_week().alias("week"), normalized_type("type").alias("type"), "risk_level")
+        .agg(
+            F.count("*").alias("payments"),
+            F.count_if(fraud).alias("frauds"),
+            F.count_if((F.col("isFraud") == 0) & alert).alias("false_alarms"),
+            F.count_if(fraud & ~alert).alias("missed_frauds"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw ``payments`` and ``model_scores`` views.
 CUR_CTE = """cur AS (
     SELECT txn_id, model_version, scored_at, fraud_probability, anomaly_score FROM (
@@ -231,3 +247,13 @@ cut AS (
 SELECT txn_id, anomaly_score, CAST(CASE WHEN anomaly_score > (SELECT c FROM cut) THEN 1 ELSE 0 END AS INTEGER) AS anomaly_flag
 FROM joined"""
 )
+
+#: DuckDB over ``payments`` and ``model_scores``: false alarms and missed frauds by week, type and tier.
+ALERT_ERROR_TREND_SQL = (
+    SC_CTE
+    + """SELECT CAST((step // 24) // 7 + 1 AS INT) AS week, trim(upper(type), ' ') AS type, risk_level, count(*) AS payments,
+  count(*) FILTER (isFraud = 1) AS frauds,
+  count(*) FILTER (isFraud = 0 AND coalesce(risk_level IN ('High', 'Critical'), false)) AS false_alarms,
+  count(*) FILTER (isFraud = 1 AND NOT coalesce(risk_level IN ('High', 'Critical'), false)) AS missed_frauds
+FROM sc WHERE isFraud IS NOT NULL GROUP BY ALL"""
+)

@@ -17,10 +17,12 @@ from txmonitor import config, schema
 from txmonitor.functions.columns import count_where, flag
 from txmonitor.functions.stats import exact_quantile
 from txmonitor.operators import (
+    accounts,
     cleaning,
     drift,
     evaluation,
     features,
+    flows,
     isolation,
     marts,
     model_store,
@@ -156,6 +158,21 @@ suspicious_sender_summary = _over_tx(monitoring.suspicious_sender_summary)
 transfer_cashout_chains = _over_tx(monitoring.transfer_cashout_chains)
 mule_accounts = _over_tx(monitoring.mule_accounts)
 balance_continuity_breaks = _over_tx(monitoring.balance_continuity_breaks)
+reactivated_accounts = _over_tx(accounts.reactivated_accounts)
+account_behaviour_changes = _over_tx(accounts.account_behaviour_changes)
+resent_payments = _over_tx(accounts.resent_payments)
+
+
+def money_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of three to six payments that bring money back to its sender."""
+    ws = _ws(spark, data_dir)
+    return flows.money_cycles(ws.tx(), ws.store.table)
+
+
+def fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by how strongly payments connect them to known frauds, the most exposed first."""
+    ws = _ws(spark, data_dir)
+    return flows.fraud_exposure(ws.tx(), ws.store.table).orderBy(F.desc("exposure"), "account")
 
 
 # Current scores and the scored table -------------------------------------------
@@ -202,6 +219,7 @@ precision_recall_curve = _over_sc(evaluation.precision_recall_curve)
 average_precision = _over_sc(evaluation.average_precision)
 top_risk = _over_sc(scoring.top_risk)
 type_risk_summary = _over_sc(scoring.type_risk_summary)
+alert_error_trend = _over_sc(scoring.alert_error_trend)
 risk_level_distribution = _over_sc(scoring.risk_level_distribution)
 dim_transaction_type = _over_sc(marts.dim_transaction_type)
 dim_date = _over_sc(marts.dim_date)
@@ -224,6 +242,12 @@ def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue.orderBy(F.desc("risk_score"), "txn_id")
 
 
+def investigation_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts grouped into cases by shared money flows, published for the investigation tracker."""
+    ws = _ws(spark, data_dir)
+    return _published(ws, "investigation_cases", flows.investigation_cases(marts.alert_queue(ws.sc()), ws.store.table))
+
+
 def alert_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts opened per day and tier, with the review hours they require."""
     return marts.alert_backlog(_ws(spark, data_dir).sc())
