@@ -18,9 +18,11 @@ from txmonitor.functions.columns import count_where, flag
 from txmonitor.functions.stats import exact_quantile
 from txmonitor.operators import (
     accounts,
+    calibration,
     cleaning,
     drift,
     evaluation,
+    explanations,
     features,
     flows,
     isolation,
@@ -29,6 +31,7 @@ from txmonitor.operators import (
     modeling,
     monitoring,
     profiling,
+    relations,
     scoring,
     tracing,
     tuning,
@@ -169,6 +172,35 @@ def money_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.money_cycles(ws.tx(), ws.store.table)
 
 
+def peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders by their distance from peers with similar payment behaviour, the most unusual first."""
+    profiles = relations.sender_profiles(_ws(spark, data_dir).tx())
+    return relations.peer_outliers(profiles).orderBy(F.desc("distance"), "nameOrig")
+
+
+def new_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New sender-receiver relations per week, from summaries that take in newly received payments only.
+
+    The summaries are published as ``relation_summaries``, with the time up to which payments are in them. Payments
+    received at that very time are read again, which changes nothing.
+    """
+    ws = _ws(spark, data_dir)
+    payments = ws.payments()
+    if ws.lasting_dir is None:
+        return relations.new_counterparties(relations.week_summaries(payments))
+    published = ws.published()
+    received = payments.agg(F.max("received_at")).first()[0]
+    if published.has("relation_summaries"):
+        stored = published.read("relation_summaries")
+        since = stored.agg(F.max("read_until")).first()[0]
+        new = payments if since is None else payments.filter(F.col("received_at") >= F.lit(since))
+        summaries = relations.merge_summaries(stored.drop("read_until"), relations.week_summaries(new))
+    else:
+        summaries = relations.week_summaries(payments)
+    summaries = _published(ws, "relation_summaries", summaries.withColumn("read_until", F.lit(received).cast("timestamp")))
+    return relations.new_counterparties(summaries.drop("read_until"))
+
+
 def fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts by how strongly payments connect them to known frauds, the most exposed first."""
     ws = _ws(spark, data_dir)
@@ -248,6 +280,30 @@ def investigation_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(ws, "investigation_cases", flows.investigation_cases(marts.alert_queue(ws.sc()), ws.store.table))
 
 
+def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered the fraud probability of each alert, published as ``alert_reasons``."""
+    ws = _ws(spark, data_dir)
+    alerts = score_transactions(spark, data_dir).filter(F.col("risk_level").isin("High", "Critical"))
+    rows = alerts.select("txn_id", "fraud_probability").join(ws.features().select("txn_id", "features"), "txn_id")
+    scaled = modeling.standardize(rows.withColumn("to_scale", F.col("features")), *ws.scaler(), column="to_scale")
+    leaves = explanations.forest_leaves(ws.forest_nodes())
+    return _published(ws, "alert_reasons", explanations.explain(scaled, leaves, ws.feature_names()))
+
+
+def calibrate_fraud_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probabilities that match observed frequencies, next to the model's own.
+
+    The calibration is saved for later runs (see ``Workspace.calibration``), and its errors on later outcomes are
+    recorded.
+    """
+    ws = _ws(spark, data_dir)
+    model, until = ws.calibration()
+    if model is not None:
+        known = calibration.outcomes(ws.sc())
+        ws.store.record("calibration_quality", lambda: calibration.calibration_quality(known, model, until))
+    return calibration.calibrate(ws.sc(), model)
+
+
 def alert_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts opened per day and tier, with the review hours they require."""
     return marts.alert_backlog(_ws(spark, data_dir).sc())
@@ -585,6 +641,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every px payment with the trained models; write the scored table and top risks."""
     ws = _ws(spark, data_dir)
+    ws.scaled_all()  # both threads read it
     with ThreadPoolExecutor(max_workers=2) as pool:
         probabilities = pool.submit(lambda: ws.forest_probabilities().count())
         anomalies = pool.submit(lambda: ws.isolation_scores().count())

@@ -62,6 +62,13 @@ ORDER = (
     "transfer_cashout_chains",
     "mule_accounts",
     "balance_continuity_breaks",
+    "reactivated_accounts",
+    "account_behaviour_changes",
+    "resent_payments",
+    "money_cycles",
+    "fraud_exposure",
+    "peer_outliers",
+    "new_counterparties",
     "class_distribution",
     "type_distribution",
     "ranked_fraud_rate",
@@ -77,6 +84,7 @@ ORDER = (
     "feature_importance",
     "isolation_forest_scores",
     "score_transactions",
+    "explain_alerts",
     "merge_latest_scores",
     "blend_risk_scores",
     "anomaly_flag",
@@ -89,6 +97,8 @@ ORDER = (
     "average_precision",
     "top_risk",
     "type_risk_summary",
+    "alert_error_trend",
+    "calibrate_fraud_probabilities",
     "risk_level_distribution",
     "threshold_sweep",
     "tune_alert_threshold",
@@ -102,6 +112,7 @@ ORDER = (
     "type_fraud_report",
     "dashboard_measures",
     "alert_queue",
+    "investigation_cases",
     "qa_sample",
     "dim_customer_origin",
     "dim_customer_destination",

@@ -12,11 +12,12 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmonitor import schema
-from txmonitor.operators import cleaning, features, isolation, model_store, modeling, scoring, tuning
+from txmonitor.operators import calibration, cleaning, features, isolation, model_store, modeling, scoring, tuning
 from txmonitor.operators.model_store import ModelBundle
 from txmonitor.plans.published import PublishedTables
 from txmonitor.plans.store import TableStore, input_fingerprint, path_exists
@@ -172,6 +173,30 @@ class Workspace:
 
         return self.store.remember("random_forest", load_or_fit)
 
+    def forest_nodes(self) -> DataFrame:
+        """The nodes of all trees of the saved random forest."""
+        self.random_forest()
+        return self.spark.read.parquet(f"{self.store.path('random_forest')}/data")
+
+    def calibration(self) -> tuple[IsotonicRegressionModel | None, int | None]:
+        """The calibration of fraud probabilities and the last step it was fitted to; both None without outcomes."""
+
+        def fit() -> tuple[IsotonicRegressionModel | None, int | None]:
+            return calibration.fit_calibration(calibration.outcomes(self.sc())) or (None, None)
+
+        if not self.store.durable:
+            return self.store.remember("calibration", fit)
+        path = self.store.path("calibration")
+
+        def fit_and_save() -> dict:
+            model, until = fit()
+            if model is not None:
+                model.write().overwrite().save(path)
+            return {"fitted_through": until}
+
+        until = self.store.record("calibration_fit", fit_and_save)["fitted_through"]
+        return (None, None) if until is None else (IsotonicRegressionModel.load(path), until)
+
     def isolation_nodes(self) -> DataFrame:
         """Node table of the isolation forest fitted on scaled training rows."""
         return self.store.table(
