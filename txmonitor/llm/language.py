@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, replace
 from itertools import combinations
 
@@ -25,7 +24,6 @@ FAMILIES = {
     **dict.fromkeys(("ru", "uk", "pl", "cs", "sk", "bg", "sr", "hr"), "slavic"),
 }
 
-_has_letter = re.compile(r"[^\W\d_]").search
 _only_letters = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -69,7 +67,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language of a whole text, and how sure the machines are that gave it, from 0 to 1."""
-        if not text or not _has_letter(text) or not self.languages:
+        if not text or not any(map(str.isalpha, text)) or not self.languages:
             return UNKNOWN, 0.0
         margins = dict(zip(self.machines, self.weights[letter_sequences(text)].mean(axis=0).tolist(), strict=True))
         families = {one: margin for (kind, one, _), margin in margins.items() if kind == "family"}

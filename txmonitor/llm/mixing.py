@@ -113,6 +113,7 @@ def mix_sources(
     """
     docs = docs.drop("mix_slot", "mix_position")
     source, bucket, row, before, block = (free_name(docs, name) for name in ("_source", "_bucket", "_row", "_before", "_block_of"))
+    named, part, of, number, slot = (free_name(docs, name) for name in ("_named", "_part", "_of", "_block", "_slot"))
     order = F.xxhash64("doc_id")
     keyed = docs.withColumns({source: F.coalesce(F.col("source").cast("string"), F.lit("")), bucket: F.pmod(order, F.lit(BUCKETS))})
     sizes = keyed.groupBy(source, bucket).agg(F.count("*").alias("size"))
@@ -122,23 +123,23 @@ def mix_sources(
     own = {name: count**flatten for name, count in counts.items()}
     whole = sum(own.values())
     aim = {name: (weights or {}).get(name, share / whole) for name, share in own.items()}
-    schedule = scheduled_blocks(docs, {name: -(-count // block_rows) for name, count in counts.items()}, aim, period)
+    schedule = scheduled_blocks(docs, {name: -(-count // block_rows) for name, count in counts.items()}, aim, period).toDF(of, number, slot)
 
     earlier = Window.partitionBy(source).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        F.col(source).alias("_named"), F.col(bucket).alias("_part"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias(before)
+        F.col(source).alias(named), F.col(bucket).alias(part), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias(before)
     )
     numbered = keyed.withColumn(row, F.row_number().over(Window.partitionBy(source, bucket).orderBy(order, "doc_id")) - 1)
     placed = numbered.join(
-        F.broadcast(offsets), (F.col(source) == F.col("_named")) & (F.col(bucket) == F.col("_part"))  # sources x BUCKETS rows
+        F.broadcast(offsets), (F.col(source) == F.col(named)) & (F.col(bucket) == F.col(part))  # sources x BUCKETS rows
     ).withColumn(row, F.col(row) + F.col(before))
     placed = placed.withColumn(block, F.floor(F.col(row) / block_rows)).join(
-        schedule, (F.col(source) == F.col("_of")) & (F.col(block) == F.col("_block"))
+        schedule, (F.col(source) == F.col(of)) & (F.col(block) == F.col(number))
     )
     return placed.select(
         *(docs[name] for name in docs.columns),
-        F.col("_slot").alias("mix_slot"),
-        (F.col("_slot") * block_rows + F.col(row) % block_rows).alias("mix_position"),
+        F.col(slot).alias("mix_slot"),
+        (F.col(slot) * block_rows + F.col(row) % block_rows).alias("mix_position"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -16,6 +17,7 @@ from txmonitor.llm.common import small_batches, whole_text
 
 SPACE = "▁"  # stands for a space inside the pieces of the vocabulary
 KEPT_WORDS = 700_000  # encoded words that one worker remembers before it starts anew, about 150 MB
+LONG_WORD = 500  # code points from which a word has an agenda of its own
 NEVER = np.iinfo("int64").max
 
 
@@ -25,7 +27,8 @@ class PieceEncoder:
     No piece of such a vocabulary has a space mark behind another character, so a merge never
     crosses the start of a word. Words are therefore encoded on their own, and once only. All new
     words of a batch share one agenda of adjacent pairs, ordered within a word by score and then
-    from left to right; in each round every word merges the first pair of its agenda.
+    from left to right; in each round every word merges the first pair of its agenda. A long word has an
+    agenda of its own, as most rounds would only be for it.
 
     The batch of new words also goes through the sentencepiece library; if an encoding differs, a
     ``ValueError`` ends the task.
@@ -48,6 +51,7 @@ class PieceEncoder:
             if piece[:cut] in ids and piece[cut:] in ids
         )
         self.pairs, self.joined, self.ranks = (np.array(column, "int64") for column in zip(*pairs, strict=True))
+        self.merged = dict(zip(self.pairs.tolist(), zip(self.joined.tolist(), self.ranks.tolist())))
         self.start = {"": np.array([ids[SPACE]], "int32").tobytes()}
         self.known = dict(self.start)
         self.units = re.compile(" +[^ ]*").findall
@@ -89,10 +93,48 @@ class PieceEncoder:
             pending = pending[goes_on & alive[pending]]
         return symbols[alive], np.bincount(owner[alive], minlength=len(words))
 
+    def merge_long(self, word: str) -> np.ndarray:
+        """Ids of one word as in :meth:`merge`, in a time that grows little faster than its length."""
+        symbols = self.letters[np.frombuffer(word.encode("utf-32-le"), "uint32")]
+        places = np.arange(len(symbols) - 1)
+        agenda = [(due, 0) for due in self.agenda(symbols, places, places + 1).tolist() if due != NEVER]
+        heapify(agenda)
+        ids, following, previous = symbols.tolist(), [*range(1, len(symbols) + 1)], [*range(-1, len(symbols) - 1)]
+        changes = [0] * len(symbols)  # of a symbol and the one behind it; entries from before a change are void
+        while agenda:
+            due, seen = heappop(agenda)
+            left = due & 0xFFFFFFFF
+            if changes[left] != seen:
+                continue
+            right = following[left]
+            ids[left] = self.merged[ids[left] << 32 | ids[right]][0]
+            ids[right], following[left] = None, following[right]
+            changes[right] = -1
+            if following[left] < len(ids):
+                previous[following[left]] = left
+            for place in (left, previous[left]):
+                if place >= 0:
+                    changes[place] += 1
+                    if following[place] < len(ids) and (pair := self.merged.get(ids[place] << 32 | ids[following[place]])):
+                        heappush(agenda, (pair[1] << 32 | place, changes[place]))
+        return np.array([symbol for symbol in ids if symbol is not None], "int64")
+
+    def merge_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """What :meth:`merge` returns, with long words on their own."""
+        long = [place for place, word in enumerate(words) if len(word) > LONG_WORD]
+        if not long:
+            return self.merge(words)
+        short = [word for word in words if len(word) <= LONG_WORD]
+        ids, counts = self.merge(short) if short else (np.zeros(0, "int64"), np.zeros(0, "int64"))
+        parts = np.split(ids, np.cumsum(counts)[:-1]) if short else []
+        for place in long:
+            parts.insert(place, self.merge_long(words[place]))
+        return np.concatenate(parts), np.array([*map(len, parts)])
+
     def learn(self, words: list[str]) -> None:
         """Encode new words, each behind a space, and check them against the library."""
         marked = [SPACE + word.replace(" ", SPACE) for word in words]
-        ids, counts = self.merge(marked)
+        ids, counts = self.merge_all(marked)
         if (ids < 0).any():  # characters without a piece of their own become the pieces of their bytes
             letters = np.frombuffer("".join(marked).encode("utf-32-le"), "uint32")
             unknown = map(chr, letters[self.letters[letters] < 0].tolist())

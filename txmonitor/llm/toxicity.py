@@ -21,6 +21,12 @@ KEPT_WORDS = 1_000_000  # scored words that one worker remembers before it start
 
 _words = re.compile(r"[^\W\d_]+").findall
 _places = re.compile(r"[^\W\d_]+").finditer
+SAME_WORDS = r"([\p{L}\p{Nl}\p{No}]+)"  # the same words in Spark
+
+
+def lower(text: str) -> str:
+    """``text`` in lower case with every character in its place; only this letter would become two."""
+    return text.replace("İ", "i").lower()
 
 
 def word_features(word: str) -> tuple[str, ...]:
@@ -79,7 +85,7 @@ class ToxicityModel:
         """Probability of the toxic state for all words of all texts, and the number of words of each text."""
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        words = [_words(text.lower()) for text in texts]
+        words = [_words(lower(text)) for text in texts]
         lengths = np.fromiter(map(len, words), "int64", len(words))
         gains = self.gains([*chain.from_iterable(words)])
         return forward_backward(gains, lengths, self.moves)[0], lengths
@@ -102,7 +108,7 @@ def summary(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def toxic_features(labelled: DataFrame, least: int = 6, share: float = 0.6) -> DataFrame:
     """Features that stand in ``least`` toxic documents or more, and there with ``share`` of all their words."""
-    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{M}]+)"))).alias("word")
+    words = F.explode(F.regexp_extract_all(F.lower(F.replace("text", F.lit("İ"), F.lit("i"))), F.lit(SAME_WORDS))).alias("word")
     counted = labelled.select("doc_id", "toxic", words).groupBy("doc_id", "toxic", "word").agg(F.count("*").alias("times"))
     stems = [F.when(F.length("word") > size, F.concat(F.left("word", F.lit(size)), F.lit("*"))) for size in STEMS]
     seen = counted.select("doc_id", "toxic", "times", F.explode(F.array("word", *stems)).alias("feature")).where("feature IS NOT NULL")
@@ -136,7 +142,7 @@ def fit_toxicity(labelled: DataFrame, chain_rows: int = 2000, rounds: int = 40)
         return ToxicityModel({}, -5.0, np.zeros((2, 2)), (odds, 0.0, 0.0))
     marks = {feature for (feature,) in toxic_features(labelled).select("feature").collect()}
 
-    words = [_words(text.lower()) for text in sample.text]
+    words = [_words(lower(text)) for text in sample.text]
     lengths = np.fromiter(map(len, words), "int64", len(words))
     flat = [*chain.from_iterable(words)]
     names = {word: number for number, word in enumerate(dict.fromkeys(flat))}
@@ -200,7 +206,7 @@ def toxic_spans(docs: DataFrame, model: ToxicityModel, least: float = 0.5) -> Da
             ends = np.cumsum(lengths)
             for number in np.unique(np.searchsorted(ends, np.flatnonzero(marginals >= least), "right")).tolist():
                 chances = marginals[ends[number] - lengths[number] : ends[number]].tolist()
-                spans[number] = _runs(texts[number].lower(), chances, least)
+                spans[number] = _runs(texts[number], chances, least)
             kinds = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("chance", pa.float64())]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array(spans, kinds)], ["doc_id", "score", "spans"]
