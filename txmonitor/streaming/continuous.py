@@ -1,34 +1,38 @@
 """Continuous loading and alerting with Structured Streaming.
 
-Every job reads its sources with ``readStream`` and handles each micro-batch
-in ``foreachBatch``. A batch's outputs are written under a folder named by
-the batch's epoch id with overwrite semantics, and every read of earlier
-state is restricted to smaller epoch ids. When Spark replays an epoch after a
-failure, the replay rewrites the same folders from the same input, so a stop
-and restart at any point yields the same final tables as one uninterrupted
-run. Spark's own checkpoint records which source files each epoch covered.
-
-Key state (rows already accepted) is partitioned by day. A payment's key
-includes its step, so duplicates always share a day, and each batch reads the
-state only for the days it touches; for the lateness-bounded jobs those are
-the days still open, so the state a batch works on is bounded by the 48-hour
-lateness limit rather than by the history.
+Every job reads its sources with ``readStream``, and calling it again goes on
+behind the last completed batch. What a job must remember lies in Spark's state
+store, or in the loaded table itself for the incremental load:
+
+- the lateness-bounded jobs remember the duplicate keys of the days that are
+  still open; a watermark removes them once their day accepts no more payments;
+- fraud alerts remember one row per payment (its current score) and one per
+  group of equal payments (the copy that counts). There is no lateness limit for
+  them, so this state grows with the payments, on the executors' disks.
+
+A batch's outputs are written under a folder named by its epoch id with
+overwrite semantics. When Spark replays an epoch after a failure, the replay
+rewrites the same folders from the same input and state, so a stop and restart
+at any point yields the same final tables as one uninterrupted run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from txmonitor import config, schema
-from txmonitor.functions.columns import count_where
-from txmonitor.operators import cleaning, monitoring, scoring
+from txmonitor.functions.columns import count_where, nan_to_null, step_day
+from txmonitor.operators import cleaning
 from txmonitor.plans.store import path_exists
 
 LATE_AFTER_HOURS = 71  # hours after the start of a step day: its last step ends at +24h, plus 48h
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _epoch_micros(ts: str) -> int:
@@ -47,49 +51,43 @@ def on_time(df: DataFrame) -> DataFrame:
     return df.filter(F.col("step").isNotNull() & (F.unix_micros("received_at") <= lateness_deadline_micros()))
 
 
-def payment_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Arriving payment files as a stream, oldest file first."""
+def _file_stream(spark: SparkSession, source_dir: str, columns: T.StructType, files_per_batch: int) -> DataFrame:
     return (
-        spark.readStream.schema(schema.PAYMENTS)
+        spark.readStream.schema(columns)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )
 
 
+def payment_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Arriving payment files, in subfolders too, as a stream, oldest file first."""
+    return _file_stream(spark, source_dir, schema.PAYMENTS, files_per_batch)
+
+
 def score_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schema.MODEL_SCORES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    """Arriving files of the score log, in subfolders too, as a stream, oldest file first."""
+    return _file_stream(spark, source_dir, schema.MODEL_SCORES, files_per_batch)
 
 
-def _accepted_schema(with_epoch: bool) -> T.StructType:
-    fields = [f for f in schema.PAYMENTS.fields if f.name in schema.ROW_COLUMNS or f.name == "received_at"]
-    fields += [
+ACCEPTED = T.StructType(
+    [f for f in schema.PAYMENTS.fields if f.name in schema.ROW_COLUMNS or f.name == "received_at"]
+    + [
         T.StructField("balance_error", schema.MONEY),
         T.StructField("dest_balance_error", schema.MONEY),
         T.StructField("high_amount_flag", T.IntegerType()),
         T.StructField("suspicious_type_flag", T.IntegerType()),
         T.StructField("day", T.IntegerType()),
+        T.StructField("epoch", T.LongType()),
     ]
-    if with_epoch:
-        fields.append(T.StructField("epoch", T.LongType()))
-    return T.StructType(fields)
-
-
-def accepted_rows(spark: SparkSession, state_dir: str, epoch: int | None = None) -> DataFrame:
-    """All accepted rows (with their epoch), or those of one epoch."""
-    if epoch is None:
-        return spark.read.schema(_accepted_schema(True)).parquet(f"{state_dir}/accepted")
-    return spark.read.schema(_accepted_schema(False)).parquet(f"{state_dir}/accepted/epoch={epoch}")
+)
 
 
 def _read_before(spark: SparkSession, path: str, epoch: int, days: list | None = None) -> DataFrame | None:
     """Accepted rows written by earlier epochs, limited to ``days``."""
     if not path_exists(spark, path):
         return None
-    df = spark.read.schema(_accepted_schema(True)).parquet(path).filter(F.col("epoch") < epoch)
+    df = spark.read.schema(ACCEPTED).parquet(path).filter(F.col("epoch") < epoch)
     if days is not None:
         known = [d for d in days if d is not None]
         wanted = F.col("day").isin(known) if known else F.lit(False)
@@ -110,17 +108,16 @@ def _key_anti_join(rows: DataFrame, seen: DataFrame | None, keys=config.DUPLICAT
     return rows.join(seen, cond, "left_anti")
 
 
-def accept_new_rows(batch: DataFrame, epoch: int, state_dir: str, lateness_bound: bool) -> DataFrame:
+def accept_new_rows(batch: DataFrame, epoch: int, state_dir: str) -> None:
     """Clean a batch and keep the rows whose duplicate key was never accepted before.
 
     Within the batch a key keeps its earliest-arriving row (received_at, then
     txn_id); across batches the key state of the batch's days decides. The
-    accepted rows are written to ``state_dir/accepted`` and returned.
+    accepted rows are written to ``state_dir/accepted``.
     """
     spark = batch.sparkSession
-    rows = on_time(batch) if lateness_bound else batch
     prepared = cleaning.with_derived_columns(
-        cleaning.drop_invalid_amounts(cleaning.normalize_type(rows)).select(*schema.ROW_COLUMNS, "received_at")
+        cleaning.drop_invalid_amounts(cleaning.normalize_type(batch)).select(*schema.ROW_COLUMNS, "received_at")
     )
     # Earliest arrival per key: an aggregation (combined map-side) and a semi-join on the id.
     first_ids = prepared.groupBy(*config.DUPLICATE_KEY).agg(
@@ -131,19 +128,27 @@ def accept_new_rows(batch: DataFrame, epoch: int, state_dir: str, lateness_bound
     seen = _read_before(spark, f"{state_dir}/accepted", epoch, days)
     fresh = _key_anti_join(earliest, seen)
     fresh.write.mode("overwrite").partitionBy("day").parquet(f"{state_dir}/accepted/epoch={epoch}")
-    return accepted_rows(spark, state_dir, epoch)
 
 
-def _run(stream: DataFrame, handler, checkpoint_dir: str) -> None:
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint_dir: str, mode: str = "append") -> StreamingQuery:
+    """Start a query over all files that have arrived; its state lies in RocksDB, so on disk rather than in memory."""
+    conf, setting = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(setting)
+    conf.set(setting, ROCKSDB)
+    try:
+        return (
+            stream.writeStream.foreachBatch(handler)
+            .outputMode(mode)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        conf.set(setting, before)
+
+
+def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint_dir: str, mode: str = "append") -> None:
+    _start(stream, handler, checkpoint_dir, mode).awaitTermination()
 
 
 # Incremental load ---------------------------------------------------------------------
@@ -157,18 +162,39 @@ def load_incrementally(spark: SparkSession, source_dir: str, target_dir: str, fi
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        accept_new_rows(batch, epoch, target_dir, lateness_bound=False)
+        accept_new_rows(batch, epoch, target_dir)
 
     _run(payment_stream(spark, source_dir, files_per_batch), handle, f"{target_dir}/_checkpoint")
     return incremental_target(spark, target_dir)
 
 
 def incremental_target(spark: SparkSession, target_dir: str) -> DataFrame:
-    return accepted_rows(spark, target_dir).select(*schema.TX_COLUMNS)
+    return spark.read.schema(ACCEPTED).parquet(f"{target_dir}/accepted").select(*schema.TX_COLUMNS)
 
 
 # Lateness-bounded aggregates -------------------------------------------------------------
 
+def first_arrivals(payments: DataFrame, delay: str = "72 hours") -> DataFrame:
+    """Stream (update mode) of on-time payments with a new duplicate key; of copies the earliest arrival counts.
+
+    A day's keys are forgotten, and its payments ignored, once payments arrive whose day closes ``delay`` later. With
+    72 hours, that is the third day after it, whose first hour begins when the lateness limit has passed. A payment
+    dated ahead of its arrival can't close a day early: it closes with the day on which it arrived.
+    """
+    rows = cleaning.drop_invalid_amounts(on_time(payments))
+    arrival_hour = F.floor((F.unix_micros("received_at") - F.lit(_epoch_micros(config.STEP_ONE_START))) / 3_600_000_000)
+    arrived = rows.withColumn("_arrival", (arrival_hour + 1).cast("int"))  # as a step; steps count from 1
+    closes_at = F.timestamp_micros(F.least(lateness_deadline_micros(), lateness_deadline_micros("_arrival")))
+    # All rows of a batch share one current time, so a key is new where its first time is also its last.
+    return (
+        arrived.select(*config.DUPLICATE_KEY, "received_at", "txn_id", "isFraud", closes_at.alias("closes_at"), F.current_timestamp().alias("batch"))
+        .withWatermark("closes_at", delay)
+        .groupBy(*config.DUPLICATE_KEY, "closes_at")
+        .agg(F.min(F.struct("received_at", "txn_id", "isFraud")).alias("first"), F.min("batch").alias("since"), F.max("batch").alias("last"))
+        .filter("since = last")
+        .select("nameOrig", "amount", "first.isFraud", step_day("step").alias("day"))
+    )
+
 
 def daily_fraud_counts(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Per-day payment and fraud counts of on-time, deduplicated arriving payments.
@@ -177,146 +203,148 @@ def daily_fraud_counts(spark: SparkSession, source_dir: str, state_dir: str, fil
     current table is their sum per day.
     """
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        fresh = accept_new_rows(batch, epoch, state_dir, lateness_bound=True)
+    def handle(fresh: DataFrame, epoch: int) -> None:
         deltas = fresh.groupBy("day").agg(
             F.count(F.lit(1)).alias("txn_count"), count_where(F.col("isFraud") == 1).alias("fraud_count")
         )
         deltas.write.mode("overwrite").parquet(f"{state_dir}/counts/epoch={epoch}")
 
-    _run(payment_stream(spark, source_dir, files_per_batch), handle, f"{state_dir}/_checkpoint")
+    _run(first_arrivals(payment_stream(spark, source_dir, files_per_batch)), handle, f"{state_dir}/_checkpoint", "update")
     return current_daily_counts(spark, state_dir)
 
 
+def _log(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The rows that all batches wrote below ``path``, with their ``epoch``; none before the first batch."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], f"{columns}, epoch bigint")
+    return spark.read.schema(f"{columns}, epoch bigint").parquet(path)
+
+
 def current_daily_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     return (
-        spark.read.parquet(f"{state_dir}/counts")
+        _log(spark, f"{state_dir}/counts", "day int, txn_count bigint, fraud_count bigint")
         .groupBy("day")
-        .agg(F.sum("txn_count").cast("bigint").alias("txn_count"), F.sum("fraud_count").cast("bigint").alias("fraud_count"))
+        .agg(F.sum("txn_count").alias("txn_count"), F.sum("fraud_count").alias("fraud_count"))
     )
 
 
-def structuring_alerts(spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1) -> DataFrame:
+SENDER_DAYS = "nameOrig string, txn_count bigint, total_amount decimal(25,2), day int"
+
+
+def structuring_alerts(
+    spark: SparkSession, source_dir: str, state_dir: str, files_per_batch: int = 1, rules: config.MonitoringRules = config.RULES
+) -> DataFrame:
     """Structuring sender-days over on-time, deduplicated arriving payments.
 
-    Each batch recomputes the sender-days it touched from the accepted rows of
-    their (open) days and emits those meeting the rule; a later emission of a
-    sender-day replaces the earlier one.
+    Each batch adds its payments to the totals of their sender-days, reading earlier totals of those days only, and
+    emits the sender-days that meet the rule; a later emission of a sender-day replaces the earlier one.
     """
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        fresh = accept_new_rows(batch, epoch, state_dir, lateness_bound=True)
-        touched = fresh.select("nameOrig", "day").distinct()
-        days = [r["day"] for r in touched.select("day").distinct().collect()]
-        if not days:
-            return
-        rows = accepted_rows(spark, state_dir).filter((F.col("epoch") <= epoch) & F.col("day").isin(days))
-        affected = rows.join(
-            touched.select(F.col("nameOrig").alias("_o"), F.col("day").alias("_d")),
-            F.col("nameOrig").eqNullSafe(F.col("_o")) & (F.col("day") == F.col("_d")),
-            "left_semi",
+    def handle(fresh: DataFrame, epoch: int) -> None:
+        added = fresh.groupBy("nameOrig", "day").agg(
+            F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast(schema.MONEY_SUM).alias("total_amount")
+        )
+        added.write.mode("overwrite").partitionBy("day").parquet(f"{state_dir}/totals/epoch={epoch}")
+        totals = _log(spark, f"{state_dir}/totals", SENDER_DAYS).filter(F.col("epoch") <= epoch)
+        days = [r["day"] for r in totals.filter(F.col("epoch") == epoch).select("day").distinct().collect()]
+        sums = (
+            totals.filter(F.col("day").isin(days))
+            .groupBy("nameOrig", "day")
+            .agg(F.sum("txn_count").alias("txn_count"), F.sum("total_amount").cast(schema.MONEY_SUM).alias("total_amount"), F.max("epoch").alias("last"))
         )
-        alerts = monitoring.structuring(affected)
-        alerts.write.mode("overwrite").parquet(f"{state_dir}/alerts/epoch={epoch}")
+        alerts = sums.filter(
+            (F.col("last") == epoch)
+            & (F.col("txn_count") > rules.structuring_count_over)
+            & (F.col("total_amount") > rules.structuring_total_over)
+        )
+        alerts.drop("last").write.mode("overwrite").parquet(f"{state_dir}/alerts/epoch={epoch}")
 
-    _run(payment_stream(spark, source_dir, files_per_batch), handle, f"{state_dir}/_checkpoint")
+    _run(first_arrivals(payment_stream(spark, source_dir, files_per_batch)), handle, f"{state_dir}/_checkpoint", "update")
     return current_structuring_alerts(spark, state_dir)
 
 
 def current_structuring_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    if not path_exists(spark, f"{state_dir}/alerts"):
-        return spark.createDataFrame([], "nameOrig string, day int, txn_count bigint, total_amount decimal(25,2)")
-    log = spark.read.parquet(f"{state_dir}/alerts")
-    latest = Window.partitionBy("nameOrig", "day").orderBy(F.desc("epoch"))
-    return (
-        log.withColumn("_rn", F.row_number().over(latest))
-        .filter(F.col("_rn") == 1)
-        .select("nameOrig", "day", "txn_count", "total_amount")
-    )
+    latest = F.max_by(F.struct("txn_count", "total_amount"), "epoch").alias("latest")
+    return _log(spark, f"{state_dir}/alerts", SENDER_DAYS).groupBy("nameOrig", "day").agg(latest).select("nameOrig", "day", "latest.*")
 
 
 # Fraud alerts from payments and scores ------------------------------------------------------
 
-PAYMENT_FIELDS = ("txn_id",) + config.PAYLOAD_COLUMNS
+SCORE_ORDER = ("scored_at", "model_version", "fraud_probability", "anomaly_score")
 ALERT_COLUMNS = ("txn_id", "nameOrig", "nameDest", "type", "amount", "fraud_probability", "model_version", "scored_at")
 
 
-def _envelope(payments: DataFrame, scores: DataFrame) -> DataFrame:
-    """Both streams in one schema so a single query sees them in the same batches."""
-    p = payments.select(
-        F.lit("payment").alias("kind"),
-        F.struct(*PAYMENT_FIELDS).alias("payment"),
-        F.lit(None).cast(schema.MODEL_SCORES).alias("score"),
-    )
-    s = scores.select(
-        F.lit("score").alias("kind"),
-        F.lit(None).cast(_payment_struct()).alias("payment"),
-        F.struct(*schema.MODEL_SCORES.fieldNames()).alias("score"),
+def _ddl(fields: list[T.StructField]) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
+
+
+PAYLOAD = _ddl(schema.PAYLOAD_FIELDS)
+SCORED_PAYMENT = f"txn_id bigint, {PAYLOAD}, scored_at timestamp, model_version string, fraud_probability double, active boolean"
+
+
+def scored_payments(payments: DataFrame, scores: DataFrame) -> DataFrame:
+    """Stream of payments with their current score, again whenever either arrives; the state is one row per payment.
+
+    ``highest`` is the highest probability that the payment ever had.
+    """
+    payload = F.struct(*config.PAYLOAD_COLUMNS)
+    score = F.struct(*SCORE_ORDER)
+    arrived = payments.select("txn_id", payload.alias("payment"))
+    scored = scores.withColumn("fraud_probability", nan_to_null("fraud_probability")).select("txn_id", score.alias("score"))
+    return (
+        arrived.withColumn("score", F.lit(None).cast(_struct(SCORE_ORDER, schema.MODEL_SCORES.fields)))
+        .unionByName(scored.withColumn("payment", F.lit(None).cast(T.StructType(schema.PAYLOAD_FIELDS))))
+        .groupBy("txn_id")
+        .agg(F.max("payment").alias("payment"), F.max("score").alias("score"), F.max("score.fraud_probability").alias("highest"))
     )
-    return p.unionByName(s)
 
 
-def _payment_struct():
-    return T.StructType([f for f in schema.PAYMENTS.fields if f.name in PAYMENT_FIELDS])
+def _struct(names: tuple, fields: list[T.StructField]) -> T.StructType:
+    by_name = {f.name: f for f in fields}
+    return T.StructType([by_name[name] for name in names])
 
 
 def fraud_alerts(
     spark: SparkSession, payment_dir: str, score_dir: str, state_dir: str, threshold: float = 0.5, files_per_batch: int = 1
 ) -> DataFrame:
-    """Open fraud alerts: px payments whose current score reaches ``threshold``.
+    """Open fraud alerts: payments, without repeated copies, whose current score reaches ``threshold``.
 
-    Each batch appends its payments and scores to the state, re-derives for
-    every touched payment whether it is the kept copy of its exact-duplicate
-    group and which score is current, and emits an alert row that is either
-    active or a withdrawal. The newest emission per payment is its state.
+    Two queries run side by side. One keeps each payment's current score and emits a row whenever an alert opens,
+    changes or is withdrawn. The other keeps the lowest id of equal payments and emits it where copies arrive; alerts
+    of the other copies then no longer count. Neither reads earlier input again.
     """
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        pays = batch.filter(F.col("kind") == "payment").select("payment.*")
-        scores = batch.filter(F.col("kind") == "score").select("score.*")
-        pays.write.mode("overwrite").parquet(f"{state_dir}/payments/epoch={epoch}")
-        scores.write.mode("overwrite").parquet(f"{state_dir}/scores/epoch={epoch}")
-        all_pay = spark.read.parquet(f"{state_dir}/payments").filter(F.col("epoch") <= epoch).drop("epoch")
-        all_scores = spark.read.parquet(f"{state_dir}/scores").filter(F.col("epoch") <= epoch).drop("epoch")
-        touched = pays.select("txn_id").unionByName(scores.select("txn_id")).distinct()
-        touched_rows = all_pay.join(touched, "txn_id", "left_semi")
-        groups = _null_safe_semi(all_pay, touched_rows.select(*config.PAYLOAD_COLUMNS).distinct(), config.PAYLOAD_COLUMNS)
-        kept = cleaning.first_by_key(groups, keys=config.PAYLOAD_COLUMNS)
-        ids = groups.select("txn_id").unionByName(touched).distinct()
-        current = scoring.merge_latest_scores(all_scores, ids)
-        state = (
-            ids.join(kept.select(*ALERT_COLUMNS[:5], F.lit(True).alias("_kept")), "txn_id", "left")
-            .join(current.select("txn_id", "fraud_probability", "model_version", "scored_at"), "txn_id", "left")
-        )
-        emitted = state.select(
-            *ALERT_COLUMNS,
-            (F.coalesce(F.col("_kept"), F.lit(False)) & F.coalesce(F.col("fraud_probability") >= threshold, F.lit(False))).alias(
-                "active"
-            ),
+    def write_alerts(changed: DataFrame, epoch: int) -> None:
+        active = F.coalesce(F.col("score.fraud_probability") >= threshold, F.lit(False))
+        (
+            changed.filter(F.col("payment").isNotNull() & (F.col("highest") >= threshold))
+            .select("txn_id", "payment.*", "score.scored_at", "score.model_version", "score.fraud_probability", active.alias("active"))
+            .write.mode("overwrite").parquet(f"{state_dir}/alerts/epoch={epoch}")
         )
-        emitted.write.mode("overwrite").parquet(f"{state_dir}/alerts/epoch={epoch}")
-
-    stream = _envelope(
-        payment_stream(spark, payment_dir, files_per_batch), score_stream(spark, score_dir, files_per_batch)
-    )
-    _run(stream, handle, f"{state_dir}/_checkpoint")
-    return current_fraud_alerts(spark, state_dir)
 
+    def write_copies(changed: DataFrame, epoch: int) -> None:
+        changed.filter("first_id < last_id").drop("last_id").write.mode("overwrite").parquet(f"{state_dir}/copies/epoch={epoch}")
 
-def _null_safe_semi(rows: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
-    renamed = keys_df.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-        cond = term if cond is None else cond & term
-    return rows.join(renamed, cond, "left_semi")
+    payments = payment_stream(spark, payment_dir, files_per_batch)
+    copies = payments.groupBy(*config.PAYLOAD_COLUMNS).agg(F.min("txn_id").alias("first_id"), F.max("txn_id").alias("last_id"))
+    scored = scored_payments(payments, score_stream(spark, score_dir, files_per_batch))
+    queries = [
+        _start(copies, write_copies, f"{state_dir}/_copies_checkpoint", "update"),
+        _start(scored, write_alerts, f"{state_dir}/_checkpoint", "update"),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    return current_fraud_alerts(spark, state_dir)
 
 
 def current_fraud_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    log = spark.read.parquet(f"{state_dir}/alerts")
-    latest = Window.partitionBy("txn_id").orderBy(F.desc("epoch"))
-    return (
-        log.withColumn("_rn", F.row_number().over(latest))
-        .filter((F.col("_rn") == 1) & F.col("active"))
-        .select(*ALERT_COLUMNS)
-    )
+    """The last state of each alert, without withdrawn ones and without those of repeated copies."""
+    alerts = _log(spark, f"{state_dir}/alerts", SCORED_PAYMENT)
+    row = F.struct(*[c for c in alerts.columns if c not in ("txn_id", "epoch")])
+    current = alerts.groupBy("txn_id").agg(F.max_by(row, "epoch").alias("latest")).select("txn_id", "latest.*").filter("active")
+    copies = _log(spark, f"{state_dir}/copies", f"{PAYLOAD}, first_id bigint")
+    firsts = copies.groupBy(*[F.col(c).alias(f"_k_{c}") for c in config.PAYLOAD_COLUMNS]).agg(F.min("first_id").alias("first_id"))
+    repeated = F.col("txn_id") > F.col("first_id")
+    for c in config.PAYLOAD_COLUMNS:
+        repeated = repeated & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+    return current.join(firsts, repeated, "left_anti").select(*ALERT_COLUMNS)
