@@ -32,6 +32,7 @@ from txmonitor.operators import (
     monitoring,
     profiling,
     relations,
+    retraining,
     scoring,
     tracing,
     tuning,
@@ -705,6 +706,23 @@ OUT_OF_TIME_SCHEMA = (
 )
 
 
+def retrain_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's comparison of the fraud model in use with one retrained on all earlier weeks.
+
+    The comparisons are kept, and the model in use after the last week is saved below ``weekly_forest`` in the folder
+    of lasting tables, where there is one.
+    """
+    ws = _ws(spark, data_dir)
+
+    def compare() -> DataFrame:
+        compared, model = retraining.retrain_weekly(ws.px())
+        if model is not None and ws.lasting_dir:
+            retraining.save_forest(spark, model, f"{ws.lasting_dir}/weekly_forest/{ws.store.key}")
+        return compared
+
+    return ws.store.table("model_comparisons", compare)
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model feature's distribution has moved from the first week, week by week."""
     ws = _ws(spark, data_dir)
