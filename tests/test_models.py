@@ -107,6 +107,7 @@ def test_random_forest_probabilities_and_importances(spark):
     imp = modeling.feature_importance(model, ["signal", "noise"], spark).collect()
     assert sum(r["importance"] for r in imp) == pytest.approx(1.0, abs=1e-6)
     assert imp[0]["feature"] == "signal"
+    assert not model.getCacheNodeIds()  # they would take more room than the training rows
 
 
 def test_bundle_save_and_load_give_identical_scores(spark, tmp_path):
