@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,24 @@ def test_isolation_forest_with_fewer_rows_than_samples(spark):
     assert nodes.select("tree_id").distinct().count() == 30
 
 
+def test_isolation_scores_follow_every_tree_to_its_leaf():
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(isolation.ROWS_AT_ONCE + 10, 4)).round(1)
+    columns = [c.split()[0] for c in isolation.NODE_SCHEMA.split(", ")]
+    trees = [pd.DataFrame(isolation._build_tree(t, X[t : t + 30], 42, 5), columns=columns) for t in range(6)]
+    found = isolation.ForestArrays.from_nodes(pd.concat(trees)).scores(X)
+
+    def path(tree, x):
+        node = tree.loc[0]
+        while node["feature"] >= 0:
+            node = tree.loc[node["left"] if x[int(node["feature"])] < node["threshold"] else node["right"]]
+        return node["depth"] + isolation.average_path_length(np.array([node["size"]]))[0]
+
+    for i in (0, 1, 17, len(X) - 1):
+        mean = np.mean([path(tree, X[i]) for tree in trees])
+        assert found[i] == pytest.approx(2 ** (-mean / isolation.average_path_length(np.array([30]))[0]))
+
+
 def test_average_path_length():
     c = isolation.average_path_length(np.array([0, 1, 2, 256]))
     assert c[0] == 0 and c[1] == 0 and c[2] == 1

@@ -31,6 +31,7 @@ NODE_SCHEMA = (
     "tree_id int, node_id int, depth int, feature int, threshold double, left int, right int, size int, sample int"
 )
 EULER_GAMMA = 0.5772156649
+ROWS_AT_ONCE = 2048  # their features fit the processor's cache
 
 
 def average_path_length(n: np.ndarray | float) -> np.ndarray:
@@ -116,55 +117,59 @@ def fit_isolation_forest(
 
 @dataclass
 class ForestArrays:
-    """A fitted forest as flat NumPy arrays (one row per node of all trees)."""
+    """A fitted forest as complete binary trees: the children of place ``p`` are at ``2p + 1`` and ``2p + 2``.
+
+    All rows then go down the same number of levels, without a check for leaves: every place below a leaf leads to
+    the path length of that leaf. A tree has about as many places as twice its sample.
+    """
 
-    root: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    depth: np.ndarray
-    size: np.ndarray
+    path: np.ndarray
+    levels: int
     sample: int
 
     @classmethod
     def from_nodes(cls, nodes: pd.DataFrame) -> "ForestArrays":
-        nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
-        sizes = nodes.groupby("tree_id").size().to_numpy()
-        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        base = np.repeat(starts, sizes)
-        left = np.where(nodes["left"].to_numpy() >= 0, nodes["left"].to_numpy() + base, -1)
-        right = np.where(nodes["right"].to_numpy() >= 0, nodes["right"].to_numpy() + base, -1)
-        return cls(
-            root=starts.astype(np.int64),
-            feature=nodes["feature"].to_numpy().astype(np.int64),
-            threshold=nodes["threshold"].to_numpy().astype(float),
-            left=left.astype(np.int64),
-            right=right.astype(np.int64),
-            depth=nodes["depth"].to_numpy().astype(float),
-            size=nodes["size"].to_numpy().astype(float),
-            sample=int(nodes["sample"].max()),
-        )
+        nodes = nodes.sort_values(["tree_id", "node_id"])
+        levels = int(nodes["depth"].max())
+        trees = nodes["tree_id"].nunique()
+        feature = np.zeros((trees, 2**levels), dtype=np.int64)
+        threshold = np.zeros((trees, 2**levels))
+        path = np.zeros((trees, 2**levels))
+        lengths = nodes["depth"].to_numpy(dtype=float) + average_path_length(nodes["size"].to_numpy())
+        tree, places = -1, {}
+        columns = (nodes[c].tolist() for c in ("node_id", "depth", "feature", "threshold", "left", "right"))
+        for node, depth, split_on, split_at, left, right, length in zip(*columns, lengths.tolist()):
+            if node == 0:  # the root, which is a tree's first node
+                tree, places = tree + 1, {0: 0}
+            place = places[node]
+            if split_on >= 0:
+                feature[tree, place], threshold[tree, place] = split_on, split_at
+                places[left], places[right] = 2 * place + 1, 2 * place + 2
+            else:
+                below = levels - depth
+                first = (place + 1 - 2**depth) << below
+                path[tree, first : first + 2**below] = length
+        return cls(feature, threshold, path, levels, int(nodes["sample"].max()))
 
     def scores(self, X: np.ndarray) -> np.ndarray:
         """Anomaly scores of the rows of ``X``."""
-        n = len(X)
-        total = np.zeros(n)
-        rows = np.arange(n)
-        leaf_extra = self.depth + average_path_length(self.size)
-        for root in self.root:
-            node = np.full(n, root, dtype=np.int64)
-            while True:
-                inner = self.feature[node] >= 0
-                if not inner.any():
-                    break
-                f = np.where(inner, self.feature[node], 0)
-                go_left = X[rows, f] < self.threshold[node]
-                nxt = np.where(go_left, self.left[node], self.right[node])
-                node = np.where(inner, nxt, node)
-            total += leaf_extra[node]
-        mean_path = total / len(self.root)
-        return np.power(2.0, -mean_path / float(average_path_length(self.sample)))
+        blocks = [self._mean_path(X[i : i + ROWS_AT_ONCE]) for i in range(0, len(X), ROWS_AT_ONCE)]
+        return np.power(2.0, -np.concatenate(blocks) / float(average_path_length(self.sample)))
+
+    def _mean_path(self, X: np.ndarray) -> np.ndarray:
+        values, starts = np.ascontiguousarray(X).ravel(), np.arange(len(X)) * X.shape[1]
+        total = np.zeros(len(X))
+        for feature, threshold, path in zip(self.feature, self.threshold, self.path):
+            place = np.zeros(len(X), dtype=np.int64)
+            for _ in range(self.levels):
+                go_left = values.take(starts + feature.take(place)) < threshold.take(place)
+                place += place
+                place += 2
+                place -= go_left
+            total += path.take(place - (2**self.levels - 1))
+        return total / len(self.path)
 
 
 def score_isolation_forest(nodes: DataFrame, df: DataFrame, features: str = "scaled") -> DataFrame:
