@@ -74,3 +74,16 @@ def test_exact_dedup_keeps_lowest_id_per_payload(spark, draw):
     assert sorted(r["txn_id"] for r in px.collect()) == sorted(expected.values())
     profile = cleaning.load_profile(spark.createDataFrame(copies, ROW_SCHEMA)).first()
     assert profile["raw_rows"] == len(copies) and profile["clean_rows"] == len(expected)
+
+
+def test_only_repeated_keys_are_compared(spark):
+    payment = (5, "PAYMENT", Decimal("10.00"), "C1", None, None, "M1", None, None, 0, 0)
+    rows = [(i, i, *payment[1:]) for i in range(1, 30)] + [(40, 7, *payment[1:]), (41, None, *payment[1:]), (42, None, *payment[1:])]
+    kept = {}
+
+    def keep(name, build):
+        return kept.setdefault(name, build())
+
+    tx = cleaning.clean_transactions(spark.createDataFrame(rows, ROW_SCHEMA), keep)
+    assert sorted(r["txn_id"] for r in tx.collect()) == [*range(1, 30), 41]
+    assert kept["tx_repeated"].count() == 2

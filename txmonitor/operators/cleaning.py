@@ -9,13 +9,17 @@ modelling code define cleanliness differently:
 - ``px`` (``dedup_exact``): only exact re-deliveries (all eleven payload
   columns equal) collapsed to the lowest ``txn_id``; nothing else changes.
 
-Deduplication aggregates per key (count and lowest ``txn_id``) and keeps rows
-by a semi-join on that id. Aggregation combines map-side, so neither a hot
-sender nor a large group of re-delivered copies lands in a single task.
+Most keys occur once. Deduplication first counts hashes of the keys and then
+compares only rows whose hash occurs again, so all others are neither shuffled
+nor sorted. Of the compared rows it keeps the lowest ``txn_id`` per key, by an
+aggregation that combines map-side: neither a hot sender nor a large group of
+re-delivered copies lands in a single task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,9 @@ from txmonitor.functions.columns import flag, normalized_type, step_day
 
 MONEY = "decimal(15,2)"
 
+# Writes a table under a name and returns it as stored, which ends its lineage.
+Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
+
 
 def normalize_type(raw: DataFrame) -> DataFrame:
     """Upper-case ``type`` and strip plain spaces around it."""
@@ -131,9 +138,28 @@ def first_by_key(df: DataFrame, keys=config.DUPLICATE_KEY) -> DataFrame:
     return df.join(firsts, "txn_id", "left_semi")
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def built(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A ``Keep`` that writes nothing."""
+    return build()
+
+
+def by_repetition(df: DataFrame, keys, keep: Keep, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` no other row has, and the remaining ones.
+
+    Rows are told apart by a hash of their keys. Different keys with the same hash are among the remaining rows, which
+    the caller compares exactly. Repeated hashes are kept as table ``name``: its size is then known, and Spark sends it
+    to the rows while it is small.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*keys))
+    counts = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = keep(name, lambda: counts.filter("_n > 1").select("_hash"))
+    return tuple(hashed.join(repeated, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
+
+
+def clean_transactions(raw: DataFrame, keep: Keep = built) -> DataFrame:
     """The cleaned table ``tx``: normalise, drop invalid amounts, enrich, dedup by key."""
-    return first_by_key(enriched_rows(raw)).select(*schema.TX_COLUMNS)
+    single, repeated = by_repetition(enriched_rows(raw), config.DUPLICATE_KEY, keep, "tx_repeated")
+    return single.unionByName(first_by_key(repeated)).select(*schema.TX_COLUMNS)
 
 
 def dedup_exact(raw: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ class Workspace:
     # Derived tables -------------------------------------------------------
     def tx(self) -> DataFrame:
         """Cleaned payments (see ``cleaning.clean_transactions``)."""
-        return self.store.table("tx", lambda: cleaning.clean_transactions(self.payments()))
+        return self.store.table("tx", lambda: cleaning.clean_transactions(self.payments(), self.store.table))
 
     def px(self) -> DataFrame:
         """Payments with exact re-deliveries removed (see ``cleaning.dedup_exact``)."""
