@@ -87,3 +87,6 @@ def test_only_repeated_keys_are_compared(spark):
     tx = cleaning.clean_transactions(spark.createDataFrame(rows, ROW_SCHEMA), keep)
     assert sorted(r["txn_id"] for r in tx.collect()) == [*range(1, 30), 41]
     assert kept["tx_repeated"].count() == 2
+    px = cleaning.dedup_exact(spark.createDataFrame(rows, ROW_SCHEMA), keep)
+    assert sorted(r["txn_id"] for r in px.collect()) == [*range(1, 30), 41]
+    assert kept["px_repeated"].count() == 2
