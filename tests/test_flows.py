@@ -62,6 +62,23 @@ def built(name, build):
     return build().checkpoint()
 
 
+def test_cycles_through_a_busy_account_keep_no_chain_for_each_pair_of_payments(spark):
+    n = 60
+    rows = [(f"x{i}", "busy") for i in range(n)] + [("busy", f"y{i}") for i in range(n)] + [(f"y{i}", f"x{i}") for i in range(n)]
+    payments = spark.createDataFrame([(i, 1, *ends) for i, ends in enumerate(rows)], "txn_id long, step int, nameOrig string, nameDest string")
+    kept = []
+
+    def counted(name, build):
+        table = built(name, build)
+        kept.append(table.count())
+        return table
+
+    found = flows.money_cycles(payments.selectExpr("*", "CAST(txn_id AS DECIMAL(15,2)) AS amount"), counted).collect()
+    assert sorted(row.txn_ids for row in found) == [[i, n + i, 2 * n + i] for i in range(n)]
+    assert all(row.accounts == [f"x{row.txn_ids[0]}", "busy", f"y{row.txn_ids[0]}"] and row.smallest_amount == row.txn_ids[0] for row in found)
+    assert max(kept) <= len(rows)
+
+
 def test_exposure_in_loops_and_without_frauds(spark):
     rows = [("a", "b", 1), ("b", "c", 0), ("c", "b", 0), ("c", "c", 0), ("c", "d", 0), ("x", "a", 0), ("b", "e", 0), ("e", "b", 0)]
     schema = "nameOrig string, nameDest string, isFraud int"
