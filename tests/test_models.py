@@ -129,6 +129,25 @@ def test_random_forest_probabilities_and_importances(spark):
     assert not model.getCacheNodeIds()  # they would take more room than the training rows
 
 
+def test_forest_for_many_rows_grows_in_parts_and_works_as_one(spark, tmp_path, monkeypatch):
+    rows = [(i, int(i % 10 == 0), [float(3 * (i % 10 == 0) + i % 7 / 7), float(i % 13)]) for i in range(400)]
+    df = spark.createDataFrame(rows, "txn_id bigint, isFraud int, scaled array<double>")
+    monkeypatch.setattr(modeling, "SAMPLED_AT_ONCE", 1000)
+    monkeypatch.setattr(modeling, "TREES_AT_ONCE", 4)
+    forest = modeling.fit_forest_in_parts(df, 2, modeling.MODEL.__class__(forest_trees=10, forest_depth=3))
+    assert [part.getNumTrees for part in forest] == [4, 4, 2]
+    modeling.save_forest(forest, str(tmp_path / "forest"))
+    loaded = modeling.load_forest(str(tmp_path / "forest"), 3)
+    assert modeling.forest_nodes(loaded, str(tmp_path / "forest"), spark).select("treeID").distinct().count() == 10
+    whole = {row.txn_id: row for row in modeling.fraud_probability(loaded, df).collect()}
+    parts = [{row.txn_id: row.fraud_probability for row in modeling.fraud_probability(part, df).collect()} for part in forest]
+    for i, fraud, _ in rows:
+        assert whole[i].fraud_probability == pytest.approx(0.4 * parts[0][i] + 0.4 * parts[1][i] + 0.2 * parts[2][i])
+        assert whole[i].rf_label == fraud
+    importances = modeling.feature_importance(loaded, ["signal", "noise"], spark).collect()
+    assert importances[0].feature == "signal" and sum(row.importance for row in importances) == pytest.approx(1.0)
+
+
 def test_bundle_save_and_load_give_identical_scores(spark, tmp_path):
     from txmonitor.operators.model_store import ModelBundle, load_models, save_models
 
