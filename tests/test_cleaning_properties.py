@@ -90,3 +90,18 @@ def test_only_repeated_keys_are_compared(spark):
     px = cleaning.dedup_exact(spark.createDataFrame(rows, ROW_SCHEMA), keep)
     assert sorted(r["txn_id"] for r in px.collect()) == [*range(1, 30), 41]
     assert kept["px_repeated"].count() == 2
+
+
+def test_rows_with_unique_keys_are_not_shuffled_however_many_keys_repeat(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the table of repeated keys were too large to send around
+    try:
+        rows = spark.range(0, 2000, 1, 4).selectExpr("id", "IF(id < 200, id % 100, id) AS k", "spark_partition_id() AS was").localCheckpoint()
+        single, repeated = cleaning.by_repetition(rows, ["k"], lambda name, build: build().localCheckpoint(), "ids")
+        found = single.selectExpr("id", "was", "spark_partition_id() AS now").collect()
+        assert sorted(r["id"] for r in found) == list(range(200, 2000))
+        assert sum(r["was"] != r["now"] for r in found) < 20
+        assert sorted(r["id"] for r in repeated.collect()) == list(range(200))
+    finally:
+        spark.conf.set(threshold, before)

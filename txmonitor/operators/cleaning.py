@@ -10,8 +10,8 @@ modelling code define cleanliness differently:
   columns equal) collapsed to the lowest ``txn_id``; nothing else changes.
 
 Most keys occur once. Deduplication first counts hashes of the keys and then
-compares only rows whose hash occurs again, so all others are neither shuffled
-nor sorted. Of the compared rows it keeps the lowest ``txn_id`` per key, by an
+compares only rows whose hash occurs again, so nearly all others are neither
+shuffled nor sorted, however many keys repeat. Of the compared rows it keeps the lowest ``txn_id`` per key, by an
 aggregation that combines map-side: neither a hot sender nor a large group of
 re-delivered copies lands in a single task.
 """
@@ -27,6 +27,7 @@ from txmonitor import config, schema
 from txmonitor.functions.columns import flag, normalized_type, step_day
 
 MONEY = "decimal(15,2)"
+MARK_WORDS = 1 << 19  # of 64 bits each
 
 # Writes a table under a name and returns it as stored, which ends its lineage.
 Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
@@ -147,13 +148,20 @@ def by_repetition(df: DataFrame, keys, keep: Keep, name: str) -> tuple[DataFrame
     """The rows whose ``keys`` no other row has, and the remaining ones.
 
     Rows are told apart by a hash of their keys. Different keys with the same hash are among the remaining rows, which
-    the caller compares exactly. Repeated hashes are kept as table ``name``: its size is then known, and Spark sends it
-    to the rows while it is small.
+    the caller compares exactly. Repeated hashes set bits in a table of at most ``MARK_WORDS`` rows, which Spark sends
+    to the rows at every input size. A row whose bit is not set stays where it is; only the few others are shuffled, to
+    look their hash up. Repeated hashes, their bits and these rows are kept as tables that begin with ``name``.
     """
     hashed = df.withColumn("_hash", F.xxhash64(*keys))
     counts = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
     repeated = keep(name, lambda: counts.filter("_n > 1").select("_hash"))
-    return tuple(hashed.join(repeated, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
+    word, bit = F.expr(f"shiftrightunsigned(_hash, 6) & {MARK_WORDS - 1}L"), F.expr("shiftleft(1L, CAST(_hash & 63 AS INT))")
+    marks = keep(f"{name}_marks", lambda: repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks")))
+    looked_up = hashed.withColumn("_word", word).join(F.broadcast(marks), "_word", "left")
+    marked = F.coalesce(F.col("_marks").bitwiseAND(bit) != 0, F.lit(False))
+    near = keep(f"{name}_rows", lambda: looked_up.filter(marked).select(hashed.columns))
+    single = looked_up.filter(~marked).select(hashed.columns).unionByName(near.join(repeated, "_hash", "left_anti"))
+    return single.drop("_hash"), near.join(repeated, "_hash", "left_semi").drop("_hash")
 
 
 def clean_transactions(raw: DataFrame, keep: Keep = built) -> DataFrame:
