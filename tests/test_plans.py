@@ -9,6 +9,7 @@ import re
 import pytest
 
 from txmonitor.plans import jobs
+from txmonitor.plans.workspace import Workspace
 
 # Jobs whose plans must be pure Spark SQL (no Python evaluation at all).
 SQL_SIDE = [
@@ -97,3 +98,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     text = plan_text(jobs.large_transactions(spark, sf0001).select("txn_id", "amount"))
     assert "PushedFilters: [IsNotNull(amount), GreaterThan(amount," in text
     assert re.search(r"ReadSchema: struct<txn_id:bigint,amount:decimal\(15,2\)>", text)
+
+
+def test_models_score_payments_where_they_lie(spark, sf0001, monkeypatch):
+    ws = Workspace.of(spark, sf0001)
+    stored = ws.store.table
+    monkeypatch.setattr(ws.store, "table", lambda name, build: build() if name == "model_scored" else stored(name, build))
+    assert "Join" not in plan_text(ws.model_scored())
