@@ -105,3 +105,8 @@ def test_models_score_payments_where_they_lie(spark, sf0001, monkeypatch):
     stored = ws.store.table
     monkeypatch.setattr(ws.store, "table", lambda name, build: build() if name == "model_scored" else stored(name, build))
     assert "Join" not in plan_text(ws.model_scored())
+
+
+def test_reasons_come_from_the_alerts_alone(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(jobs, "_published", lambda ws, name, table: table)
+    assert "Join" not in plan_text(jobs.explain_alerts(spark, sf0001))

@@ -285,7 +285,7 @@ def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature raised or lowered the fraud probability of each alert, published as ``alert_reasons``."""
     ws = _ws(spark, data_dir)
     alerts = score_transactions(spark, data_dir).filter(F.col("risk_level").isin("High", "Critical"))
-    rows = alerts.select("txn_id", "fraud_probability").join(ws.features().select("txn_id", "features"), "txn_id")
+    rows = features.feature_matrix(alerts, ws.amount_cutoff(), ws.vocabulary(), ("txn_id", "fraud_probability"))
     scaled = modeling.standardize(rows.withColumn("to_scale", F.col("features")), *ws.scaler(), column="to_scale")
     leaves = explanations.forest_leaves(ws.forest_nodes())
     return _published(ws, "alert_reasons", explanations.explain(scaled, leaves, ws.feature_names()))
