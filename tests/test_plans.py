@@ -110,3 +110,9 @@ def test_models_score_payments_where_they_lie(spark, sf0001, monkeypatch):
 def test_reasons_come_from_the_alerts_alone(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs, "_published", lambda ws, name, table: table)
     assert "Join" not in plan_text(jobs.explain_alerts(spark, sf0001))
+
+
+def test_standardised_features_take_no_room(spark, sf0001):
+    ws = Workspace.of(spark, sf0001)
+    assert ws.scaled_all().count() == ws.px().count()
+    assert not ws.store.has("scaled_features")
